@@ -98,8 +98,8 @@ def line_total(qty: Column | str, price: Column | str, discount: Column | str) -
 
 def net_unit_price(price: Column | str, discount: Column | str) -> Column:
     """price x (1 - discount), exact (eight places), NULLs as 0."""
-    p = zero_if_null(price)
-    keep = (F.lit(1).cast("decimal(1,0)") - zero_if_null(discount)).cast("decimal(19,4)")
+    p = zero_if_null(price).cast("decimal(19,4)")
+    keep = (F.lit(1).cast("decimal(1,0)") - zero_if_null(discount)).cast("decimal(9,4)")
     return (p * keep).cast("decimal(38,8)")
 
 

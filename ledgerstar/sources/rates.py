@@ -141,3 +141,26 @@ def windows_for(spark: SparkSession, currencies: Sequence[str], **kwargs) -> Dat
     """Request windows for an explicit list of currency codes."""
     codes = spark.createDataFrame([(c,) for c in currencies], "currency string")
     return request_windows(codes, **kwargs)
+
+
+def replay_payloads(windows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Answer each request window from an archive of earlier responses.
+
+    The answer is the latest archived response (by ``fetched_at``) for the
+    same currency and window; a window never fetched gets status 404 and
+    no body.  This is the offline counterpart of ``fetch_payloads`` and
+    returns the same columns.
+    """
+    latest = (archive.select(norm_code("currency").alias("__c"),
+                             F.col("window_start").alias("__s"), F.col("window_end").alias("__e"),
+                             "status", "fetched_at", "body")
+              .groupBy("__c", "__s", "__e")
+              .agg(F.max_by(F.struct("status", "fetched_at", "body"), "fetched_at").alias("__r")))
+    keys = ((F.col("currency") == F.col("__c")) & (F.col("window_start") == F.col("__s"))
+            & (F.col("window_end") == F.col("__e")))
+    joined = windows.join(latest, keys, "left")
+    return joined.select(
+        "currency", "window_start", "window_end",
+        F.coalesce(F.col("__r.status"), F.lit(404)).cast("int").alias("status"),
+        F.col("__r.fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("__r.body").alias("body"))
