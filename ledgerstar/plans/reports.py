@@ -69,7 +69,7 @@ def moving_average_daily_sales(fact: DataFrame, spine: DataFrame) -> DataFrame:
     w = Window.orderBy("date_day").rowsBetween(-6, Window.currentRow)
     rev = F.coalesce("__rev", zero_money())
     return joined.select("date_day", rev.alias("revenue")).select(
-        "date_day", "revenue", F.avg("revenue").over(w).cast("double").alias("avg_7d"))
+        "date_day", "revenue", F.avg(F.col("revenue").cast("double")).over(w).alias("avg_7d"))
 
 
 def sales_by_iso_week(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

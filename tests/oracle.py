@@ -1,0 +1,59 @@
+"""Compare a Spark job's rows with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ["product_category", "product_subcategory", "product", "product_rating", "person",
+          "sales_person", "sales_territory", "country_region", "sales_order_header",
+          "sales_order_detail", "rate_response"]
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(source_dir, t)}.parquet')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize() if v == v.to_integral_value() else v.normalize()
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def assert_same_rows(spark_df, source_dir: str, sql: str, float_tol: float = 1e-9) -> int:
+    """Assert the Spark DataFrame and the SQL give the same bag of rows; return the count."""
+    cols, expected = duckdb_rows(source_dir, sql)
+    got_cols = spark_df.columns
+    assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
+    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    got.sort(key=_key)
+    exp.sort(key=_key)
+    for g, e in zip(got, exp):
+        for i, (a, b) in enumerate(zip(g, e)):
+            if isinstance(a, float) and isinstance(b, float):
+                assert abs(a - b) <= float_tol * max(1.0, abs(b)), (cols[i], g, e)
+            else:
+                assert a == b, (cols[i], g, e)
+    return len(got)
