@@ -642,3 +642,76 @@ ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join(
          "y.product_category_id"),
         ("sales_territory", "country_region_code", "country_region",
          "upper(rtrim(x.country_region_code))", "upper(rtrim(y.country_region_code))")])
+
+_SOURCE_TABLES = ["product", "product_subcategory", "product_category", "sales_person",
+                  "sales_territory", "sales_order_header", "sales_order_detail", "person",
+                  "country_region"]
+_ALL_INPUTS = _SOURCE_TABLES + ["product_rating", "rate_response"]
+
+LAND_SOURCE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _SOURCE_TABLES)
+LAND_PRODUCT_RATINGS_SQL = f"""
+SELECT productid, rating_product, rating_overall, rating_date, source_file FROM product_rating
+WHERE regexp_full_match(source_file, '{_RATING_FILES}')"""
+NULL_COUNT_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, null_count, (SELECT count(*) FROM {t}) AS row_count "
+    f"FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) "
+    f"INTO NAME column_name VALUE null_count)" for t in _ALL_INPUTS)
+
+
+def _snake(col: str) -> str:
+    s = f"regexp_replace({col}, '[ \\-]', '_', 'g')"
+    s = f"regexp_replace({s}, '([a-z0-9])([A-Z])', '\\1_\\2', 'g')"
+    s = f"regexp_replace({s}, '([A-Z])([A-Z][a-z])', '\\1_\\2', 'g')"
+    return f"lower({s})"
+
+
+SNAKE_CASE_NAMES_SQL = " UNION ALL ".join(
+    f"SELECT {_snake(repr(t))} AS table_name, column_name AS source_name, "
+    f"{_snake('column_name')} AS snake_name "
+    f"FROM (SELECT unnest(map_keys(m)) AS column_name FROM (SELECT "
+    f"(SELECT map(list(column_name), list(column_name)) FROM (DESCRIBE {t})) AS m))"
+    for t in _ALL_INPUTS)
+
+_MODELS = ["stg_product", "stg_salesperson", "stg_territory", "stg_sales_order", "stg_date",
+           "stg_exchange_rate", "dim_product", "dim_salesperson", "dim_territory", "dim_date",
+           "fact_sales"]
+BUILD_STAR_SCHEMA_SQL = _q(" UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{'staging' if m.startswith('stg_') else 'main'}' AS layer, "
+    f"count(*) AS row_count FROM {m}" for m in _MODELS))
+
+
+def _check_sql() -> str:
+    from ledgerstar.plans.checks import declared_checks
+
+    parts = []
+    for c in declared_checks():
+        head = f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS \"check\", "
+        if c.kind == "not_null":
+            body = f"count(*) FILTER (WHERE {c.column} IS NULL) AS failures FROM {c.model}"
+        elif c.kind == "unique":
+            body = (f"count(*) AS failures FROM (SELECT {c.column} FROM {c.model} "
+                    f"WHERE {c.column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+        elif c.kind == "accepted_values":
+            vals = ", ".join(repr(v) for v in c.values)
+            body = (f"count(DISTINCT {c.column}) AS failures FROM {c.model} "
+                    f"WHERE {c.column} IS NOT NULL AND {c.column} NOT IN ({vals})")
+        else:
+            body = (f"count(*) AS failures FROM {c.model} x WHERE x.{c.column} IS NOT NULL AND "
+                    f"NOT EXISTS (SELECT 1 FROM {c.parent} y WHERE y.{c.parent_column} = x.{c.column})")
+        parts.append(f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status "
+                     f"FROM ({head}{body})")
+    return _q(" UNION ALL ".join(parts))
+
+
+RUN_DATA_TESTS_SQL = _check_sql()
+FULL_REFRESH_SQL = RUN_DATA_TESTS_SQL
+REBUILD_AFTER_STOP_SQL = RUN_DATA_TESTS_SQL
+
+STREAMING_DAILY_TERRITORY_REVENUE_SQL = _q("""
+SELECT territory_id, order_date AS order_day, count(*) AS lines,
+       CAST(sum(line_total) AS DECIMAL(38,4)) AS revenue_usd
+FROM stg_sales_order GROUP BY 1, 2""")
+STREAMING_RATE_UPDATES_SQL = PUBLISHED_RATES_BY_CURRENCY_SQL
+STREAMING_FACT_SALES_SQL = BUILD_FACT_SALES_SQL
+INCREMENTAL_FACT_MERGE_SQL = BUILD_FACT_SALES_SQL
