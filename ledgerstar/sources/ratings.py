@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 RATING_COLUMNS = ["productid", "rating_product", "rating_overall", "rating_date"]
 RATING_SCHEMA = ", ".join(f"{c} string" for c in RATING_COLUMNS)
 DEFAULT_PATTERN = "ratings/**/*.csv"
+# CSV text is never read as NULL: no field equals this marker.
+NO_NULL_MARKER = "\u0000"
 
 
 def glob_to_regex(pattern: str) -> str:
@@ -72,12 +74,14 @@ def read_rating_csvs(spark: SparkSession, root: str, pattern: str = DEFAULT_PATT
     """Read every CSV file under ``root`` whose relative path matches ``pattern``.
 
     Files are listed recursively and filtered by the pattern; values are
-    read as text with the header row naming the columns.  Header-only or
+    read as text with the header row naming the columns.  An empty field
+    stays an empty string (only a missing field is NULL).  Header-only or
     empty files add no rows.
     """
     base = root.rstrip("/")
     df = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.csv").schema(RATING_SCHEMA).csv(base))
+          .option("pathGlobFilter", "*.csv").option("nullValue", NO_NULL_MARKER)
+          .option("emptyValue", "").schema(RATING_SCHEMA).csv(base))
     rel = F.regexp_extract(F.col("_metadata.file_path"),
                            "^.*?/" + re.escape(base.split("/")[-1]) + "/(.*)$", 1)
     with_file = df.select(*RATING_COLUMNS, rel.alias("source_file"))
