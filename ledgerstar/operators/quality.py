@@ -11,6 +11,7 @@ driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,7 @@ def _unique_counts(df: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
 
 
 def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
-             checks: Sequence[Check]) -> DataFrame:
+             checks: Sequence[Check], parallelism: int = 4) -> DataFrame:
     """Run a suite of checks and report one row per check with its status."""
     results: dict[Check, int] = {}
     by_model: dict[str, list[Check]] = {}
@@ -106,14 +107,20 @@ def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[],
         t = tables[name]
         return t() if callable(t) else t
 
-    for model, model_checks in by_model.items():
+    def run_model(model: str, model_checks: list[Check]) -> dict[Check, int]:
         df = table(model)
-        results.update(_table_counts(df, model_checks))
-        results.update(_unique_counts(df, model_checks))
+        found = _table_counts(df, model_checks)
+        found.update(_unique_counts(df, model_checks))
         for c in model_checks:
             if c.kind == "relationships":
-                results[c] = check_relationships(df, c.column, table(c.parent),
-                                                 c.parent_column).count()
+                found[c] = check_relationships(df, c.column, table(c.parent),
+                                               c.parent_column).count()
+        return found
+
+    # The tables are independent, so their checks run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(by_model)))) as pool:
+        for found in pool.map(lambda item: run_model(*item), by_model.items()):
+            results.update(found)
     rows = [(c.model, c.column, c.kind, int(results[c]),
              "pass" if results[c] == 0 else "fail") for c in checks]
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -16,7 +16,9 @@ Layers: ``raw`` (landed copies), ``staging`` (cleaned models), ``main``
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,9 @@ STAGING_MODELS = ["stg_product", "stg_salesperson", "stg_territory", "stg_sales_
 MART_MODELS = ["dim_product", "dim_salesperson", "dim_territory", "dim_date", "fact_sales"]
 MODELS = STAGING_MODELS + MART_MODELS
 
+# Independent jobs submitted at once; Spark runs their tasks side by side.
+PARALLEL_JOBS = 4
+
 # What each table reads, as (layer, name) pairs.
 INPUTS: dict[tuple[str, str], list[tuple[str, str]]] = {
     (RAW, LANDED_RATES): [(RAW, RATES_TABLE)],
@@ -65,6 +70,31 @@ def today_utc() -> _dt.date:
     return _dt.datetime.now(_dt.timezone.utc).date()
 
 
+def dependency_levels(models: Sequence[str]) -> list[list[str]]:
+    """Models grouped so that each group only reads tables of earlier groups."""
+    wanted = list(models)
+    level: dict[str, int] = {}
+
+    def depth(m: str) -> int:
+        if m not in level:
+            deps = [n for (layer, n) in INPUTS.get((layer_of(m), m), []) if layer != RAW]
+            level[m] = 1 + max((depth(d) for d in deps), default=-1)
+        return level[m]
+
+    groups: dict[int, list[str]] = {}
+    for m in wanted:
+        groups.setdefault(depth(m), []).append(m)
+    return [groups[k] for k in sorted(groups)]
+
+
+def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_JOBS) -> list:
+    """Run independent Spark jobs from a few threads; results in task order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 class StarBuild:
     """Land a source snapshot and build the star schema from it.
 
@@ -85,6 +115,8 @@ class StarBuild:
         self.currency = currency
         self.rating_pattern = rating_pattern
         self._expected: dict[tuple[str, str], str] = {}
+        self._locks: dict[tuple[str, str], threading.Lock] = {}
+        self._guard = threading.Lock()
 
     # --- build ids ----------------------------------------------------------
 
@@ -117,14 +149,19 @@ class StarBuild:
         self.ensure(layer, name)
         return self.lake.read(layer, name)
 
+    def _lock(self, layer: str, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault((layer, name), threading.Lock())
+
     def ensure(self, layer: str, name: str, force: bool = False) -> int:
         """Publish a table unless it is current; returns its row count."""
-        if not force and self.is_current(layer, name):
-            return int(self.lake.rows(layer, name) or 0)
-        for dep in INPUTS.get((layer, name), []):
-            self.ensure(*dep)
-        df = self.compute(layer, name)
-        return self.lake.publish(df, layer, name, build=self.expected_build(layer, name))
+        with self._lock(layer, name):
+            if not force and self.is_current(layer, name):
+                return int(self.lake.rows(layer, name) or 0)
+            for dep in INPUTS.get((layer, name), []):
+                self.ensure(*dep)
+            df = self.compute(layer, name)
+            return self.lake.publish(df, layer, name, build=self.expected_build(layer, name))
 
     def compute(self, layer: str, name: str) -> DataFrame:
         """The DataFrame of a table from its (published) inputs."""
@@ -198,8 +235,9 @@ class StarBuild:
     # --- whole runs -------------------------------------------------------------
 
     def land_sources(self, force: bool = True) -> list[tuple[str, int]]:
-        """Land the nine source tables (replacing earlier loads)."""
-        return [(t, self.ensure(RAW, t, force=force)) for t in SOURCE_TABLES]
+        """Land the nine source tables (replacing earlier loads), several at a time."""
+        rows = run_parallel([lambda t=t: self.ensure(RAW, t, force=force) for t in SOURCE_TABLES])
+        return list(zip(SOURCE_TABLES, rows))
 
     def land_ratings(self, force: bool = True) -> int:
         return self.ensure(RAW, RATINGS_TABLE, force=force)
@@ -211,11 +249,18 @@ class StarBuild:
 
     def build_models(self, force: bool = True,
                      models: Sequence[str] = tuple(MODELS)) -> list[tuple[str, str, int]]:
-        """Build models in dependency order; returns (model, layer, rows)."""
-        out = []
-        for m in models:
-            out.append((m, layer_of(m), self.ensure(layer_of(m), m, force=force)))
-        return out
+        """Build models in dependency order; returns (model, layer, rows).
+
+        Models of one dependency level are independent and run together.
+        """
+        raw = sorted({d for m in models for d in INPUTS.get((layer_of(m), m), []) if d[0] == RAW})
+        run_parallel([lambda d=d: self.ensure(*d) for d in raw])
+        rows: dict[str, int] = {}
+        for group in dependency_levels(models):
+            counts = run_parallel([lambda m=m: self.ensure(layer_of(m), m, force=force)
+                                   for m in group])
+            rows.update(zip(group, counts))
+        return [(m, layer_of(m), rows[m]) for m in models]
 
     def model(self, name: str) -> DataFrame:
         return self.table(layer_of(name), name)

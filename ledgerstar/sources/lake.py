@@ -17,7 +17,8 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BUILD_FILE = "_build"
 
@@ -135,12 +136,13 @@ class Lake:
         token = uuid.uuid4().hex[:12]
         staging = f"{self.root}/_incoming/{layer}.{name}.{token}"
         retired = f"{self.root}/_retired/{layer}.{name}.{token}"
-        writer = df.write.mode("overwrite")
+        written = Observation(f"rows-{token}")
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         cols = list(partition_by)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(staging)
-        rows = self.spark.read.parquet(staging).count()
+        rows = int(written.get["rows"])
         self.fs.write_text(f"{staging}/{BUILD_FILE}",
                            json.dumps({"build": build, "rows": rows}))
         had_old = self.fs.exists(final)
