@@ -99,12 +99,26 @@ def size_unit(unit: Column | str) -> Column:
             .otherwise(u))
 
 
-def weight_in_kg(weight: Column | str, unit: Column | str) -> Column:
-    """Pounds to kilograms rounded to four places; other units unchanged; NULL is 0."""
+# Units converted to kilograms, by factor; other units are kept as they are.
+KG_FACTORS = {"LB": POUND_IN_KG}
+
+
+def weight_in_kg(weight: Column | str, unit: Column | str,
+                 factors: Mapping[str, str] = KG_FACTORS) -> Column:
+    """Weight times its unit's factor to kilograms, rounded to four places; NULL is 0.
+
+    Only the units in ``factors`` are converted (by default pounds); a
+    weight in any other unit is kept unchanged.  Pass e.g. ``{"LB":
+    POUND_IN_KG, "G": "0.001"}`` to convert grams too.
+    """
     w = F.coalesce(_col(weight).cast("decimal(12,4)"), F.lit(0).cast("decimal(12,4)"))
-    pounds = F.round(_col(weight).cast("decimal(12,4)") * F.lit(POUND_IN_KG).cast("decimal(7,6)"), 4)
-    pounds = F.coalesce(pounds, F.lit(0).cast("decimal(12,4)"))
-    return (F.when(norm_code(unit) == "LB", pounds).otherwise(w)).cast("decimal(12,4)")
+    code = norm_code(unit)
+    expr = None
+    for u, factor in factors.items():
+        scale = len(factor.split(".")[-1]) if "." in factor else 0
+        converted = F.round(w * F.lit(factor).cast(f"decimal({max(scale + 1, 7)},{scale})"), 4)
+        expr = F.when(code == u, converted) if expr is None else expr.when(code == u, converted)
+    return (expr.otherwise(w) if expr is not None else w).cast("decimal(12,4)")
 
 
 def weight_unit(unit: Column | str) -> Column:

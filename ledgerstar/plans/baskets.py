@@ -19,76 +19,79 @@ Exact and bounded:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.session import checkpoint_dir
+
 MIN_SUPPORT = 0.001
 _FLUSH_PAIRS = 2_000_000
 
 
-def _merge(acc_codes: np.ndarray, acc_counts: np.ndarray, codes: list[np.ndarray]
-           ) -> tuple[np.ndarray, np.ndarray]:
-    if not codes:
-        return acc_codes, acc_counts
-    new = np.concatenate(codes)
-    allc = np.concatenate([acc_codes, new])
-    weights = np.concatenate([acc_counts, np.ones(len(new), dtype=np.int64)])
-    uniq, inv = np.unique(allc, return_inverse=True)
-    return uniq, np.bincount(inv, weights=weights).astype(np.int64)
+def _count_pairs(n_items: int, flush_pairs: int = _FLUSH_PAIRS):
+    """Per-partition co-occurrence counter over rows sorted by (order, item).
 
+    The returned function is self-contained (it uses only numpy and
+    pandas), so executors do not need this package installed.
+    """
 
-def _count_pairs(n_items: int):
-    """Per-partition co-occurrence counter over rows sorted by (order, item)."""
+    def count(batches):
+        import numpy as np
+        import pandas as pd
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc_codes = np.empty(0, dtype=np.int64)
-        acc_counts = np.empty(0, dtype=np.int64)
-        carry_o = np.empty(0, dtype=np.int64)
-        carry_i = np.empty(0, dtype=np.int64)
-        pending: list[np.ndarray] = []
-        pending_n = 0
+        def merge(acc_codes, acc_counts, codes):
+            if not codes:
+                return acc_codes, acc_counts
+            new = np.concatenate(codes)
+            allc = np.concatenate([acc_codes, new])
+            weights = np.concatenate([acc_counts, np.ones(len(new), dtype=np.int64)])
+            uniq, inv = np.unique(allc, return_inverse=True)
+            return uniq, np.bincount(inv, weights=weights).astype(np.int64)
 
-        def process(orders: np.ndarray, items: np.ndarray) -> None:
-            nonlocal acc_codes, acc_counts, pending, pending_n
+        state = {"codes": np.empty(0, dtype=np.int64), "counts": np.empty(0, dtype=np.int64),
+                 "pending": [], "n": 0}
+
+        def process(orders, items):
             d = 1
             while d < len(orders):
                 same = orders[:-d] == orders[d:]
                 if not same.any():
                     break
                 a, b = items[:-d][same], items[d:][same]
-                pending.append(a * n_items + b)
-                pending_n += len(a)
-                if pending_n >= _FLUSH_PAIRS:
-                    acc_codes, acc_counts = _merge(acc_codes, acc_counts, pending)
-                    pending, pending_n = [], 0
+                state["pending"].append(a * n_items + b)
+                state["n"] += len(a)
+                if state["n"] >= flush_pairs:
+                    state["codes"], state["counts"] = merge(state["codes"], state["counts"],
+                                                            state["pending"])
+                    state["pending"], state["n"] = [], 0
                 d += 1
 
+        carry_o = np.empty(0, dtype=np.int64)
+        carry_i = np.empty(0, dtype=np.int64)
         for batch in batches:
             orders = np.concatenate([carry_o, batch["order_id"].to_numpy(np.int64)])
             items = np.concatenate([carry_i, batch["item"].to_numpy(np.int64)])
             if len(orders) == 0:
                 continue
             # Keep the last order back: its rows may continue in the next batch.
-            last = orders[-1]
-            cut = int(np.searchsorted(orders, last, side="left"))
+            cut = int(np.searchsorted(orders, orders[-1], side="left"))
             process(orders[:cut], items[:cut])
             carry_o, carry_i = orders[cut:], items[cut:]
         process(carry_o, carry_i)
-        acc_codes, acc_counts = _merge(acc_codes, acc_counts, pending)
-        if len(acc_codes):
-            yield pd.DataFrame({"code": acc_codes, "together": acc_counts})
+        codes, counts = merge(state["codes"], state["counts"], state["pending"])
+        if len(codes):
+            yield pd.DataFrame({"code": codes, "together": counts})
 
     return count
 
 
 def basket_product_pairs(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Pairs of distinct products (a < b) in at least ``min_support`` of shipped orders."""
-    baskets = lines.select(F.col("sales_order_id").alias("order_id"),
-                           F.col("product_id")).distinct()
+    checkpoint_dir(lines.sparkSession)
+    # Used for the order count, the product counts and the pair count: materialise once.
+    baskets = (lines.select(F.col("sales_order_id").alias("order_id"), F.col("product_id"))
+               .distinct().checkpoint(eager=True))
     n_orders = baskets.select("order_id").distinct().count()
     # A slightly low integer bound keeps every product that could qualify;
     # the final filter applies the exact support test.

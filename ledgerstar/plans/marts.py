@@ -10,13 +10,15 @@ joins, so orphan keys pass through unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import cleaning as C
 from ledgerstar.functions import dates as D
 from ledgerstar.functions import measures as M
-from ledgerstar.operators.joins import broadcast_if_bounded
+from ledgerstar.operators.joins import broadcast_if_bounded, star_join
 from ledgerstar.operators.series import UNKNOWN
 
 
@@ -123,10 +125,14 @@ def fact_rows(lines: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def fact_sales(stg_sales_order: DataFrame, dim_date_df: DataFrame,
-               stg_exchange_rate: DataFrame) -> DataFrame:
+               stg_exchange_rate: DataFrame, dims: Sequence[tuple[DataFrame, str, str]] = ()
+               ) -> DataFrame:
     """Order-line fact with keys, USD measures, PLN value and header totals.
 
     Header totals repeat on every line of an order, so summing them over
-    lines overcounts; sum them per order instead.
+    lines overcounts; sum them per order instead.  ``dims`` optionally
+    lists (dimension, fact key, dimension key) to join the fact to; with
+    unique dimension keys the result is the same rows.
     """
-    return fact_rows(stg_sales_order, day_table(dim_date_df, stg_exchange_rate))
+    fact = fact_rows(stg_sales_order, day_table(dim_date_df, stg_exchange_rate))
+    return star_join(fact, dims).select(*FACT_COLUMNS) if dims else fact

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions import measures as M
 from ledgerstar.functions.cleaning import NA
 from ledgerstar.operators.ordered import global_running_sum
+from ledgerstar.session import checkpoint_dir
 
 MONEY = "decimal(38,4)"
 
@@ -238,7 +239,9 @@ def abc_product_classes(fact: DataFrame) -> DataFrame:
     Ranks and cumulative sums come from a distributed prefix sum, and the
     class thresholds are compared exactly in decimals.
     """
-    per_product = fact.groupBy("product_key").agg(money_sum("line_total").alias("revenue_usd"))
+    checkpoint_dir(fact.sparkSession)
+    per_product = (fact.groupBy("product_key").agg(money_sum("line_total").alias("revenue_usd"))
+                   .checkpoint(eager=True))
     total = per_product.agg(F.sum("revenue_usd").alias("t")).collect()[0]["t"]
     ranked = global_running_sum(per_product, [F.desc("revenue_usd"), F.asc("product_key")],
                                 "revenue_usd", out="__cum", position="rank")
@@ -362,10 +365,13 @@ def rfm_customer_scores(lines: DataFrame, as_of: _dt.date | str = "2014-07-01")
     c comes from a distributed prefix sum over the histogram of values.
     """
     orders = _orders_of(lines)
+    checkpoint_dir(lines.sparkSession)
+    # Read four times below (count and three histograms): materialise it once.
     per_customer = orders.groupBy("customer_id").agg(
         F.datediff(F.lit(str(as_of)).cast("date"), F.max("order_date")).cast("int")
         .alias("recency_days"),
-        F.count(F.lit(1)).alias("frequency"), money_sum("__rev").alias("monetary"))
+        F.count(F.lit(1)).alias("frequency"), money_sum("__rev").alias("monetary")
+    ).checkpoint(eager=True)
     n = per_customer.count()
     out = per_customer
     for value, larger in (("recency_days", True), ("frequency", False), ("monetary", False)):

@@ -148,10 +148,16 @@ class Lake:
         had_old = self.fs.exists(final)
         if had_old:
             self.fs.mkdirs(f"{self.root}/_retired")
-            self.fs.rename(final, retired)
+            had_old = self.fs.rename(final, retired)
         self.fs.mkdirs(f"{self.root}/{layer}")
-        if not self.fs.rename(staging, final):
-            if had_old:
+        if self.fs.exists(final) or not self.fs.rename(staging, final):
+            # Another writer published first: keep its table if it is the same build.
+            if self.current_build(layer, name) == build:
+                self.fs.delete(staging)
+                if had_old:
+                    self.fs.delete(retired)
+                return rows
+            if had_old and not self.fs.exists(final):
                 self.fs.rename(retired, final)
             raise RuntimeError(f"could not publish {layer}.{name}")
         if had_old:

@@ -8,10 +8,8 @@ bodies are kept, and only then parsed into (date, currency, rate) rows.
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,17 +65,6 @@ def request_windows(currencies: DataFrame, start: str = DEFAULT_START, end: str
     )
 
 
-def _urllib_transport(url: str, timeout: float) -> tuple[int, str]:
-    import urllib.error
-    import urllib.request
-
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return int(resp.status), resp.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return int(err.code), err.read().decode("utf-8", "replace")
-
-
 def fetch_payloads(windows: DataFrame, transport: Callable[[str, float], tuple[int, str]] | None = None,
                    url_template: str = RATE_API_URL, timeout: float = 30.0,
                    parallelism: int | None = None) -> DataFrame:
@@ -89,9 +76,24 @@ def fetch_payloads(windows: DataFrame, transport: Callable[[str, float], tuple[i
     Responses are returned whatever their status; ``check_statuses``
     decides which ones fail the job.
     """
-    send = transport or _urllib_transport
+    def standard_transport(url: str, wait: float) -> tuple[int, str]:
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=wait) as resp:
+                return int(resp.status), resp.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", "replace")
+
+    send = transport or standard_transport
+
+    # Runs on executors; it refers only to the standard library and pandas.
+    def fetch(batches):
+        import datetime as _dt
+
+        import pandas as pd
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for cur, ws, we in zip(batch["currency"], batch["window_start"], batch["window_end"]):

@@ -70,22 +70,34 @@ def matches_pattern(path: Column | str, pattern: str) -> Column:
     return F.coalesce(col.rlike(glob_to_regex(pattern)), F.lit(False))
 
 
-def read_rating_csvs(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def read_csv_glob(spark: SparkSession, root: str, pattern: str, schema: str | None = None,
+                  file_col: str = "source_file") -> DataFrame:
     """Read every CSV file under ``root`` whose relative path matches ``pattern``.
 
-    Files are listed recursively and filtered by the pattern; values are
-    read as text with the header row naming the columns.  An empty field
-    stays an empty string (only a missing field is NULL).  Header-only or
-    empty files add no rows.
+    Files are listed recursively and filtered by the pattern, so one scan
+    covers any number of files and Spark splits the work by file.  The
+    header row names the columns; without a ``schema`` every column is
+    text.  An empty field stays an empty string (only a missing field is
+    NULL).  Header-only or empty files add no rows.  ``file_col`` holds
+    each row's file path relative to ``root``.
     """
     base = root.rstrip("/")
-    df = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.csv").option("nullValue", NO_NULL_MARKER)
-          .option("emptyValue", "").schema(RATING_SCHEMA).csv(base))
+    last = pattern.rsplit("/", 1)[-1]
+    # List only files with the pattern's extension; the full pattern is applied below.
+    name_filter = "*." + last.rsplit(".", 1)[-1] if "." in last else "*"
+    reader = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", name_filter)
+              .option("nullValue", NO_NULL_MARKER).option("emptyValue", ""))
+    df = reader.schema(schema).csv(base) if schema else reader.csv(base)
     rel = F.regexp_extract(F.col("_metadata.file_path"),
                            "^.*?/" + re.escape(base.split("/")[-1]) + "/(.*)$", 1)
-    with_file = df.select(*RATING_COLUMNS, rel.alias("source_file"))
-    return with_file.where(matches_pattern("source_file", pattern))
+    with_file = df.select(*df.columns, rel.alias(file_col))
+    return with_file.where(matches_pattern(file_col, pattern))
+
+
+def read_rating_csvs(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Read the product rating files under ``root`` matching ``pattern``, all as text."""
+    return read_csv_glob(spark, root, pattern, RATING_SCHEMA).select(*RATING_COLUMNS, "source_file")
 
 
 def select_rating_rows(ratings: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:

@@ -188,3 +188,21 @@ def test_rate_fill_and_conversion(spark):
         Decimal("0.0000"), "UNKNOWN", -1)
     assert fact[5].line_total_pln == Decimal("35.0000")
     assert fact[7].line_total_pln == Decimal("35.2000")
+
+
+def test_weight_factor_map_converts_grams(spark):
+    df = spark.createDataFrame([(Decimal("435"), "g"), (Decimal("10"), "LB")], "w decimal(8,2), u string")
+    factors = {"LB": C.POUND_IN_KG, "G": "0.001"}
+    got = [r[0] for r in df.select(C.weight_in_kg("w", "u", factors)).collect()]
+    assert got == [Decimal("0.4350"), Decimal("4.5359")]
+
+
+def test_star_join_keeps_rows_and_orphans(spark):
+    from ledgerstar.operators.joins import conform_types, star_join
+
+    fact = spark.createDataFrame([(1, 10), (2, 99)], "k int, fk int")
+    dim = spark.createDataFrame([(10, "a"), (10, "a")], "pk int, name string")
+    out = star_join(fact, [(dim, "fk", "pk")])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, 99)]
+    typed = conform_types(spark.createDataFrame([("1.005",)], "v string"), {"v": "decimal(10,2)"})
+    assert typed.collect()[0][0] == Decimal("1.01")
