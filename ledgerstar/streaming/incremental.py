@@ -1,11 +1,11 @@
 """Incremental refresh of the fact from rows changed after a watermark.
 
 The fact is first built from the header and line rows modified up to the
-watermark.  The rows modified after it form one change batch, which is
-merged by the same code the streaming job uses: the orders it touches are
-rebuilt from the merged state and replace their old fact rows (an order
-no longer shipped loses its lines).  Each table records the batches it
-has applied, so applying the same change batch again changes nothing.
+watermark.  The rows modified after it form one change batch: the orders
+it touches are rebuilt exactly as the batch job builds them and replace
+their old fact rows (an order no longer shipped loses its lines, a line
+moved to another order leaves its old one).  The fact records the batches
+it has applied, so applying the same change batch again changes nothing.
 Rates are looked up as of each rebuilt order date, so orders beyond the
 earlier date range get their rates too.
 """
@@ -15,38 +15,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.plans import staging
 from ledgerstar.plans.star import RAW, StarBuild
 from ledgerstar.sources.lake import build_id
-from ledgerstar.streaming.orders import (DETAIL, HEADER, STREAM, OrderState, empty_fact,
-                                         merge_into_fact)
+from ledgerstar.streaming.orders import DETAIL, HEADER, STREAM, empty_fact, fact_for_orders
 from ledgerstar.streaming.state import KeyedTable
 
 BASE_BATCH, CHANGE_BATCH = 0, 1
 DEFAULT_WATERMARK = "2014-07-01 00:00:00"
 
 
-def _tagged(header: DataFrame, detail: DataFrame) -> DataFrame:
-    return (header.withColumn("__kind", F.lit("h"))
-            .unionByName(detail.withColumn("__kind", F.lit("d")), allowMissingColumns=True))
-
-
 def merge_changes(spark: SparkSession, source_dir: str,
                   watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Build the fact as of ``watermark``, then merge the later changes; return the fact."""
+    """Build the fact as of ``watermark``, then merge the later changes; return the fact.
+
+    The landed snapshot holds the latest version of every header and
+    line, so it serves as the merged state: the orders touched by changed
+    rows are rebuilt from it and replace their old fact rows.
+    """
     star = StarBuild(spark, source_dir)
     header, detail = star.table(RAW, HEADER), star.table(RAW, DETAIL)
     job = "incremental_" + build_id(watermark, star.expected_build(RAW, HEADER),
                                     star.expected_build(RAW, DETAIL))[:12]
-    state = OrderState(star, job, header.schema, detail.schema)
     fact = KeyedTable(star.lake, STREAM, f"{job}_fact", ["sales_fact_key"],
                       empty_fact(spark).schema)
     wm = F.lit(watermark).cast("timestamp_ntz")
-    base = _tagged(header.where(F.col("modified_date") <= wm),
-                   detail.where(F.col("modified_date") <= wm))
-    changes = _tagged(header.where(F.col("modified_date") > wm),
-                      detail.where(F.col("modified_date") > wm))
-    merge_into_fact(star, state, fact, base, BASE_BATCH)
-    merge_into_fact(star, state, fact, changes, CHANGE_BATCH)
+    if fact.applied_batch() < BASE_BATCH:
+        base = staging.stg_sales_order(header.where(F.col("modified_date") <= wm),
+                                       detail.where(F.col("modified_date") <= wm))
+        fact.upsert(fact_for_orders(star, base), BASE_BATCH)
+    changed_heads = header.where(F.col("modified_date") > wm)
+    changed_lines = detail.where(F.col("modified_date") > wm)
+    affected = (changed_heads.select("sales_order_id")
+                .unionByName(changed_lines.select("sales_order_id")).distinct())
+    if fact.applied_batch() < CHANGE_BATCH:
+        lines = staging.stg_sales_order(header.join(affected, "sales_order_id", "left_semi"),
+                                        detail.join(affected, "sales_order_id", "left_semi"))
+        gone = (fact.read().join(affected, "sales_order_id", "left_semi").select("sales_fact_key")
+                .unionByName(changed_lines.select(
+                    F.col("sales_order_detail_id").alias("sales_fact_key"))))
+        fact.upsert(fact_for_orders(star, lines), CHANGE_BATCH, remove=gone)
     return fact.read()
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,19 +51,29 @@ class KeyedTable:
         return True
 
     def upsert_latest(self, rows: DataFrame, batch_id: int, version: str) -> bool:
-        """Keep, per key, the row with the greatest ``version`` among stored and new rows."""
+        """Keep, per key, the row with the greatest ``version`` among stored and new rows.
+
+        A grouped ``max_by`` picks the winner (a hash aggregate, no sort);
+        ties on ``version`` go to the row with the greater content hash, so
+        the outcome does not depend on arrival order.
+        """
         if batch_id <= self.applied_batch():
             return False
-        current = self.read()
-        touched = rows.select(*self.keys).distinct()
-        stored = current.join(touched, self.keys, "left_semi")
-        both = stored.unionByName(rows.select(*current.columns))
-        w = Window.partitionBy(*self.keys).orderBy(F.col(version).desc_nulls_last())
-        latest = (both.withColumn("__rank", F.row_number().over(w))
-                  .where(F.col("__rank") == 1).drop("__rank"))
-        kept = current.join(touched, self.keys, "left_anti")
-        self.lake.publish(kept.unionByName(latest), self.layer, self.name,
-                          build=f"{BATCH_PREFIX}{batch_id}")
+        cols = [f.name for f in self.schema.fields]
+        if self.lake.has(self.layer, self.name):
+            current = self.read()
+            touched = rows.select(*self.keys).distinct()
+            stored = current.join(touched, self.keys, "left_semi")
+            kept = current.join(touched, self.keys, "left_anti")
+            both = stored.unionByName(rows.select(*cols))
+        else:
+            kept, both = None, rows.select(*cols)
+        order = F.struct(F.col(version), F.xxhash64(*[F.col(c) for c in cols]))
+        latest = (both.groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
+                  .select("__row.*"))
+        merged = latest if kept is None else kept.unionByName(latest)
+        self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
         return True
 
 
