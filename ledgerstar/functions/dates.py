@@ -24,7 +24,7 @@ def to_day(c: Column | str) -> Column:
 
 
 def today(as_of: _dt.date | str | None = None) -> Column:
-    """The reference date: ``as_of`` when given, otherwise the current date."""
+    """The as-of date: ``as_of`` when given, otherwise the current date."""
     if as_of is None:
         return F.current_date()
     return F.lit(str(as_of)).cast("date")

@@ -124,3 +124,47 @@ def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[],
     rows = [(c.model, c.column, c.kind, int(results[c]),
              "pass" if results[c] == 0 else "fail") for c in checks]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+VIOLATION_SCHEMA = "model string, column_name string, check string, value string, rows bigint"
+
+
+def violations(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check],
+               keys: Mapping[str, str], report: DataFrame | None = None) -> DataFrame:
+    """The offending values behind every failing check, with their row counts.
+
+    not_null: the grain key of each row with a NULL (``keys`` names each
+    table's key column); unique: each repeated value; accepted_values:
+    each value outside the list; relationships: each orphan key.  Only
+    checks that fail in ``report`` (computed when not given) are expanded,
+    so a clean run costs one fused check pass.
+    """
+    report = report if report is not None else evaluate(spark, tables, checks)
+    failing = {(r["model"], r["column_name"], r["check"])
+               for r in report.where(F.col("status") == "fail").collect()}
+    parts = []
+    for c in checks:
+        if (c.model, c.column, c.kind) not in failing:
+            continue
+        df, col = tables[c.model], F.col(c.column)
+        if c.kind == "not_null":
+            found = df.where(col.isNull()).groupBy(F.col(keys[c.model]).cast("string").alias("value"))
+        elif c.kind == "unique":
+            found = df.where(col.isNotNull()).groupBy(col.cast("string").alias("value"))
+        elif c.kind == "accepted_values":
+            found = df.where(col.isNotNull() & ~col.isin(list(c.values))).groupBy(
+                col.cast("string").alias("value"))
+        else:
+            found = check_relationships(df, c.column, tables[c.parent], c.parent_column).groupBy(
+                col.cast("string").alias("value"))
+        found = found.agg(F.count(F.lit(1)).alias("rows"))
+        if c.kind == "unique":
+            found = found.where(F.col("rows") > 1)
+        parts.append(found.select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                                  F.lit(c.kind).alias("check"), "value", "rows"))
+    if not parts:
+        return spark.createDataFrame([], VIOLATION_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

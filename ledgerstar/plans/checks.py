@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.operators.quality import Check, evaluate
+from ledgerstar.operators.quality import Check, evaluate, violations
 
 ACTIVE_VALUES = ("ACTIVE", "INACTIVE")
 PRICE_BAND_VALUES = ("LOW", "MEDIUM", "HIGH", "VERY HIGH", "N/A")
@@ -75,3 +75,13 @@ def declared_checks() -> list[Check]:
 def run_checks(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate the declared checks on built models; one report row per check."""
     return evaluate(spark, models, declared_checks())
+
+
+def model_keys() -> dict[str, str]:
+    """The grain key column of each model (its first unique column)."""
+    return {model: keys[0] for model, (keys, _, _) in DECLARED.items()}
+
+
+def check_violations(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Offending values (or row keys) behind every failing declared check."""
+    return violations(spark, models, declared_checks(), model_keys())

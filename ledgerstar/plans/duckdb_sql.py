@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""DuckDB SQL stating what the jobs compute.
 
 Each constant is a complete query over the source tables, registered as
 views under their table names.  The tests run these in DuckDB and compare
@@ -273,7 +273,7 @@ def _q(body: str) -> str:
 
 
 def with_as_of(sql: str, as_of: str) -> str:
-    """The same SQL with a fixed reference date instead of the current date."""
+    """The same SQL with a fixed as-of date instead of the current date."""
     return sql.replace("CAST(current_date AS DATE)", f"DATE '{as_of}'")
 
 
@@ -715,3 +715,31 @@ FROM stg_sales_order GROUP BY 1, 2""")
 STREAMING_RATE_UPDATES_SQL = PUBLISHED_RATES_BY_CURRENCY_SQL
 STREAMING_FACT_SALES_SQL = BUILD_FACT_SALES_SQL
 INCREMENTAL_FACT_MERGE_SQL = BUILD_FACT_SALES_SQL
+
+
+def _violation_sql() -> str:
+    from ledgerstar.plans.checks import declared_checks, model_keys
+
+    keys = model_keys()
+    parts = []
+    for c in declared_checks():
+        head = f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS \"check\", "
+        if c.kind == "not_null":
+            body = (f"CAST({keys[c.model]} AS VARCHAR) AS value, count(*) AS rows FROM {c.model} "
+                    f"WHERE {c.column} IS NULL GROUP BY 4")
+        elif c.kind == "unique":
+            body = (f"CAST({c.column} AS VARCHAR) AS value, count(*) AS rows FROM {c.model} "
+                    f"WHERE {c.column} IS NOT NULL GROUP BY 4 HAVING count(*) > 1")
+        elif c.kind == "accepted_values":
+            vals = ", ".join(repr(v) for v in c.values)
+            body = (f"CAST({c.column} AS VARCHAR) AS value, count(*) AS rows FROM {c.model} "
+                    f"WHERE {c.column} IS NOT NULL AND {c.column} NOT IN ({vals}) GROUP BY 4")
+        else:
+            body = (f"CAST(x.{c.column} AS VARCHAR) AS value, count(*) AS rows FROM {c.model} x "
+                    f"WHERE x.{c.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {c.parent} y "
+                    f"WHERE y.{c.parent_column} = x.{c.column}) GROUP BY 4")
+        parts.append(head + body)
+    return _q(" UNION ALL ".join(parts))
+
+
+DATA_CHECK_VIOLATIONS_SQL = _violation_sql()

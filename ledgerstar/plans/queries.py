@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.plans import baskets, forecast, profiling, rate_reports, reports, staging
-from ledgerstar.plans.checks import run_checks
+from ledgerstar.plans.checks import check_violations, run_checks
 from ledgerstar.plans.star import (LANDED_RATES, MAIN, MODELS, QUARANTINE, RAW, STAGING,
                                    StarBuild, layer_of)
 from ledgerstar.sources import rates as R
@@ -101,6 +101,12 @@ def run_data_tests(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
     return run_checks(spark, star.models())
 
 
+def data_check_violations(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """For each failing data check, the offending values or row keys and their counts."""
+    star = StarBuild(spark, source_dir, as_of=as_of)
+    return check_violations(spark, star.models())
+
+
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Land sources, ratings and rates, rebuild every model, then run the checks."""
     star = StarBuild(spark, source_dir, as_of=as_of)

@@ -1,4 +1,4 @@
-"""The pipeline end to end: build ids, restarts, streams and reference SQL."""
+"""The pipeline end to end: build ids, restarts, streams and DuckDB SQL comparisons."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerstar.plans import duckdb_sql as S
 from ledgerstar.plans import queries as Q
-from ledgerstar.plans import reference_sql as S
 from ledgerstar.plans.star import MAIN, MODELS, RAW, STAGING, StarBuild, layer_of
 from ledgerstar.sources.lake import Lake
 from ledgerstar.streaming import incremental, orders, rates
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 AS_OF = "2014-07-01"
 WITH_AS_OF = {"build_stg_product", "build_dim_product", "product_pricing"}
@@ -30,7 +30,7 @@ def _jobs():
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_jobs_match_reference_sql(spark, dataset):
+def test_jobs_match_duckdb_sql(spark, dataset):
     source = data_dir(dataset)
     failures = []
     for name, job in _jobs():
