@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions import measures as M
 from ledgerstar.operators.asof import latest_on_or_before
+from ledgerstar.operators.joins import broadcast_if_bounded
 from ledgerstar.operators.series import date_gaps, runs
-from ledgerstar.plans.staging import fill_daily, published_rates
+from ledgerstar.plans.staging import fill_daily
 
-__all__ = ["published_rates", "daily_rates_by_currency", "latest_rate_at_cutoff",
+__all__ = ["daily_rates_by_currency", "latest_rate_at_cutoff",
            "monthly_rate_stats", "rate_gap_report", "rate_direction_streaks",
            "rate_revision_report", "line_totals_in_currencies"]
 
@@ -93,8 +94,6 @@ def line_totals_in_currencies(fact: DataFrame, daily: DataFrame,
     day_key = (F.year("date_day") * 10000 + F.month("date_day") * 100
                + F.dayofmonth("date_day")).cast("int")
     wide = wide.select(day_key.alias("__k"), *[F.col(c).alias(f"__r_{c}") for c in needed])
-    from ledgerstar.operators.joins import broadcast_if_bounded
-
     joined = fact.select("sales_fact_key", "order_date_key", "line_total").join(
         broadcast_if_bounded(wide), F.col("order_date_key") == F.col("__k"), "left")
     usd = F.col("__r_USD")
