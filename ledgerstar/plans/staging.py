@@ -214,6 +214,14 @@ def stg_territory(territory: DataFrame, country: DataFrame) -> DataFrame:
 
 # --- orders, calendar and rates ---------------------------------------------
 
+# Source columns the staging order lines read (besides their change times).
+ORDER_HEADER_COLUMNS = ["sales_order_id", "status", "sales_order_number", "order_date", "due_date",
+                        "ship_date", "online_order_flag", "customer_id", "sales_person_id",
+                        "territory_id", "sub_total", "tax_amt", "freight", "total_due"]
+ORDER_LINE_COLUMNS = ["sales_order_detail_id", "sales_order_id", "product_id", "order_qty",
+                      "unit_price", "unit_price_discount"]
+
+
 def shipped_headers(header: DataFrame) -> DataFrame:
     return header.where(F.col("status") == SHIPPED)
 

@@ -29,7 +29,7 @@ from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import Lake, build_id
 from ledgerstar.sources.ratings import DEFAULT_PATTERN, select_rating_rows
 from ledgerstar.sources.tables import (RATES_TABLE, RATINGS_TABLE, SOURCE_TABLES, read_source,
-                                       source_path)
+                                       source_path, spread)
 
 BUILD_VERSION = "1"
 RAW, STAGING, MAIN, QUARANTINE = "raw", "staging", "main", "quarantine"
@@ -177,8 +177,8 @@ class StarBuild:
             return R.flatten_rates(responses)
         df = read_source(self.spark, self.source_dir, name)
         if name == RATINGS_TABLE:
-            return select_rating_rows(df, self.rating_pattern)
-        return df
+            df = select_rating_rows(df, self.rating_pattern)
+        return spread(df)
 
     def _raw(self, name: str) -> DataFrame:
         return self.lake.read(RAW, name)

@@ -44,6 +44,18 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input over the cluster's cores when it arrives in fewer partitions.
+
+    A small table stored as one file is read by one task; one round-robin
+    exchange then lets every later step use all cores.  Inputs that are
+    already split at least that finely are returned unchanged, so large
+    tables never pay for an extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table from a source folder."""
     return spark.read.parquet(source_path(source_dir, name))

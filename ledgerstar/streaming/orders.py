@@ -34,20 +34,27 @@ HEADER, DETAIL = "sales_order_header", "sales_order_detail"
 HEADER_GLOB, DETAIL_GLOB = f"{HEADER}.parquet", f"{DETAIL}.parquet"
 
 
-def _read_stream(spark: SparkSession, folder: str, glob: str, max_files: int | None) -> DataFrame:
+# Only the columns the order lines are built from are kept in the stream and its state.
+HEADER_STATE = staging.ORDER_HEADER_COLUMNS + ["modified_date"]
+DETAIL_STATE = staging.ORDER_LINE_COLUMNS + ["modified_date"]
+
+
+def _read_stream(spark: SparkSession, folder: str, glob: str, max_files: int | None,
+                 columns: list[str]) -> DataFrame:
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*columns)
 
 
 def order_stream(spark: SparkSession, folder: str, header_glob: str = HEADER_GLOB,
                  detail_glob: str = DETAIL_GLOB, max_files: int | None = None) -> DataFrame:
     """Headers and lines as one stream, tagged by ``__kind`` ('h' or 'd')."""
-    h = _read_stream(spark, folder, header_glob, max_files).withColumn("__kind", F.lit("h"))
-    d = _read_stream(spark, folder, detail_glob, max_files).withColumn("__kind", F.lit("d"))
-    return h.unionByName(d, allowMissingColumns=True)
+    h = _read_stream(spark, folder, header_glob, max_files, HEADER_STATE)
+    d = _read_stream(spark, folder, detail_glob, max_files, DETAIL_STATE)
+    return (h.withColumn("__kind", F.lit("h"))
+            .unionByName(d.withColumn("__kind", F.lit("d")), allowMissingColumns=True))
 
 
 class OrderState:
@@ -128,9 +135,9 @@ def merge_into_fact(star: StarBuild, state: OrderState, fact: KeyedTable, batch:
 
 
 def _schemas(spark: SparkSession, folder: str, header_glob: str, detail_glob: str):
-    h = spark.read.option("pathGlobFilter", header_glob).parquet(folder).schema
-    d = spark.read.option("pathGlobFilter", detail_glob).parquet(folder).schema
-    return h, d
+    h = spark.read.option("pathGlobFilter", header_glob).parquet(folder).select(*HEADER_STATE)
+    d = spark.read.option("pathGlobFilter", detail_glob).parquet(folder).select(*DETAIL_STATE)
+    return h.schema, d.schema
 
 
 def run_fact_stream(spark: SparkSession, source_dir: str, stream_dir: str | None = None,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.tables import spread
 
 BATCH_PREFIX = "batch:"
 
@@ -86,11 +87,8 @@ def run_available_now(stream: DataFrame, checkpoint: str,
     id, so a batch interrupted after a partial write is simply replayed.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # A file-stream batch can be re-read cheaply, so it is not cached.
+        apply(spread(batch), batch_id)
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint)
