@@ -1,0 +1,54 @@
+"""Forecast against a numpy least-squares fit; archived-response replay of rate requests."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import numpy as np
+
+from ledgerstar.plans.forecast import monthly_sales_forecast
+from ledgerstar.sources import rates as R
+
+
+def test_forecast_matches_least_squares(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    series = {}
+    for territory in (1, 2):
+        months = [(2012, m) for m in range(1, 13)] + [(2013, m) for m in range(1, 5)]
+        for i, (y, m) in enumerate(months):
+            if territory == 2 and i == 9:
+                continue  # a month without sales counts as zero revenue
+            revenue = Decimal(int(1000 + 50 * i * territory + rng.integers(0, 100)))
+            series.setdefault(territory, {})[y * 12 + m - 1] = revenue
+            rows.append((territory, y * 10000 + m * 100 + 15, revenue))
+    fact = spark.createDataFrame(rows, "territory_key int, order_date_key int, line_total decimal(18,4)")
+    out = {(r.territory_key, r.horizon): r for r in monthly_sales_forecast(fact, horizon=3).collect()}
+    for territory, values in series.items():
+        last = max(values)
+        xs = np.arange(last - 11, last + 1)
+        ys = np.array([float(values.get(x, 0)) for x in xs])
+        slope, intercept = np.polyfit(xs.astype(float), ys, 1)
+        for h in (1, 2, 3):
+            r = out[(territory, h)]
+            target = last + h
+            assert (r.year, r.month) == (target // 12, target % 12 + 1)
+            assert abs(r.forecast_revenue_usd - max(0.0, intercept + slope * target)) < 1e-6 * max(1, abs(ys).max())
+            assert r.history_months == 12
+
+
+def test_replay_answers_each_window_with_latest_fetch(spark):
+    archive = spark.createDataFrame(
+        [(1, "USD", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 200, dt.datetime(2012, 1, 1), "first"),
+         (2, "usd", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 200, dt.datetime(2014, 7, 3), "again"),
+         (3, "chf", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 404, dt.datetime(2012, 1, 2), "none")],
+        "request_id bigint, currency string, window_start date, window_end date, status int, "
+        "fetched_at timestamp_ntz, body string")
+    windows = R.request_windows(R.currencies_of(archive), "2011-01-01", "2012-06-30")
+    got = {(r.currency, r.window_start): (r.status, r.body)
+           for r in R.replay_payloads(windows, archive).collect()}
+    assert got[("USD", dt.date(2011, 1, 1))] == (200, "again")
+    assert got[("CHF", dt.date(2011, 1, 1))] == (404, "none")
+    assert got[("USD", dt.date(2012, 1, 1))] == (404, None)
+    assert len(got) == 4
