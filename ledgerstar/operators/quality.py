@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ class Check:
     values: tuple = ()
     parent: str | None = None
     parent_column: str | None = None
-    meta: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:

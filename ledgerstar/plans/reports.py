@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions import measures as M
 from ledgerstar.functions.cleaning import NA
 from ledgerstar.operators.ordered import global_running_sum
+from ledgerstar.operators.series import running_sum
 from ledgerstar.session import checkpoint_dir
 
 MONEY = "decimal(38,4)"
@@ -50,11 +51,11 @@ def zero_money() -> Column:
 def running_total_by_territory(fact: DataFrame) -> DataFrame:
     daily = fact.groupBy("territory_key", "order_date_key").agg(
         money_sum("line_total").alias("day_revenue"))
-    w = (Window.partitionBy("territory_key").orderBy("order_date_key")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select(
+    running = running_sum(daily, "day_revenue", "order_date_key", by=["territory_key"],
+                          out="running_revenue")
+    return running.select(
         "territory_key", key_to_date("order_date_key").alias("order_day"), "day_revenue",
-        F.sum("day_revenue").over(w).cast(MONEY).alias("running_revenue"))
+        F.col("running_revenue").cast(MONEY).alias("running_revenue"))
 
 
 def moving_average_daily_sales(fact: DataFrame, spine: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ a digest of its name, its parameters and the build ids of its inputs
 (for landed tables, a digest of the source files).  A table is current
 when its recorded id equals the id its inputs call for; ``ensure``
 rebuilds exactly the tables that are missing or stale, in dependency
-order, which is what a restarted refresh needs.  ``refresh`` rebuilds
-everything unconditionally.
+order, which is what a restarted refresh needs, and ``force=True``
+rebuilds unconditionally (the nightly full refresh).
 
 Layers: ``raw`` (landed copies), ``staging`` (cleaned models), ``main``
 (the star) and ``quarantine`` (rows set aside by validation).

@@ -61,11 +61,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
-def read_sources(spark: SparkSession, source_dir: str,
-                 names: Sequence[str] = tuple(ALL_INPUTS)) -> dict[str, DataFrame]:
-    return {n: read_source(spark, source_dir, n) for n in names}
-
-
 def extract_tables(spark: SparkSession, url: str, tables: Mapping[str, Sequence[str]] | None = None,
                    properties: Mapping[str, str] | None = None,
                    partitioning: Mapping[str, tuple[str, int, int, int]] | None = None
@@ -92,8 +87,3 @@ def extract_tables(spark: SparkSession, url: str, tables: Mapping[str, Sequence[
                 df = spark.read.jdbc(url, qualified, properties=props)
             out[snake_case(name)] = df
     return out
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
-    """(name, rows) of each table; Parquet answers from file footers."""
-    return [(n, df.count()) for n, df in tables.items()]

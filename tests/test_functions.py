@@ -206,3 +206,10 @@ def test_star_join_keeps_rows_and_orphans(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, 99)]
     typed = conform_types(spark.createDataFrame([("1.005",)], "v string"), {"v": "decimal(10,2)"})
     assert typed.collect()[0][0] == Decimal("1.01")
+
+
+def test_add_days_and_defaults(spark):
+    df = spark.createDataFrame([(dt.date(2012, 2, 27), 3, None)], "d date, n int, v decimal(19,4)")
+    row = df.select(D.add_days("d", "n").alias("a"), D.add_days("d", 1).alias("b"),
+                    C.fill_default("v", 0, "decimal(19,4)").alias("v")).collect()[0]
+    assert (row.a, row.b, row.v) == (dt.date(2012, 3, 1), dt.date(2012, 2, 28), Decimal("0.0000"))

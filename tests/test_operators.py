@@ -148,3 +148,11 @@ def test_quality_checks_find_each_kind(spark):
     assert rows[("c", "accepted_values")] == (1, "fail")
     assert rows[("fk", "relationships")] == (1, "fail")
     assert rows[("c", "not_null")] == (0, "pass")
+
+
+def test_single_check_operators(spark):
+    from ledgerstar.operators.quality import check_accepted_values, check_not_null
+
+    df = spark.createDataFrame([("a",), ("x",), ("x",), (None,)], "c string")
+    assert check_not_null(df, "c").count() == 1
+    assert [(r.c, r.n) for r in check_accepted_values(df, "c", ["a"]).collect()] == [("x", 2)]
