@@ -118,3 +118,31 @@ def test_incremental_merge_is_idempotent(spark):
     assert_same_rows(first, source, S.BUILD_FACT_SALES_SQL)
     second = incremental.merge_changes(spark, source, "2013-06-30 00:00:00")
     assert_same_rows(second, source, S.BUILD_FACT_SALES_SQL)
+
+
+def test_bad_rate_status_lands_nothing(spark, scratch_dir):
+    import shutil
+
+    from ledgerstar.sources.rates import RateFetchError
+
+    source = os.path.join(scratch_dir, "bad-rates-source")
+    shutil.copytree(data_dir("sf0.001"), source)
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-bad-"))
+    star = StarBuild(spark, source, lake=lake)
+    star.land_rates()
+    before = lake.read(RAW, "exchange_rate").count()
+    table = pq.read_table(os.path.join(source, "rate_response.parquet"))
+    statuses = table.column("status").to_pylist()
+    statuses[0] = 500  # made-up server error for the test
+    import pyarrow as pa
+
+    table = table.set_column(table.schema.get_field_index("status"), "status",
+                             pa.array(statuses, pa.int32()))
+    os.remove(os.path.join(source, "rate_response.parquet"))
+    pq.write_table(table, os.path.join(source, "rate_response.parquet"))
+    with pytest.raises(RateFetchError):
+        StarBuild(spark, source, lake=lake).land_rates()
+    # The raw responses were kept; the landed rates are still the earlier ones.
+    assert lake.read(RAW, "rate_response").where("status = 500").count() == 1
+    assert lake.read(RAW, "exchange_rate").count() == before
+    assert not StarBuild(spark, source, lake=lake).is_current(RAW, "exchange_rate")
