@@ -14,10 +14,6 @@ from ledgerstar.functions import measures as M
 from ledgerstar.plans import marts, staging
 
 
-def one(spark, *cols):
-    return spark.range(1).select(*cols).collect()[0]
-
-
 def test_months_crossed(spark):
     rows = spark.createDataFrame(
         [(dt.date(2013, 1, 31), dt.date(2013, 2, 1)), (dt.date(2013, 1, 1), dt.date(2013, 1, 31)),
