@@ -1,11 +1,10 @@
 """Declarative data checks: unique, not_null, accepted_values, relationships.
 
 Each check returns its violations as a DataFrame, and ``evaluate`` runs a
-whole suite, fusing the checks of one table into as few scans as
-possible: all not_null and accepted_values checks of a table share one
-aggregation, all unique checks of a table share one grouped count, and a
-relationship check is one anti join.  Only the failure counts reach the
-driver.
+whole suite, fusing the checks of one table into two scans: the
+not_null, accepted_values and relationships checks share one aggregation
+(parent keys are left-joined first), and all unique checks share one
+grouped count.  Only the failure counts reach the driver.
 """
 
 from __future__ import annotations
@@ -58,9 +57,16 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame,
             .join(keys, F.col(col) == F.col("__pk"), "left_anti"))
 
 
-def _table_counts(df: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
-    """Failure counts of the not_null and accepted_values checks of one table."""
+def _table_counts(df: DataFrame, checks: Sequence[Check],
+                  parents: Mapping[Check, DataFrame] | None = None) -> dict[Check, int]:
+    """Failure counts of the not_null, accepted_values and relationships checks of one table.
+
+    All of them come from one aggregation over the table: each parent's
+    distinct keys are left-joined first (row count unchanged), so an
+    orphan is a non-NULL key whose joined parent key is NULL.
+    """
     aggs, order = [], []
+    joined = df
     for i, c in enumerate(checks):
         col = F.col(c.column)
         if c.kind == "not_null":
@@ -68,12 +74,16 @@ def _table_counts(df: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
         elif c.kind == "accepted_values":
             bad = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
             aggs.append(F.count_distinct(bad).alias(f"c{i}"))
+        elif c.kind == "relationships" and parents is not None:
+            keys = parents[c].select(F.col(c.parent_column).alias(f"__p{i}")).distinct()
+            joined = joined.join(keys, col == F.col(f"__p{i}"), "left")
+            aggs.append(F.count_if(col.isNotNull() & F.col(f"__p{i}").isNull()).alias(f"c{i}"))
         else:
             continue
         order.append((i, c))
     if not aggs:
         return {}
-    row = df.agg(*aggs).collect()[0]
+    row = joined.agg(*aggs).collect()[0]
     return {c: int(row[f"c{i}"]) for i, c in order}
 
 
@@ -108,12 +118,9 @@ def evaluate(spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[],
 
     def run_model(model: str, model_checks: list[Check]) -> dict[Check, int]:
         df = table(model)
-        found = _table_counts(df, model_checks)
+        parents = {c: table(c.parent) for c in model_checks if c.kind == "relationships"}
+        found = _table_counts(df, model_checks, parents)
         found.update(_unique_counts(df, model_checks))
-        for c in model_checks:
-            if c.kind == "relationships":
-                found[c] = check_relationships(df, c.column, table(c.parent),
-                                               c.parent_column).count()
         return found
 
     # The tables are independent, so their checks run as concurrent Spark jobs.
