@@ -38,7 +38,7 @@ def merge_changes(spark: SparkSession, source_dir: str,
     job = "incremental_" + build_id(watermark, star.expected_build(RAW, HEADER),
                                     star.expected_build(RAW, DETAIL))[:12]
     fact = KeyedTable(star.lake, STREAM, f"{job}_fact", ["sales_fact_key"],
-                      empty_fact(spark).schema)
+                      empty_fact(spark).schema, blocked=True)
     wm = F.lit(watermark).cast("timestamp_ntz")
     if fact.applied_batch() < BASE_BATCH:
         base = staging.stg_sales_order(header.where(F.col("modified_date") <= wm),

@@ -63,9 +63,10 @@ class OrderState:
     def __init__(self, star: StarBuild, job: str, header_schema, detail_schema):
         self.star = star
         lake = star.lake
-        self.headers = KeyedTable(lake, STREAM, f"{job}_headers", ["sales_order_id"], header_schema)
+        self.headers = KeyedTable(lake, STREAM, f"{job}_headers", ["sales_order_id"], header_schema,
+                                  blocked=True)
         self.details = KeyedTable(lake, STREAM, f"{job}_lines", ["sales_order_detail_id"],
-                                  detail_schema)
+                                  detail_schema, blocked=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Merge a batch into the state; return (affected order ids, batch line ids)."""
@@ -153,7 +154,8 @@ def run_fact_stream(spark: SparkSession, source_dir: str, stream_dir: str | None
     folder = stream_dir or source_dir
     h_schema, d_schema = _schemas(spark, folder, header_glob, detail_glob)
     state = OrderState(star, job, h_schema, d_schema)
-    fact = KeyedTable(star.lake, STREAM, job, ["sales_fact_key"], empty_fact(spark).schema)
+    fact = KeyedTable(star.lake, STREAM, job, ["sales_fact_key"], empty_fact(spark).schema,
+                      blocked=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_into_fact(star, state, fact, batch, batch_id)
@@ -175,7 +177,7 @@ def run_revenue_stream(spark: SparkSession, source_dir: str, stream_dir: str | N
     line_schema = ("sales_order_detail_id bigint, sales_order_id bigint, territory_id int, "
                    "order_day date, line_total decimal(38,4)")
     lines_t = KeyedTable(star.lake, STREAM, f"{job}_staged", ["sales_order_detail_id"],
-                         spark.createDataFrame([], line_schema).schema)
+                         spark.createDataFrame([], line_schema).schema, blocked=True)
     out_schema = "territory_id int, order_day date, lines bigint, revenue_usd decimal(38,4)"
     revenue = KeyedTable(star.lake, STREAM, job, ["territory_id", "order_day"],
                          spark.createDataFrame([], out_schema).schema)

@@ -1,41 +1,97 @@
 """Keyed tables maintained batch by batch, applied exactly once.
 
-A ``KeyedTable`` is a published lake table with a key.  ``upsert``
-replaces the rows of the given keys and publishes the new version with
-the micro-batch id in its build record; a batch whose id is not newer
-than the recorded one is skipped, so a batch replayed after a restart
-changes nothing.  Each version is written beside the old one and
-swapped in, so readers never see a partial table.
+A ``KeyedTable`` is a lake table with a key.  ``upsert`` replaces the
+rows of the given keys and records the micro-batch id in the table's
+build record; a batch whose id is not newer than the recorded one is
+skipped, so a batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerstar.sources.lake import Lake
+from ledgerstar.session import checkpoint_dir
+from ledgerstar.sources.lake import BUILD_FILE, Lake
 from ledgerstar.sources.tables import spread
 
 BATCH_PREFIX = "batch:"
+BLOCK = "key_block"
+# Keys per partition of a block-partitioned table; sessions may override it.
+BLOCK_SIZE_CONF = "spark.ledgerstar.stateBlockSize"
+DEFAULT_BLOCK_SIZE = 1_000_000
 
 
 class KeyedTable:
-    def __init__(self, lake: Lake, layer: str, name: str, keys: Sequence[str], schema: StructType):
+    """A lake table with a key, updated one batch at a time.
+
+    With ``blocked=True`` the table is partitioned into blocks of
+    consecutive values of its first key column, and a batch rewrites only
+    the blocks holding keys it inserts or removes (Spark's dynamic
+    partition overwrite), so its cost follows the batch, not the table.
+    The block of a key never changes, so every version of a key lives in
+    the same block.  Such a batch is not applied atomically across
+    blocks; replaying it after a failure gives the same table, because
+    both kinds of update are idempotent.  Unblocked tables are rewritten
+    whole and swapped in atomically.
+    """
+
+    def __init__(self, lake: Lake, layer: str, name: str, keys: Sequence[str], schema: StructType,
+                 blocked: bool = False):
         self.lake, self.layer, self.name = lake, layer, name
         self.keys = list(keys)
         self.schema = schema
+        self.blocked = blocked
+        self.path = lake.path(layer, name)
 
     def applied_batch(self) -> int:
         build = self.lake.current_build(self.layer, self.name) or ""
         return int(build[len(BATCH_PREFIX):]) if build.startswith(BATCH_PREFIX) else -1
 
+    def _block_size(self) -> int:
+        return int(self.lake.spark.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE)))
+
+    def _block(self) -> Column:
+        return F.floor(F.col(self.keys[0]) / F.lit(self._block_size())).cast("long")
+
+    def _exists(self) -> bool:
+        return self.lake.fs.exists(self.path) if self.blocked else self.lake.has(self.layer, self.name)
+
+    def _stored(self) -> DataFrame:
+        """Stored rows with their block column (the schema is given, so no inference)."""
+        schema = StructType(list(self.schema.fields) + [StructField(BLOCK, LongType())])
+        return self.lake.spark.read.schema(schema).parquet(self.path)
+
     def read(self) -> DataFrame:
-        if self.lake.has(self.layer, self.name):
-            return self.lake.read(self.layer, self.name)
-        return self.lake.spark.createDataFrame([], self.schema)
+        if not self._exists():
+            return self.lake.spark.createDataFrame([], self.schema)
+        return self._stored().drop(BLOCK) if self.blocked else self.lake.read(self.layer, self.name)
+
+    def _write_blocks(self, merged: DataFrame, blocks: list[int], batch_id: int) -> None:
+        """Overwrite the given blocks with ``merged`` (already holding their new rows)."""
+        cols = [f.name for f in self.schema.fields]
+        out = merged.select(*cols).withColumn(BLOCK, self._block())
+        # The new rows are computed from the blocks about to be overwritten: pin them first.
+        checkpoint_dir(self.lake.spark)
+        out = out.checkpoint(eager=True)
+        written = {r[BLOCK] for r in out.select(BLOCK).distinct().collect()}
+        if written:
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BLOCK).parquet(self.path))
+        for b in set(blocks) - written:
+            self.lake.fs.delete(f"{self.path}/{BLOCK}={b}")
+        self.lake.fs.write_text(f"{self.path}/{BUILD_FILE}",
+                                json.dumps({"build": f"{BATCH_PREFIX}{batch_id}"}))
+
+    def _touched(self, keyed: DataFrame) -> tuple[list[int], DataFrame]:
+        blocks = sorted(r[0] for r in keyed.select(self._block()).distinct().collect())
+        if not self._exists():
+            return blocks, self.lake.spark.createDataFrame([], self.schema)
+        return blocks, self._stored().where(F.col(BLOCK).isin(blocks)).drop(BLOCK)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> bool:
         """Replace the rows whose keys appear in ``remove`` (default: ``rows``) by ``rows``.
@@ -45,10 +101,17 @@ class KeyedTable:
         if batch_id <= self.applied_batch():
             return False
         gone = (remove if remove is not None else rows).select(*self.keys).distinct()
-        current = self.read()
+        cols = [f.name for f in self.schema.fields]
+        if self.blocked:
+            blocks, current = self._touched(gone.unionByName(rows.select(*self.keys)))
+        else:
+            blocks, current = [], self.read()
         kept = current.join(gone, self.keys, "left_anti")
-        merged = kept.unionByName(rows.select(*current.columns))
-        self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
+        merged = kept.unionByName(rows.select(*cols))
+        if self.blocked:
+            self._write_blocks(merged, blocks, batch_id)
+        else:
+            self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
         return True
 
     def upsert_latest(self, rows: DataFrame, batch_id: int, version: str) -> bool:
@@ -61,20 +124,23 @@ class KeyedTable:
         if batch_id <= self.applied_batch():
             return False
         cols = [f.name for f in self.schema.fields]
-        if self.lake.has(self.layer, self.name):
-            current = self.read()
-            touched = rows.select(*self.keys).distinct()
-            stored = current.join(touched, self.keys, "left_semi")
-            kept = current.join(touched, self.keys, "left_anti")
-            both = stored.unionByName(rows.select(*cols))
+        touched = rows.select(*self.keys).distinct()
+        if self.blocked:
+            blocks, current = self._touched(touched)
         else:
-            kept, both = None, rows.select(*cols)
+            blocks, current = [], self.read()
+        stored = current.join(touched, self.keys, "left_semi")
+        kept = current.join(touched, self.keys, "left_anti")
+        both = stored.unionByName(rows.select(*cols))
         order = F.struct(F.col(version), F.xxhash64(*[F.col(c) for c in cols]))
         latest = (both.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
                   .select("__row.*"))
-        merged = latest if kept is None else kept.unionByName(latest)
-        self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
+        merged = kept.unionByName(latest)
+        if self.blocked:
+            self._write_blocks(merged, blocks, batch_id)
+        else:
+            self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
         return True
 
 

@@ -83,7 +83,15 @@ def _split(src: str, dst: str, name: str, parts: int, reverse: bool = False) ->
     return files
 
 
-def test_streams_handle_late_rows_and_restarts(spark):
+@pytest.fixture
+def small_blocks(spark):
+    # Small key blocks, so that batches rewrite some blocks and leave others alone.
+    spark.conf.set("spark.ledgerstar.stateBlockSize", "2000")
+    yield
+    spark.conf.unset("spark.ledgerstar.stateBlockSize")
+
+
+def test_streams_handle_late_rows_and_restarts(spark, small_blocks):
     source = data_dir("sf0.001")
     incoming = tempfile.mkdtemp(prefix="orders-stream-")
     # Lines arrive first and in reverse order; headers follow in two steps.
@@ -112,7 +120,7 @@ def test_rate_stream_with_refetched_window(spark):
     assert_same_rows(again, source, S.PUBLISHED_RATES_BY_CURRENCY_SQL)
 
 
-def test_incremental_merge_is_idempotent(spark):
+def test_incremental_merge_is_idempotent(spark, small_blocks):
     source = data_dir("sf0.001")
     first = incremental.merge_changes(spark, source, "2013-06-30 00:00:00")
     assert_same_rows(first, source, S.BUILD_FACT_SALES_SQL)
