@@ -82,8 +82,10 @@ class KeyedTable:
         if written:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BLOCK).parquet(self.path))
-        for b in set(blocks) - written:
-            self.lake.fs.delete(f"{self.path}/{BLOCK}={b}")
+        # A block whose rows were all removed is overwritten with no rows.
+        empty = self.lake.spark.createDataFrame([], self.schema)
+        for b in sorted(set(blocks) - written):
+            empty.write.mode("overwrite").parquet(f"{self.path}/{BLOCK}={b}")
         self.lake.fs.write_text(f"{self.path}/{BUILD_FILE}",
                                 json.dumps({"build": f"{BATCH_PREFIX}{batch_id}"}))
 
