@@ -71,21 +71,22 @@ class KeyedTable:
             return self.lake.spark.createDataFrame([], self.schema)
         return self._stored().drop(BLOCK) if self.blocked else self.lake.read(self.layer, self.name)
 
-    def _write_blocks(self, merged: DataFrame, blocks: list[int], batch_id: int) -> None:
+    def _write_blocks(self, merged: DataFrame, blocks: list[int], batch_id: int,
+                      reads_target: bool) -> None:
         """Overwrite the given blocks with ``merged`` (already holding their new rows)."""
         cols = [f.name for f in self.schema.fields]
         out = merged.select(*cols).withColumn(BLOCK, self._block())
-        # The new rows are computed from the blocks about to be overwritten: pin them first.
-        checkpoint_dir(self.lake.spark)
-        out = out.checkpoint(eager=True)
-        written = {r[BLOCK] for r in out.select(BLOCK).distinct().collect()}
-        if written:
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BLOCK).parquet(self.path))
-        # A block whose rows were all removed is overwritten with no rows.
-        empty = self.lake.spark.createDataFrame([], self.schema)
-        for b in sorted(set(blocks) - written):
-            empty.write.mode("overwrite").parquet(f"{self.path}/{BLOCK}={b}")
+        writer_opts = {"partitionOverwriteMode": "dynamic"}
+        if reads_target:
+            # The new rows are computed from the blocks about to be overwritten: pin them first.
+            checkpoint_dir(self.lake.spark)
+            out = out.checkpoint(eager=True)
+            written = {r[BLOCK] for r in out.select(BLOCK).distinct().collect()}
+            # A block whose rows were all removed is overwritten with no rows.
+            empty = self.lake.spark.createDataFrame([], self.schema)
+            for b in sorted(set(blocks) - written):
+                empty.write.mode("overwrite").parquet(f"{self.path}/{BLOCK}={b}")
+        out.write.mode("overwrite").options(**writer_opts).partitionBy(BLOCK).parquet(self.path)
         self.lake.fs.write_text(f"{self.path}/{BUILD_FILE}",
                                 json.dumps({"build": f"{BATCH_PREFIX}{batch_id}"}))
 
@@ -104,14 +105,17 @@ class KeyedTable:
             return False
         gone = (remove if remove is not None else rows).select(*self.keys).distinct()
         cols = [f.name for f in self.schema.fields]
-        if self.blocked:
+        existed = self._exists()
+        if self.blocked and existed:
             blocks, current = self._touched(gone.unionByName(rows.select(*self.keys)))
+        elif self.blocked:
+            blocks, current = [], self.lake.spark.createDataFrame([], self.schema)
         else:
             blocks, current = [], self.read()
         kept = current.join(gone, self.keys, "left_anti")
         merged = kept.unionByName(rows.select(*cols))
         if self.blocked:
-            self._write_blocks(merged, blocks, batch_id)
+            self._write_blocks(merged, blocks, batch_id, reads_target=existed)
         else:
             self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
         return True
@@ -127,8 +131,11 @@ class KeyedTable:
             return False
         cols = [f.name for f in self.schema.fields]
         touched = rows.select(*self.keys).distinct()
-        if self.blocked:
+        existed = self._exists()
+        if self.blocked and existed:
             blocks, current = self._touched(touched)
+        elif self.blocked:
+            blocks, current = [], self.lake.spark.createDataFrame([], self.schema)
         else:
             blocks, current = [], self.read()
         stored = current.join(touched, self.keys, "left_semi")
@@ -140,7 +147,7 @@ class KeyedTable:
                   .select("__row.*"))
         merged = kept.unionByName(latest)
         if self.blocked:
-            self._write_blocks(merged, blocks, batch_id)
+            self._write_blocks(merged, blocks, batch_id, reads_target=existed)
         else:
             self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
         return True
