@@ -112,3 +112,26 @@ def test_flatten_keeps_columns_on_empty_input(spark):
     empty = spark.createDataFrame([], "currency string, status int, body string")
     out = R.flatten_rates(empty)
     assert out.columns == ["date", "currency", "rate"] and out.count() == 0
+
+
+def test_snake_case_is_idempotent_and_matches_spark(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from ledgerstar.sources.naming import snake_case_col
+
+    names = st.text(alphabet="abcXYZ019 -_", min_size=1, max_size=12)
+    seen = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(names)
+    def check(name):
+        once = snake_case(name)
+        assert snake_case(once) == once
+        assert once == once.lower()
+        seen.append(name)
+
+    check()
+    rows = spark.createDataFrame([(n,) for n in seen], "n string").select(
+        "n", snake_case_col("n").alias("s")).collect()
+    assert all(r.s == snake_case(r.n) for r in rows)
