@@ -39,7 +39,6 @@ def build_session(app_name: str = "ledgerstar", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
     )
     if shuffle_partitions:
