@@ -741,3 +741,29 @@ def _violation_sql() -> str:
 
 
 DATA_CHECK_VIOLATIONS_SQL = _violation_sql()
+
+MONTHLY_SALES_FORECAST_SQL = _q(f"""
+, monthly AS (
+  SELECT territory_key, {_YEAR} * 12 + {_MONTH} - 1 AS m, sum(line_total) AS rev
+  FROM fact_sales GROUP BY 1, 2
+), spans AS (
+  SELECT territory_key, max(m) AS last_m, min(m) AS first_m FROM monthly GROUP BY 1
+), months AS (
+  SELECT s.territory_key, s.last_m, CAST(g.m AS BIGINT) AS m
+  FROM spans s, generate_series(greatest(s.first_m, s.last_m - 11), s.last_m) g(m)
+), filled AS (
+  SELECT x.territory_key, x.last_m, x.m, CAST(COALESCE(y.rev, 0) AS DOUBLE) AS y
+  FROM months x LEFT JOIN monthly y
+    ON y.territory_key IS NOT DISTINCT FROM x.territory_key AND y.m = x.m
+), fit AS (
+  SELECT territory_key, last_m, regr_slope(y, CAST(m AS DOUBLE)) AS slope,
+         regr_intercept(y, CAST(m AS DOUBLE)) AS intercept, avg(y) AS mean,
+         count(*) AS history_months
+  FROM filled GROUP BY 1, 2
+)
+SELECT territory_key, CAST((last_m + h) // 12 AS INTEGER) AS year,
+       CAST((last_m + h) % 12 + 1 AS INTEGER) AS month, CAST(h AS INTEGER) AS horizon,
+       greatest(COALESCE(intercept + slope * CAST(last_m + h AS DOUBLE), mean), 0.0)
+         AS forecast_revenue_usd,
+       COALESCE(slope, 0.0) AS trend_per_month, CAST(history_months AS INTEGER) AS history_months
+FROM fit, range(1, 4) r(h)""").replace("\n, monthly AS", ", monthly AS", 1)
