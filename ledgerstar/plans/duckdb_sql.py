@@ -755,11 +755,15 @@ MONTHLY_SALES_FORECAST_SQL = _q(f"""
   SELECT x.territory_key, x.last_m, x.m, CAST(COALESCE(y.rev, 0) AS DOUBLE) AS y
   FROM months x LEFT JOIN monthly y
     ON y.territory_key IS NOT DISTINCT FROM x.territory_key AND y.m = x.m
-), fit AS (
-  SELECT territory_key, last_m, regr_slope(y, CAST(m AS DOUBLE)) AS slope,
-         regr_intercept(y, CAST(m AS DOUBLE)) AS intercept, avg(y) AS mean,
+), raw_fit AS (
+  SELECT territory_key, last_m, regr_slope(y, CAST(m AS DOUBLE)) AS raw_slope,
+         regr_intercept(y, CAST(m AS DOUBLE)) AS raw_intercept, avg(y) AS mean,
          count(*) AS history_months
   FROM filled GROUP BY 1, 2
+), fit AS (
+  SELECT *, CASE WHEN isnan(raw_slope) THEN NULL ELSE raw_slope END AS slope,
+         CASE WHEN isnan(raw_intercept) THEN NULL ELSE raw_intercept END AS intercept
+  FROM raw_fit
 )
 SELECT territory_key, CAST((last_m + h) // 12 AS INTEGER) AS year,
        CAST((last_m + h) % 12 + 1 AS INTEGER) AS month, CAST(h AS INTEGER) AS horizon,
