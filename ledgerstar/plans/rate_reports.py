@@ -33,12 +33,14 @@ def daily_rates_by_currency(published: DataFrame, start, end) -> DataFrame:
 
 
 def latest_rate_at_cutoff(published: DataFrame, cutoff: str = "2014-06-30") -> DataFrame:
+    """Each currency's latest published rate on or before the cutoff."""
     picked = latest_on_or_before(published, ["rate"], "rate_date", ["currency"],
                                  F.lit(cutoff).cast("date"))
     return picked.select("currency", "rate_date", "rate")
 
 
 def monthly_rate_stats(published: DataFrame) -> DataFrame:
+    """Count, min, max, exact mean, first, last and change of rates per month."""
     rated = published.where(F.col("rate").isNotNull())
     out = rated.groupBy("currency", F.year("rate_date").cast("int").alias("year"),
                         F.month("rate_date").cast("int").alias("month")).agg(
@@ -56,17 +58,20 @@ def monthly_rate_stats(published: DataFrame) -> DataFrame:
 
 
 def rate_gap_report(published: DataFrame) -> DataFrame:
+    """Runs of days without a publication between a currency's first and last one."""
     return date_gaps(published, "rate_date", by=["currency"]).select(
         "currency", "gap_start", "gap_end", "days")
 
 
 def rate_direction_streaks(published: DataFrame) -> DataFrame:
+    """Runs of consecutive published days sharing a direction of change."""
     out = runs(published, "rate_date", "direction", by=["currency"])
     return out.select("currency", "direction", F.col("run_start").alias("streak_start"),
                       F.col("run_end").alias("streak_end"), "length")
 
 
 def rate_revision_report(landed: DataFrame) -> DataFrame:
+    """Currency days landed more than once with differing rates."""
     per_day = landed.groupBy("currency", F.col("date").alias("rate_date")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"), F.count("rate").alias("__rated"),

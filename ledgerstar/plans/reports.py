@@ -31,24 +31,29 @@ def key_to_date(c: Column | str) -> Column:
 
 
 def key_year(c: str = "order_date_key") -> Column:
+    """Calendar year of a yyyyMMdd date key."""
     return (F.col(c) / 10000).cast("int")
 
 
 def key_month(c: str = "order_date_key") -> Column:
+    """Month (1-12) of a yyyyMMdd date key."""
     return (F.pmod((F.col(c) / 100).cast("int"), F.lit(100))).cast("int")
 
 
 def money_sum(c: str) -> Column:
+    """Exact sum of a money column as decimal(38,4)."""
     return F.sum(c).cast(MONEY)
 
 
 def zero_money() -> Column:
+    """Zero as decimal(38,4)."""
     return F.lit(0).cast(MONEY)
 
 
 # --- time series of revenue --------------------------------------------------
 
 def running_total_by_territory(fact: DataFrame) -> DataFrame:
+    """Daily revenue per territory and its running total since the first sale."""
     daily = fact.groupBy("territory_key", "order_date_key").agg(
         money_sum("line_total").alias("day_revenue"))
     running = running_sum(daily, "day_revenue", "order_date_key", by=["territory_key"],
@@ -75,6 +80,7 @@ def moving_average_daily_sales(fact: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def sales_by_iso_week(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Lines and revenue per calendar year and ISO week, with the first and last sale day."""
     daily = fact.groupBy("order_date_key").agg(F.count(F.lit(1)).alias("__lines"),
                                                F.sum("line_total").alias("__rev"))
     joined = daily.join(dim_date.select("date_key", "full_date", "year", "week_of_year"),
@@ -100,6 +106,7 @@ def weekend_weekday_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def sales_by_month(fact: DataFrame) -> DataFrame:
+    """Orders, lines, units and USD and PLN revenue per month (orders counted once)."""
     per_order = fact.groupBy("sales_order_id", "order_date_key").agg(
         F.count(F.lit(1)).alias("__lines"), F.sum("order_qty").alias("__units"),
         F.sum("line_total").alias("__usd"), F.sum("line_total_pln").alias("__pln"))
@@ -110,6 +117,7 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_territory_year(fact: DataFrame, dim_territory: DataFrame) -> DataFrame:
+    """Orders and revenue per territory and year, with the territory's name and group."""
     per_order = fact.groupBy("territory_key", "sales_order_id", key_year().alias("year")).agg(
         F.sum("line_total").alias("__usd"), F.sum("line_total_pln").alias("__pln"))
     yearly = per_order.groupBy("territory_key", "year").agg(
@@ -125,6 +133,7 @@ def sales_by_territory_year(fact: DataFrame, dim_territory: DataFrame) -> DataFr
 
 
 def sales_by_category_year(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units, lines and revenue per category, subcategory and year."""
     per_product = fact.groupBy("product_key", key_year().alias("year")).agg(
         F.sum("order_qty").alias("__units"), F.count(F.lit(1)).alias("__lines"),
         F.sum("line_total").alias("__rev"))
@@ -139,6 +148,7 @@ def sales_by_category_year(fact: DataFrame, dim_product: DataFrame) -> DataFrame
 
 
 def top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the most revenue in each year, ties by product key."""
     per_product = fact.groupBy(key_year().alias("year"), "product_key").agg(
         money_sum("line_total").alias("revenue_usd"),
         F.sum("order_qty").cast("bigint").alias("units"))
@@ -151,6 +161,7 @@ def top_products_by_revenue(fact: DataFrame, dim_product: DataFrame, k: int = 10
 
 
 def top_salespeople_by_territory(fact: DataFrame, k: int = 3) -> DataFrame:
+    """The k salespeople with the most revenue in each territory, ties by key."""
     per_order = (fact.where(F.col("salesperson_key") != -1)
                  .groupBy("territory_key", "salesperson_key", "sales_order_id")
                  .agg(F.sum("line_total").alias("__rev")))
@@ -170,6 +181,7 @@ def _salesperson_years(fact: DataFrame) -> DataFrame:
 
 
 def salesperson_quota_attainment(fact: DataFrame, dim_salesperson: DataFrame) -> DataFrame:
+    """Yearly revenue of each salesperson against the quota, as a percentage."""
     dim = dim_salesperson.select(F.col("salesperson_key").alias("__sk"), "full_name",
                                  "sales_quota")
     joined = _salesperson_years(fact).join(dim, F.col("salesperson_key") == F.col("__sk"), "left")
@@ -181,6 +193,7 @@ def salesperson_quota_attainment(fact: DataFrame, dim_salesperson: DataFrame) ->
 
 
 def salesperson_commission(fact: DataFrame, dim_salesperson: DataFrame) -> DataFrame:
+    """Yearly revenue of each salesperson times the commission rate."""
     dim = dim_salesperson.select(F.col("salesperson_key").alias("__sk"), "commission_pct")
     joined = _salesperson_years(fact).join(dim, F.col("salesperson_key") == F.col("__sk"), "left")
     pct = F.coalesce("commission_pct", F.lit(0).cast("decimal(5,4)")).cast("decimal(5,4)")
@@ -190,6 +203,7 @@ def salesperson_commission(fact: DataFrame, dim_salesperson: DataFrame) -> DataF
 
 
 def online_reseller_share_by_month(fact: DataFrame) -> DataFrame:
+    """Web against reseller revenue per month, with the web share."""
     online = F.col("online_order_flag")
     out = fact.groupBy(key_year().alias("year"), key_month().alias("month")).agg(
         F.coalesce(F.sum(F.when(online, F.col("line_total"))).cast(MONEY), zero_money())
@@ -202,6 +216,7 @@ def online_reseller_share_by_month(fact: DataFrame) -> DataFrame:
 
 
 def year_over_year_territory_growth(fact: DataFrame) -> DataFrame:
+    """Each territory's revenue against the previous calendar year."""
     yearly = fact.groupBy("territory_key", key_year().alias("year")).agg(
         money_sum("line_total").alias("revenue_usd"))
     w = Window.partitionBy("territory_key").orderBy("year")
@@ -216,6 +231,7 @@ def year_over_year_territory_growth(fact: DataFrame) -> DataFrame:
 
 
 def discount_impact_by_category(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Gross, net and discounted revenue per category and year."""
     per_product = lines.groupBy("product_id", F.year("order_date").alias("year")).agg(
         F.sum((F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price")).cast(
             "decimal(28,4)")).alias("__gross"),
@@ -256,6 +272,7 @@ def abc_product_classes(fact: DataFrame) -> DataFrame:
 
 
 def sales_outside_sell_period(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact lines dated before the product's sell start or after its sell end."""
     prod = dim_product.select(F.col("product_key").alias("__pk"), "sell_start_date",
                               "sell_end_date")
     joined = fact.select("sales_fact_key", "product_key", "order_date_key").join(
@@ -270,6 +287,7 @@ def sales_outside_sell_period(fact: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def rating_vs_sales_by_category(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
+    """Product counts, ratings, reviews and revenue per category."""
     per_product = fact.groupBy("product_key").agg(F.sum("line_total").alias("__rev"))
     prod = dim_product.select(F.col("product_key").alias("__pk"), "category_name",
                               "review_count", "avg_rating_product")
@@ -288,6 +306,7 @@ def rating_vs_sales_by_category(dim_product: DataFrame, fact: DataFrame) -> Data
 
 
 def product_margin_distribution(dim_product: DataFrame) -> DataFrame:
+    """Product counts and margins per category and price band."""
     out = dim_product.groupBy("category_name", "discrete_price").agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("active") == "ACTIVE").alias("active_products"),
@@ -328,6 +347,7 @@ def _orders_of(lines: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(lines: DataFrame) -> DataFrame:
+    """Orders, web orders, lines, revenue and first and last order per customer."""
     return _orders_of(lines).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("__online") == 1).alias("online_orders"),
@@ -337,6 +357,7 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers of each first-order month still ordering in each later month."""
     month_no = F.year("order_date") * 12 + F.month("order_date")
     active = lines.select("customer_id", month_no.alias("__m")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("__m").alias("__c"))
@@ -388,6 +409,7 @@ def rfm_customer_scores(lines: DataFrame, as_of: _dt.date | str = "2014-07-01")
 
 
 def order_total_reconciliation(lines: DataFrame) -> DataFrame:
+    """Shipped orders whose stored subtotal differs from their lines by over 0.01."""
     per_order = lines.groupBy("sales_order_id").agg(
         F.max("sub_total").alias("sub_total"), money_sum("line_total").alias("lines_total"))
     diff = (F.col("sub_total") - F.col("lines_total")).cast(MONEY)
@@ -397,6 +419,7 @@ def order_total_reconciliation(lines: DataFrame) -> DataFrame:
 
 
 def below_cost_lines(lines: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Shipped lines whose net unit price is below the product's standard cost."""
     cost = pricing.select(F.col("product_id").alias("__pid"), "standard_cost")
     joined = lines.join(cost, F.col("product_id") == F.col("__pid"))
     net = M.net_unit_price("unit_price", "unit_price_discount")
@@ -426,6 +449,7 @@ def _shipped_days(header: DataFrame) -> DataFrame:
 
 
 def shipping_lead_times(header: DataFrame) -> DataFrame:
+    """Shipped orders, undated shipments, lead days and late orders per territory and year."""
     h = _shipped_days(header)
     days = F.datediff("ship_date", "order_date")
     return h.groupBy("territory_id", F.year("order_date").cast("int").alias("year")).agg(
@@ -436,6 +460,7 @@ def shipping_lead_times(header: DataFrame) -> DataFrame:
 
 
 def late_shipments(header: DataFrame) -> DataFrame:
+    """Shipped orders that left after their due date, with the days late."""
     h = _shipped_days(header).where(F.col("ship_date").isNotNull()
                                     & (F.col("ship_date") > F.col("due_date")))
     return h.select("sales_order_id", "order_date", "due_date", "ship_date",
@@ -444,6 +469,7 @@ def late_shipments(header: DataFrame) -> DataFrame:
 
 def late_arriving_changes(header: DataFrame, detail: DataFrame,
                           watermark: str = "2014-07-01 00:00:00") -> DataFrame:
+    """Header and line rows changed after the watermark."""
     wm = F.lit(watermark).cast("timestamp_ntz")
     h = header.where(F.col("modified_date") > wm).select(
         F.lit("sales_order_header").alias("table_name"), F.col("sales_order_id").alias("row_key"),
@@ -456,4 +482,5 @@ def late_arriving_changes(header: DataFrame, detail: DataFrame,
 
 
 def order_date_bounds(lines: DataFrame) -> DataFrame:
+    """The first and last order date of the given order lines."""
     return lines.agg(F.min("order_date").alias("start_date"), F.max("order_date").alias("end_date"))

@@ -223,6 +223,7 @@ ORDER_LINE_COLUMNS = ["sales_order_detail_id", "sales_order_id", "product_id", "
 
 
 def shipped_headers(header: DataFrame) -> DataFrame:
+    """Order headers with the shipped status."""
     return header.where(F.col("status") == SHIPPED)
 
 
