@@ -1,7 +1,7 @@
 """How alike two versions of a text are, from invertible Bloom lookup tables.
 
-A text is a set of digests of its paragraphs, long paragraphs being cut at
-sentence ends.  Each digest is added to one cell in each of three regions of a
+A text is a set of digests of its paragraphs, long paragraphs being cut every
+twenty words.  Each digest is added to one cell in each of three regions of a
 table; a cell keeps a count and the exclusive-or of its digests.  Subtracting
 the tables of two versions cancels all they share.  What is left is peeled:
 a cell with a single digest gives it away, and taking that digest out of its
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.shared import stored
 
-# Up to 16 words of a line, ending early where a sentence does.
-PIECE = r"(?:\S*[^\s.!?][^\S\n]+){0,15}+\S++"
+# Up to 20 words of a line.
+PIECE = r"\S++(?:[^\S\n]++\S++){0,19}+"
 REGIONS = 3
 FINGERPRINT_CELLS = 4
-ROUNDS = 6
+ROUNDS = 5
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -90,15 +90,17 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
     """(pair, only_left, only_right): the digests that two versions do not share.
 
     ``pairs`` has a unique ``pair`` and the arrays ``left`` and ``right`` of
-    distinct digests.  The first tables have as many cells as both versions
-    have digests, enough for a difference of about two thirds of them; pairs
-    that can't be peeled are tried again with three times the cells.
+    distinct digests.  The first tables have twice as many cells as both versions
+    have digests, enough for nearly any pair; those that can't be peeled are
+    tried again with three times the cells.
     """
-    done, growth = None, 1
+    done, growth = None, 2
+    # Cells take far more room than the digests they come from, so small partitions aren't merged.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         width = F.floor((F.size("left") + F.size("right")) * F.lit(growth) / REGIONS).cast("int") + 2
         signed = F.concat(_signed("left", 1), _signed("right", -1))
-        digests = (pairs.repartition("pair").select("pair", width.alias("width"), F.explode(signed).alias("s"))
+        digests = (pairs.repartition(parts, "pair").select("pair", width.alias("width"), F.explode(signed).alias("s"))
                    .select("pair", "width", "s.*"))
         places = F.array(*[_cell(F.col("d"), region, F.col("width")).cast("long") for region in range(REGIONS)])
         cells = (digests.select("pair", "width", F.explode(places).alias("cell"),
