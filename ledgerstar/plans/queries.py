@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerstar.plans import baskets, forecast, profiling, rate_reports, reports, staging
 from ledgerstar.plans.checks import check_violations, run_checks
 from ledgerstar.plans.star import (LANDED_RATES, MODELS, QUARANTINE, RAW, STAGING, StarBuild,
-                                   layer_of, run_parallel)
+                                   layer_of)
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import build_id
 from ledgerstar.sources.naming import name_report
@@ -108,10 +108,14 @@ def data_check_violations(spark: SparkSession, source_dir: str, as_of: AsOf = No
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Land sources, ratings and rates, rebuild every model, then run the checks."""
+    """Land sources, ratings and rates, rebuild every model, then run the checks.
+
+    The landings run one after the other, so a failed one leaves the later tables untouched.
+    """
     star = StarBuild(spark, source_dir, as_of=as_of)
-    run_parallel([lambda: star.land_sources(force=True), lambda: star.land_ratings(force=True),
-                  lambda: star.land_rates(force=True)])
+    star.land_sources(force=True)
+    star.land_ratings(force=True)
+    star.land_rates(force=True)
     star.build_models(force=True)
     return run_checks(spark, {m: star.lake.read(layer_of(m), m) for m in MODELS})
 
@@ -124,8 +128,9 @@ def rebuild_after_stop(spark: SparkSession, source_dir: str, as_of: AsOf = None)
     which tables the current inputs still call for.
     """
     star = StarBuild(spark, source_dir, as_of=as_of)
-    run_parallel([lambda: star.land_sources(force=False), lambda: star.land_ratings(force=False),
-                  lambda: star.land_rates(force=False)])
+    star.land_sources(force=False)
+    star.land_ratings(force=False)
+    star.land_rates(force=False)
     star.build_models(force=False)
     return run_checks(spark, {m: star.lake.read(layer_of(m), m) for m in MODELS})
 

@@ -21,8 +21,8 @@ from ledgerstar.functions import measures as M
 from ledgerstar.operators.series import change_direction
 
 SHIPPED = 5
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 # --- products -------------------------------------------------------------
@@ -105,12 +105,16 @@ def parsed_ratings(ratings: DataFrame) -> DataFrame:
     """Raw rating rows with parsed id and ratings and validity flags."""
     pid = F.trim(F.col("productid"))
     rp, ro = C.blank_to_null("rating_product"), C.blank_to_null("rating_overall")
+
+    def unreadable(rating: Column) -> Column:
+        return rating.isNotNull() & (~rating.rlike(DECIMAL_TEXT) | rating.try_cast("decimal(30,10)").isNull())
+
     return ratings.select(
         "*",
         (pid.isNull() | (pid == "")).alias("__blank_id"),
-        (pid.isNotNull() & (pid != "") & ~pid.rlike(INTEGER_TEXT)).alias("__bad_id"),
-        ((rp.isNotNull() & ~rp.rlike(DECIMAL_TEXT)) | (ro.isNotNull() & ~ro.rlike(DECIMAL_TEXT))
-         ).alias("__bad_rating"),
+        (pid.isNotNull() & (pid != "")
+         & (~pid.rlike(INTEGER_TEXT) | pid.try_cast("bigint").isNull())).alias("__bad_id"),
+        (unreadable(rp) | unreadable(ro)).alias("__bad_rating"),
         pid.try_cast("bigint").alias("__pid"),
         rp.try_cast("decimal(30,10)").alias("__rp"),
         ro.try_cast("decimal(30,10)").alias("__ro"),
@@ -320,6 +324,9 @@ def stg_exchange_rate(landed: DataFrame, start, end, currency: str = "USD") -> D
         return pub.where(F.lit(False)).select(F.col("rate_date").alias("date_day"),
                                    F.col("rate").alias("usd_pln_rate"),
                                    F.col("direction").alias("rate_change_direction"))
-    daily = fill_daily(pub, start, end)
+    # A currency without any published rate still has a row for every day.
+    day = F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+    spine = landed.sparkSession.range(1).select(day.alias("date_day"))
+    daily = spine.join(fill_daily(pub, start, end), "date_day", "left")
     return daily.select("date_day", F.col("rate").cast("decimal(10,4)").alias("usd_pln_rate"),
                         F.col("direction").alias("rate_change_direction"))

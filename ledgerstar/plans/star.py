@@ -31,7 +31,7 @@ from ledgerstar.sources.ratings import DEFAULT_PATTERN, select_rating_rows
 from ledgerstar.sources.tables import (RATES_TABLE, RATINGS_TABLE, SOURCE_TABLES, read_source,
                                        source_path, spread)
 
-BUILD_VERSION = "1"
+BUILD_VERSION = "2"
 RAW, STAGING, MAIN, QUARANTINE = "raw", "staging", "main", "quarantine"
 LANDED_RATES = "exchange_rate"
 
@@ -174,6 +174,7 @@ class StarBuild:
         if name == LANDED_RATES:
             responses = self.lake.read(RAW, RATES_TABLE)
             R.check_statuses(responses)
+            R.check_bodies(responses)
             return R.flatten_rates(responses)
         df = read_source(self.spark, self.source_dir, name)
         if name == RATINGS_TABLE:

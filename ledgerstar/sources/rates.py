@@ -114,6 +114,16 @@ def check_statuses(responses: DataFrame, status_col: str = "status") -> None:
         raise RateFetchError(f"rate response with status {bad[0][status_col]}")
 
 
+def check_bodies(responses: DataFrame) -> None:
+    """Fail when a response with status 200 has no readable list of rates, naming the request."""
+    rates = F.from_json("body", RATE_BODY_SCHEMA)["rates"]
+    bad = (responses.where((F.col("status") == 200) & rates.isNull())
+           .select("currency", "window_start", "window_end").limit(1).collect())
+    if bad:
+        raise RateFetchError("unreadable rates for {currency} from {window_start} to {window_end}"
+                             .format(**bad[0].asDict()))
+
+
 def flatten_rates(responses: DataFrame, currency_col: str = "currency",
                   status_col: str = "status", body_col: str = "body") -> DataFrame:
     """One (date, currency, rate) row per published mid rate of a 200 response.

@@ -134,7 +134,9 @@ def test_bad_rate_status_lands_nothing(spark, scratch_dir):
     from ledgerstar.sources.rates import RateFetchError
 
     source = os.path.join(scratch_dir, "bad-rates-source")
-    shutil.copytree(data_dir("sf0.001"), source)
+    os.mkdir(source)
+    for name in os.listdir(data_dir("sf0.001")):
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), name), os.path.join(source, name))
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-bad-"))
     star = StarBuild(spark, source, lake=lake)
     star.land_rates()
