@@ -10,7 +10,7 @@ joins, so orphan keys pass through unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +52,12 @@ def dim_territory(stg_territory: DataFrame) -> DataFrame:
     )
 
 
-def dim_salesperson(stg_salesperson: DataFrame, stg_territory: DataFrame) -> DataFrame:
-    """Salesperson dimension with territory name, country and group copied on."""
+def dim_salesperson(stg_salesperson: DataFrame, stg_territory: DataFrame,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Salesperson dimension with territory name, country and group copied on.
+
+    Columns named in ``keep`` are carried along.
+    """
     terr = stg_territory.select(F.col("territory_id").alias("__tid"), "territory_name",
                                 "country_name", "territory_group")
     joined = stg_salesperson.join(terr, F.col("territory_id") == F.col("__tid"), "left")
@@ -68,7 +72,7 @@ def dim_salesperson(stg_salesperson: DataFrame, stg_territory: DataFrame) -> Dat
         F.col("bonus").cast("decimal(10,2)").alias("bonus"),
         F.col("commission_pct").cast("decimal(5,4)").alias("commission_pct"),
         F.col("sales_ytd").cast("decimal(18,2)").alias("sales_ytd"),
-        F.col("sales_last_year").cast("decimal(18,2)").alias("sales_last_year"),
+        F.col("sales_last_year").cast("decimal(18,2)").alias("sales_last_year"), *keep,
     )
 
 
@@ -136,3 +140,36 @@ def fact_sales(stg_sales_order: DataFrame, dim_date_df: DataFrame,
     """
     fact = fact_rows(stg_sales_order, day_table(dim_date_df, stg_exchange_rate))
     return star_join(fact, dims).select(*FACT_COLUMNS) if dims else fact
+
+
+# What the flat table shows of each dimension: fact key, dimension key, {column: name}.
+FLAT_ATTRIBUTES = {
+    "dim_date": ("order_date_key", "date_key", {
+        "full_date": "order_date", "year": "year", "quarter_label": "quarter_label", "month": "month",
+        "month_name": "month_name"}),
+    "dim_product": ("product_key", "product_key", {
+        "product_number": "product_number", "product_name": "product_name",
+        "category_name": "category_name", "subcategory_name": "subcategory_name",
+        "discrete_price": "discrete_price"}),
+    "dim_salesperson": ("salesperson_key", "salesperson_key", {"full_name": "salesperson_name"}),
+    "dim_territory": ("territory_key", "territory_key", {
+        "territory_name": "territory_name", "country_name": "country_name",
+        "territory_group": "territory_group"}),
+}
+
+
+def flat_sales(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Every fact line with the readable attributes of its dimensions, for BI tools.
+
+    Keys without a dimension row leave the attributes NULL.  Should a
+    dimension hold a key twice, one of its rows is used, so no line repeats.
+    """
+    flat = fact
+    for name, (fact_key, dim_key, columns) in FLAT_ATTRIBUTES.items():
+        shown = F.struct(*[F.col(column).alias(alias) for column, alias in columns.items()])
+        rows = dims[name].groupBy(F.col(dim_key).alias(f"{name}_key")).agg(F.min(shown).alias(name))
+        flat = flat.join(rows, F.col(fact_key) == F.col(f"{name}_key"), "left")
+    attributes = [F.col(f"{name}.{alias}") for name, (_, _, columns) in FLAT_ATTRIBUTES.items()
+                  for alias in columns.values()]
+    return flat.select("sales_fact_key", "sales_order_id", "sales_order_number", "online_order_flag", *attributes,
+                       "order_qty", "unit_price", "unit_price_discount", "line_total", "line_total_pln")

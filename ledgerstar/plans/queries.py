@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.plans import baskets, forecast, profiling, rate_reports, reports, staging
+from ledgerstar.plans import baskets, forecast, history, profiling, rate_reports, reports, staging
 from ledgerstar.plans.checks import check_violations, run_checks
 from ledgerstar.plans.star import (LANDED_RATES, MODELS, QUARANTINE, RAW, STAGING, StarBuild,
                                    layer_of)
@@ -88,6 +88,16 @@ def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_one(spark, source_dir, "fact_sales")
 
 
+def build_flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return the wide sales table: fact lines with readable attributes."""
+    return _build_one(spark, source_dir, "flat_sales")
+
+
+def build_dim_salesperson_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return the salesperson dimension with a row per version."""
+    return _build_one(spark, source_dir, "dim_salesperson_history")
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Rebuild all eleven models in dependency order; one row per model with its rows."""
     star = StarBuild(spark, source_dir, as_of=as_of)
@@ -455,6 +465,25 @@ def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
                                      t["product_category"])
 
 
+def salesperson_territory_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salespeople whose territory changed between two loads."""
+    return history.territory_moves(_raw(spark, source_dir, ["sales_person_load"])["sales_person_load"])
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of constant cost and list price per product, with the margin."""
+    t = _raw(spark, source_dir, ["product_cost_history", "product_list_price_history"])
+    return history.product_price_history(t["product_cost_history"], t["product_list_price_history"])
+
+
+def sales_by_price_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each product sold at every list price it has had."""
+    star = _star(spark, source_dir)
+    star.ensure(STAGING, "stg_date")
+    return history.sales_by_price_period(star.table(RAW, "product_list_price_history"),
+                                         star.model("stg_sales_order"), *star.spine_bounds())
+
+
 # --- exchange rates ---------------------------------------------------------------------
 
 def _landed_rates(spark: SparkSession, source_dir: str) -> DataFrame:

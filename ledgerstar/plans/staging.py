@@ -11,6 +11,7 @@ lines to order headers) is a shuffle join on the order id.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -176,8 +177,11 @@ def stg_product(product: DataFrame, subcategory: DataFrame, category: DataFrame,
 
 # --- salespeople and territories -------------------------------------------
 
-def stg_salesperson(sales_person: DataFrame, person: DataFrame) -> DataFrame:
-    """Salespeople with names from their SP person row and zero-filled metrics."""
+def stg_salesperson(sales_person: DataFrame, person: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Salespeople with names from their SP person row and zero-filled metrics.
+
+    Columns named in ``keep`` are carried along.
+    """
     sp_person = person.where(C.loose_key("person_type") == "SP").select(
         F.col("business_entity_id").alias("__pid"), "title", "first_name",
         "middle_name", "last_name", "suffix")
@@ -196,7 +200,7 @@ def stg_salesperson(sales_person: DataFrame, person: DataFrame) -> DataFrame:
         F.when(matched, F.coalesce(F.trim("middle_name"), F.lit(""))).alias("middle_name"),
         F.when(matched, F.trim("last_name")).alias("last_name"),
         money("sales_quota"), money("bonus"), money("commission_pct", "decimal(10,4)"),
-        money("sales_ytd"), money("sales_last_year"),
+        money("sales_ytd"), money("sales_last_year"), *keep,
     )
 
 

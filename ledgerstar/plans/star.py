@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.plans import marts, staging
+from ledgerstar.plans import history, marts, staging
 from ledgerstar.session import lake_root
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import Lake, build_id
@@ -59,6 +59,10 @@ INPUTS: dict[tuple[str, str], list[tuple[str, str]]] = {
     (MAIN, "dim_date"): [(STAGING, "stg_date")],
     (MAIN, "fact_sales"): [(STAGING, "stg_sales_order"), (MAIN, "dim_date"),
                            (STAGING, "stg_exchange_rate")],
+    (MAIN, "flat_sales"): [(MAIN, "fact_sales"), (MAIN, "dim_date"), (MAIN, "dim_product"),
+                           (MAIN, "dim_salesperson"), (MAIN, "dim_territory")],
+    (MAIN, "dim_salesperson_history"): [(RAW, "sales_person_load"), (RAW, "person"),
+                                        (STAGING, "stg_territory")],
 }
 
 
@@ -233,6 +237,14 @@ class StarBuild:
                                 self._read(MAIN, "dim_date"),
                                 self._read(STAGING, "stg_exchange_rate"))
 
+    def _build_flat_sales(self) -> DataFrame:
+        return marts.flat_sales(self._read(MAIN, "fact_sales"),
+                                {name: self._read(MAIN, name) for name in marts.FLAT_ATTRIBUTES})
+
+    def _build_dim_salesperson_history(self) -> DataFrame:
+        return history.dim_salesperson_history(self._raw("sales_person_load"), self._raw("person"),
+                                               self._read(STAGING, "stg_territory"))
+
     # --- whole runs -------------------------------------------------------------
 
     def land_sources(self, force: bool = True) -> list[tuple[str, int]]:
@@ -248,6 +260,23 @@ class StarBuild:
         self.ensure(RAW, RATES_TABLE, force=force)
         return self.ensure(RAW, LANDED_RATES, force=force)
 
+    def refresh_rates(self, currencies: DataFrame, transport: R.Transport | None = None,
+                      start: str = R.DEFAULT_START, end: str = R.DEFAULT_END,
+                      days: int = R.WINDOW_DAYS) -> DataFrame:
+        """Ask the rate service for every window of ``currencies`` and land its rates.
+
+        The answers are kept before they are read.  One with a status other
+        than 200 and 404, or one that can't be read, fails the job, and the
+        rates landed before stay.  Models built afterwards use the new rates
+        until other responses arrive in the source folder.
+        """
+        windows = R.request_windows(currencies, start, end, days)
+        answers = R.fetch_payloads(windows, transport, parallelism=PARALLEL_JOBS)
+        self.lake.publish(answers, RAW, RATES_TABLE, build=self.expected_build(RAW, RATES_TABLE))
+        self.lake.publish(self._land(LANDED_RATES), RAW, LANDED_RATES,
+                          build=self.expected_build(RAW, LANDED_RATES))
+        return self.lake.read(RAW, LANDED_RATES)
+
     def build_models(self, force: bool = True,
                      models: Sequence[str] = tuple(MODELS)) -> list[tuple[str, str, int]]:
         """Build models in dependency order; returns (model, layer, rows).

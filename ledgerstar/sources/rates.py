@@ -37,6 +37,10 @@ PAYLOAD_SCHEMA = ("currency string, window_start date, window_end date, "
                   "status int, fetched_at timestamp_ntz, body string")
 
 
+# Sends one request: (url, timeout in seconds) -> (status, body).
+Transport = Callable[[str, float], tuple[int, str]]
+
+
 class RateFetchError(RuntimeError):
     """A rate response with a status other than 200 or 404."""
 
@@ -65,7 +69,7 @@ def request_windows(currencies: DataFrame, start: str = DEFAULT_START, end: str
     )
 
 
-def fetch_payloads(windows: DataFrame, transport: Callable[[str, float], tuple[int, str]] | None = None,
+def fetch_payloads(windows: DataFrame, transport: Transport | None = None,
                    url_template: str = RATE_API_URL, timeout: float = 30.0,
                    parallelism: int | None = None) -> DataFrame:
     """One API request per window, run on executors; returns the raw responses.
