@@ -743,31 +743,35 @@ def _violation_sql() -> str:
 DATA_CHECK_VIOLATIONS_SQL = _violation_sql()
 
 MONTHLY_SALES_FORECAST_SQL = _q(f"""
-, monthly AS (
-  SELECT territory_key, {_YEAR} * 12 + {_MONTH} - 1 AS m, sum(line_total) AS rev
-  FROM fact_sales GROUP BY 1, 2
+, latest AS (
+  SELECT strptime(CAST(max(order_date_key) AS VARCHAR), '%Y%m%d')::DATE AS day FROM fact_sales
+), complete AS (
+  SELECT CAST(year(day) * 12 + month(day) - 1 - (day <> last_day(day))::INTEGER AS INTEGER) AS last_m FROM latest
+), monthly AS (
+  SELECT territory_key, CAST({_YEAR} * 12 + {_MONTH} - 1 AS INTEGER) - last_m AS x, sum(line_total) AS revenue
+  FROM fact_sales, complete GROUP BY 1, 2 HAVING x <= 0
 ), spans AS (
-  SELECT territory_key, max(m) AS last_m, min(m) AS first_m FROM monthly GROUP BY 1
+  SELECT territory_key, min(x) AS first_x FROM monthly GROUP BY 1
 ), months AS (
-  SELECT s.territory_key, s.last_m, CAST(g.m AS BIGINT) AS m
-  FROM spans s, generate_series(greatest(s.first_m, s.last_m - 11), s.last_m) g(m)
-), filled AS (
-  SELECT x.territory_key, x.last_m, x.m, CAST(COALESCE(y.rev, 0) AS DOUBLE) AS y
-  FROM months x LEFT JOIN monthly y
-    ON y.territory_key IS NOT DISTINCT FROM x.territory_key AND y.m = x.m
+  SELECT s.territory_key, g.x, CAST(COALESCE(m.revenue, 0) AS DOUBLE) AS y
+  FROM spans s, generate_series(s.first_x, 0) g(x)
+  LEFT JOIN monthly m ON m.territory_key IS NOT DISTINCT FROM s.territory_key AND m.x = g.x
 ), raw_fit AS (
-  SELECT territory_key, last_m, regr_slope(y, CAST(m AS DOUBLE)) AS raw_slope,
-         regr_intercept(y, CAST(m AS DOUBLE)) AS raw_intercept, avg(y) AS mean,
+  SELECT territory_key, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, avg(y) AS mean,
          count(*) AS history_months
-  FROM filled GROUP BY 1, 2
+  FROM months GROUP BY 1
 ), fit AS (
-  SELECT *, CASE WHEN isnan(raw_slope) THEN NULL ELSE raw_slope END AS slope,
-         CASE WHEN isnan(raw_intercept) THEN NULL ELSE raw_intercept END AS intercept
-  FROM raw_fit
+  SELECT * REPLACE (CASE WHEN history_months > 1 THEN slope END AS slope,
+                    CASE WHEN history_months > 1 THEN intercept END AS intercept) FROM raw_fit
+), seasons AS (
+  SELECT f.territory_key, h, CASE WHEN count(*) >= 2 THEN avg(y - intercept - slope * x) ELSE 0 END AS season
+  FROM fit f, range(1, 4) r(h), months m
+  WHERE m.territory_key IS NOT DISTINCT FROM f.territory_key AND (h - x) % 12 = 0 GROUP BY 1, 2
 )
-SELECT territory_key, CAST((last_m + h) // 12 AS INTEGER) AS year,
-       CAST((last_m + h) % 12 + 1 AS INTEGER) AS month, CAST(h AS INTEGER) AS horizon,
-       greatest(COALESCE(intercept + slope * CAST(last_m + h AS DOUBLE), mean), 0.0)
-         AS forecast_revenue_usd,
+SELECT f.territory_key, CAST((last_m + r.h) // 12 AS INTEGER) AS year,
+       CAST((last_m + r.h) % 12 + 1 AS INTEGER) AS month, CAST(r.h AS INTEGER) AS horizon,
+       greatest(COALESCE(intercept + slope * r.h + COALESCE(season, 0), mean), 0.0) AS forecast_revenue_usd,
        COALESCE(slope, 0.0) AS trend_per_month, CAST(history_months AS INTEGER) AS history_months
-FROM fit, range(1, 4) r(h)""").replace("\n, monthly AS", ", monthly AS", 1)
+FROM complete, fit f, range(1, 4) r(h)
+LEFT JOIN seasons s ON s.territory_key IS NOT DISTINCT FROM f.territory_key AND s.h = r.h""").replace(
+    "\n, latest AS", ", latest AS", 1)

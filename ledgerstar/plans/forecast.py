@@ -1,11 +1,10 @@
-"""Revenue forecast per territory from the monthly sales history.
-
-A least-squares linear trend is fitted to each territory's monthly
-revenue over its trailing ``history`` months with Spark's ``regr_slope``
-and ``regr_intercept`` aggregates (one pass, partial aggregation per
-task) and projected ``horizon`` months past the territory's last month
-with sales.  Months without sales inside the window count as zero
-revenue.  Forecasts are floored at zero.
+"""Revenue forecast per territory from the whole monthly sales history.
+
+A least-squares line is fitted to each territory's monthly revenue since its
+first sale, with Spark's ``regr_slope`` and ``regr_intercept``.  What a calendar
+month usually adds to the line or takes from it, once seen in two years, is
+added to the forecast.  All territories are forecast for the same months: those
+after the last month whose sales are complete.
 """
 
 from __future__ import annotations
@@ -16,34 +15,41 @@ from pyspark.sql import functions as F
 from ledgerstar.plans.reports import key_month, key_year
 
 
-def monthly_sales_forecast(fact: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
-    month_no = key_year() * 12 + key_month() - 1
-    monthly = fact.groupBy("territory_key", month_no.alias("m")).agg(
-        F.sum("line_total").alias("rev"))
-    last = monthly.groupBy("territory_key").agg(F.max("m").alias("last_m"),
-                                                F.min("m").alias("first_m"))
-    # Every month of the trailing window, with zero where nothing sold.
-    window_months = last.select(
-        "territory_key", "last_m",
-        F.explode(F.sequence(F.greatest(F.col("first_m"), F.col("last_m") - (history - 1)),
-                             F.col("last_m"))).alias("m"))
-    filled = window_months.join(monthly, ["territory_key", "m"], "left").select(
-        "territory_key", "last_m", "m",
-        F.coalesce(F.col("rev"), F.lit(0)).cast("double").alias("y"))
-    fit = filled.groupBy("territory_key", "last_m").agg(
-        F.regr_slope("y", F.col("m").cast("double")).alias("slope"),
-        F.regr_intercept("y", F.col("m").cast("double")).alias("intercept"),
-        F.avg("y").alias("mean"), F.count(F.lit(1)).alias("history_months"))
+def last_complete_month(fact: DataFrame) -> int | None:
+    """The number (year x 12 + month - 1) of the last month that is over; None without sales."""
+    day = F.to_date(F.max("order_date_key").cast("string"), "yyyyMMdd")
+    month = F.year(day) * 12 + F.month(day) - 1
+    return fact.agg(F.when(day == F.last_day(day), month).otherwise(month - 1)).first()[0]
+
+
+def monthly_sales_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
+    """Each territory's expected revenue in the ``horizon`` months to come, never below zero.
+
+    Months without sales count as zero.  A territory with a single month is
+    expected to repeat it.
+    """
+    last = F.lit(last_complete_month(fact)).cast("int")
+    month = (key_year() * 12 + key_month() - 1).cast("int")
+    monthly = (fact.groupBy("territory_key", (month - last).alias("x"))
+               .agg(F.sum("line_total").alias("revenue")).where("x <= 0"))
+    # A territory's months fit in one row: twelve for each year of business.
+    sold = monthly.groupBy("territory_key").agg(
+        F.min("x").alias("first"), F.map_from_entries(F.collect_list(F.struct("x", "revenue"))).alias("sold"))
+    months = sold.select("territory_key", "sold", F.explode(F.sequence("first", F.lit(0))).alias("x")).select(
+        "territory_key", "x", F.coalesce(F.try_element_at("sold", F.col("x")), F.lit(0)).cast("double").alias("y"))
+    fit = months.groupBy("territory_key").agg(
+        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+        F.avg("y").alias("mean"), F.count("*").cast("int").alias("history_months"),
+        F.array_sort(F.collect_list(F.struct("x", "y"))).alias("months"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    target = F.col("last_m") + F.col("horizon")
-    trend = F.col("intercept") + F.col("slope") * target.cast("double")
-    value = F.coalesce(trend, F.col("mean"))
+    same = F.filter("months", lambda m: F.pmod(F.col("horizon") - m["x"], F.lit(12)) == 0)
+    beyond = F.aggregate(same, F.lit(0.0), lambda total, m: total + m["y"] - F.col("intercept")
+                         - F.col("slope") * m["x"])
+    season = F.when(F.size(same) >= 2, beyond / F.size(same)).otherwise(0.0)
+    value = F.coalesce(F.col("intercept") + F.col("slope") * F.col("horizon") + season, F.col("mean"))
+    target = last + F.col("horizon")
     return ahead.select(
-        "territory_key",
-        (target / 12).cast("int").alias("year"),
-        (F.pmod(target, F.lit(12)) + 1).cast("int").alias("month"),
-        F.col("horizon").cast("int"),
+        "territory_key", F.floor(target / 12).cast("int").alias("year"),
+        (F.pmod(target, F.lit(12)) + 1).cast("int").alias("month"), "horizon",
         F.greatest(value, F.lit(0.0)).alias("forecast_revenue_usd"),
-        F.coalesce("slope", F.lit(0.0)).alias("trend_per_month"),
-        F.col("history_months").cast("int"),
-    )
+        F.coalesce("slope", F.lit(0.0)).alias("trend_per_month"), "history_months")

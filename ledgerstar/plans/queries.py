@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerstar.plans import baskets, forecast, history, profiling, rate_reports, reports, staging
 from ledgerstar.plans.checks import check_violations, run_checks
 from ledgerstar.plans.star import (LANDED_RATES, MODELS, QUARANTINE, RAW, STAGING, StarBuild,
-                                   layer_of)
+                                   layer_of, published_star)
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import build_id
 from ledgerstar.sources.naming import name_report
@@ -107,14 +107,12 @@ def build_star_schema(spark: SparkSession, source_dir: str, as_of: AsOf = None)
 
 def run_data_tests(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Evaluate the declared checks on the built models (building stale ones first)."""
-    star = StarBuild(spark, source_dir, as_of=as_of)
-    return run_checks(spark, star.models())
+    return run_checks(spark, _star(spark, source_dir, as_of).models())
 
 
 def data_check_violations(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """For each failing data check, the offending values or row keys and their counts."""
-    star = StarBuild(spark, source_dir, as_of=as_of)
-    return check_violations(spark, star.models())
+    return check_violations(spark, _star(spark, source_dir, as_of).models())
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -133,7 +131,7 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Da
 def rebuild_after_stop(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Finish an interrupted refresh: rebuild only missing or stale tables, then check.
 
-    Tables are published by an atomic folder swap, so a stopped run leaves
+    A table's new version counts only once it is complete, so a stopped run leaves
     each table either at its previous version or complete; build ids tell
     which tables the current inputs still call for.
     """
@@ -155,9 +153,12 @@ def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_product_ratings(spark: SparkSession, source_dir: str,
-                         pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Land the rating rows of files matching ``pattern``; returns the landed rows."""
-    star = StarBuild(spark, source_dir, rating_pattern=pattern)
+                         pattern: str = DEFAULT_PATTERN, rating_root: str | None = None) -> DataFrame:
+    """Land the rating rows of files matching ``pattern``; returns the landed rows.
+
+    The files are the CSV files under ``rating_root``, or else those whose rows the source folder has.
+    """
+    star = StarBuild(spark, source_dir, rating_pattern=pattern, rating_root=rating_root)
     star.land_ratings(force=True)
     return star.lake.read(RAW, RATINGS_TABLE).select(*RATING_COLUMNS, "source_file")
 
@@ -198,7 +199,7 @@ def snake_case_names(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports on the star ---------------------------------------------------------
 
 def _star(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> StarBuild:
-    return StarBuild(spark, source_dir, as_of=as_of)
+    return StarBuild(spark, source_dir, as_of=as_of) if as_of else published_star(spark, source_dir)
 
 
 def _fact(star: StarBuild) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,11 @@ from ledgerstar.plans import history, marts, staging
 from ledgerstar.session import lake_root
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import Lake, build_id
-from ledgerstar.sources.ratings import DEFAULT_PATTERN, select_rating_rows
+from ledgerstar.sources.ratings import DEFAULT_PATTERN, read_rating_csvs, select_rating_rows
 from ledgerstar.sources.tables import (RATES_TABLE, RATINGS_TABLE, SOURCE_TABLES, read_source,
                                        source_path, spread)
 
-BUILD_VERSION = "2"
+BUILD_VERSION = "3"
 RAW, STAGING, MAIN, QUARANTINE = "raw", "staging", "main", "quarantine"
 LANDED_RATES = "exchange_rate"
 
@@ -99,6 +99,16 @@ def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
+def published_star(spark: SparkSession, source_dir: str) -> StarBuild:
+    """The star as it was last published, with the date its months on sale were counted to.
+
+    Reports use it, so that reading a table never rebuilds it for another date.
+    """
+    star = StarBuild(spark, source_dir)
+    as_of = star.lake.about(STAGING, "stg_product").get("as_of")
+    return StarBuild(spark, source_dir, as_of=as_of) if as_of else star
+
+
 class StarBuild:
     """Land a source snapshot and build the star schema from it.
 
@@ -106,18 +116,20 @@ class StarBuild:
     published (by default a folder for this source under the shared
     lake root).  ``as_of`` fixes the date used for months on sale
     (default: today), ``currency`` the rate currency of the fact, and
-    ``rating_pattern`` which rating files are landed.
+    ``rating_pattern`` which rating files are landed: from the CSV files under
+    ``rating_root``, or else from the source folder's table of rows already read.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, lake: Lake | None = None,
                  as_of: _dt.date | str | None = None, currency: str = "USD",
-                 rating_pattern: str = DEFAULT_PATTERN):
+                 rating_pattern: str = DEFAULT_PATTERN, rating_root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.lake = lake or Lake(spark, lake_root(spark, self.source_dir))
         self.as_of = str(as_of) if as_of is not None else str(today_utc())
         self.currency = currency
         self.rating_pattern = rating_pattern
+        self.rating_root = rating_root
         self._expected: dict[tuple[str, str], str] = {}
         self._locks: dict[tuple[str, str], threading.Lock] = {}
         self._guard = threading.Lock()
@@ -139,7 +151,8 @@ class StarBuild:
             if key in INPUTS:
                 deps = [self.expected_build(*d) for d in INPUTS[key]]
             else:
-                deps = [self.lake.fs.fingerprint(source_path(self.source_dir, name))]
+                from_files = self.rating_root if name == RATINGS_TABLE else None
+                deps = [self.lake.fs.fingerprint(from_files or source_path(self.source_dir, name))]
             self._expected[key] = build_id(BUILD_VERSION, layer, name, self._params(layer, name), deps)
         return self._expected[key]
 
@@ -165,7 +178,8 @@ class StarBuild:
             for dep in INPUTS.get((layer, name), []):
                 self.ensure(*dep)
             df = self.compute(layer, name)
-            return self.lake.publish(df, layer, name, build=self.expected_build(layer, name))
+            return self.lake.publish(df, layer, name, build=self.expected_build(layer, name),
+                                     as_of=self.as_of)
 
     def compute(self, layer: str, name: str) -> DataFrame:
         """The DataFrame of a table from its (published) inputs."""
@@ -180,6 +194,8 @@ class StarBuild:
             R.check_statuses(responses)
             R.check_bodies(responses)
             return R.flatten_rates(responses)
+        if name == RATINGS_TABLE and self.rating_root:
+            return read_rating_csvs(self.spark, self.rating_root, self.rating_pattern)
         df = read_source(self.spark, self.source_dir, name)
         if name == RATINGS_TABLE:
             df = select_rating_rows(df, self.rating_pattern)
@@ -252,6 +268,12 @@ class StarBuild:
         rows = run_parallel([lambda t=t: self.ensure(RAW, t, force=force) for t in SOURCE_TABLES])
         return list(zip(SOURCE_TABLES, rows))
 
+    def land_tables(self, tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
+        """Land ``tables``, such as those that ``extract_tables`` reads from a database."""
+        rows = run_parallel([lambda t=t: self.lake.publish(tables[t], RAW, t, build=self.expected_build(RAW, t))
+                             for t in tables])
+        return list(zip(tables, rows))
+
     def land_ratings(self, force: bool = True) -> int:
         return self.ensure(RAW, RATINGS_TABLE, force=force)
 

@@ -1,10 +1,10 @@
 """Layered table storage: raw, staging and main tables as Parquet folders.
 
-A table is published by writing it to a folder under ``_incoming`` and
-then swapping it in under its final name, so a reader never sees a half-written
-table under the final name.  Each published folder carries a small
-``_build`` file naming the build that produced it; a build whose id no
-longer matches its inputs is stale and gets rebuilt.
+A table is published by writing a new version beside the old one and then
+naming it in the table's small ``_build`` file, so a reader never sees a
+half-written table, and one that has opened the old version can finish.  The
+file also names the build that produced the version; a build whose id no longer
+matches its inputs is stale and gets rebuilt.
 
 File-system calls go through Hadoop's ``FileSystem`` so that the same code
 works on HDFS, object stores and local disks.
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BUILD_FILE = "_build"
+# The versions of each table that this process wrote and has not removed.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 class FileSystem:
@@ -43,9 +45,6 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs(src).rename(self._path(src), self._path(dst)))
-
     def delete(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 
@@ -115,57 +114,45 @@ class Lake:
     def has(self, layer: str, name: str) -> bool:
         return self.fs.exists(f"{self.path(layer, name)}/{BUILD_FILE}")
 
-    def current_build(self, layer: str, name: str) -> str | None:
+    def about(self, layer: str, name: str) -> dict:
+        """What was recorded when the table was published; empty for a missing table."""
         text = self.fs.read_text(f"{self.path(layer, name)}/{BUILD_FILE}")
-        if not text:
-            return None
-        return json.loads(text).get("build")
+        return json.loads(text) if text else {}
+
+    def current_build(self, layer: str, name: str) -> str | None:
+        return self.about(layer, name).get("build")
+
+    def rows(self, layer: str, name: str) -> int | None:
+        return self.about(layer, name).get("rows")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The published version; it stays readable while the next one is published."""
+        version = self.about(layer, name).get("version")
+        path = self.path(layer, name)
+        return self.spark.read.parquet(f"{path}/{version}" if version else path)
 
     def publish(self, df: DataFrame, layer: str, name: str, build: str = "",
-                partition_by: Iterable[str] = ()) -> int:
+                partition_by: Iterable[str] = (), **facts: str) -> int:
         """Write ``df`` as the new version of a table and return its row count.
 
-        The data goes to a folder under ``_incoming`` first; only a finished
-        write is swapped in under the final name, together with its build
-        file.  The previous version is removed after the swap.
+        Every version has a folder of its own.  The table's build file, written
+        last, names the version that readers get, so there is no moment without
+        a table.  ``facts`` are recorded with it.  Of the versions that this
+        process wrote, all but the last two are removed.
         """
-        final = self.path(layer, name)
+        path = self.path(layer, name)
         token = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/_incoming/{layer}.{name}.{token}"
-        retired = f"{self.root}/_retired/{layer}.{name}.{token}"
+        version = f"version-{token}"
         written = Observation(f"rows-{token}")
-        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        cols = list(partition_by)
-        if cols:
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
+        if cols := list(partition_by):
             writer = writer.partitionBy(*cols)
-        writer.parquet(staging)
+        writer.parquet(f"{path}/{version}")
         rows = int(written.get["rows"])
-        self.fs.write_text(f"{staging}/{BUILD_FILE}",
-                           json.dumps({"build": build, "rows": rows}))
-        had_old = self.fs.exists(final)
-        if had_old:
-            self.fs.mkdirs(f"{self.root}/_retired")
-            had_old = self.fs.rename(final, retired)
-        self.fs.mkdirs(f"{self.root}/{layer}")
-        if self.fs.exists(final) or not self.fs.rename(staging, final):
-            # Another writer published first: keep its table if it is the same build.
-            if self.current_build(layer, name) == build:
-                self.fs.delete(staging)
-                if had_old:
-                    self.fs.delete(retired)
-                return rows
-            if had_old and not self.fs.exists(final):
-                self.fs.rename(retired, final)
-            raise RuntimeError(f"could not publish {layer}.{name}")
-        if had_old:
-            self.fs.delete(retired)
+        self.fs.write_text(f"{path}/{BUILD_FILE}",
+                           json.dumps({"build": build, "rows": rows, "version": version, **facts}))
+        mine = _WRITTEN.setdefault(path, [])
+        mine.append(f"{path}/{version}")
+        while len(mine) > 2:
+            self.fs.delete(mine.pop(0))
         return rows
-
-    def rows(self, layer: str, name: str) -> int | None:
-        text = self.fs.read_text(f"{self.path(layer, name)}/{BUILD_FILE}")
-        if not text:
-            return None
-        return json.loads(text).get("rows")

@@ -12,9 +12,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.sources.lake import FileSystem
+
 RATING_COLUMNS = ["productid", "rating_product", "rating_overall", "rating_date"]
 RATING_SCHEMA = ", ".join(f"{c} string" for c in RATING_COLUMNS)
 DEFAULT_PATTERN = "ratings/**/*.csv"
+# The scheme and host that an address begins with.
+LOCATION = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # CSV text is never read as NULL: no field equals this marker.
 NO_NULL_MARKER = "\u0000"
 
@@ -81,7 +85,8 @@ def read_csv_glob(spark: SparkSession, root: str, pattern: str, schema: str | No
     NULL).  Header-only or empty files add no rows.  ``file_col`` holds
     each row's file path relative to ``root``.
     """
-    base = root.rstrip("/")
+    files = FileSystem(spark)
+    base = files.qualify(root)
     last = pattern.rsplit("/", 1)[-1]
     # List only files with the pattern's extension; the full pattern is applied below.
     name_filter = "*." + last.rsplit(".", 1)[-1] if "." in last else "*"
@@ -89,8 +94,10 @@ def read_csv_glob(spark: SparkSession, root: str, pattern: str, schema: str | No
               .option("pathGlobFilter", name_filter)
               .option("nullValue", NO_NULL_MARKER).option("emptyValue", ""))
     df = reader.schema(schema).csv(base) if schema else reader.csv(base)
-    rel = F.regexp_extract(F.col("_metadata.file_path"),
-                           "^.*?/" + re.escape(base.split("/")[-1]) + "/(.*)$", 1)
+    # File addresses are URL-encoded, and a scheme may be followed by one slash or by three.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = len(re.sub(LOCATION, "", base).rstrip("/")) + 2
+    rel = F.substr(F.regexp_replace(path, LOCATION, ""), F.lit(folder))
     with_file = df.select(*df.columns, rel.alias(file_col))
     return with_file.where(matches_pattern(file_col, pattern))
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.sources.naming import snake_case
+from ledgerstar.sources.naming import snake_case, snake_case_columns
 
 # The nine order-database tables, by source schema.
 DATABASE_TABLES = {
@@ -40,20 +40,25 @@ TABLE_KEYS = {
 }
 
 
+FEW_TASKS = 8
+SPREAD_FACTOR = 16
+
+
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input over the cluster's cores when it arrives in fewer partitions.
+    """Spread an input that its scan reads in few tasks over the cluster's cores.
 
-    A small table stored as one file is read by one task; one round-robin
-    exchange then lets every later step use all cores.  Inputs that are
-    already split at least that finely are returned unchanged, so large
-    tables never pay for an extra shuffle.
+    A table stored as one small file is read by one task; one round-robin
+    exchange then lets later steps use up to ``SPREAD_FACTOR`` times as many.
+    Inputs with more than ``FEW_TASKS`` tasks never pay for that shuffle, and
+    small ones don't end up as a file per core of a large cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    tasks = df.rdd.getNumPartitions()
+    target = min(df.sparkSession.sparkContext.defaultParallelism, tasks * SPREAD_FACTOR)
+    return df.repartition(target) if tasks <= FEW_TASKS and tasks < target else df
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,11 +73,13 @@ def extract_tables(spark: SparkSession, url: str, tables: Mapping[str, Sequence[
     """Read a full snapshot of database tables over JDBC.
 
     ``tables`` maps a database schema to its table names (default: the
-    nine order tables); the result is keyed by the landed snake_case
-    name.  ``partitioning`` gives, per table, (column, lower, upper,
+    nine order tables, such as Sales.SalesOrderHeader); the result is keyed
+    by the landed snake_case name and its columns are in snake_case too.
+    ``partitioning`` gives, per table, (column, lower, upper,
     partitions) so large tables are read by several tasks in parallel.
     """
-    tables = tables or DATABASE_TABLES
+    tables = tables or {schema.title(): [name.title().replace("_", "") for name in names]
+                        for schema, names in DATABASE_TABLES.items()}
     props = dict(properties or {})
     out = {}
     for schema, names in tables.items():
@@ -85,5 +92,5 @@ def extract_tables(spark: SparkSession, url: str, tables: Mapping[str, Sequence[
                                      upperBound=upper, numPartitions=parts, properties=props)
             else:
                 df = spark.read.jdbc(url, qualified, properties=props)
-            out[snake_case(name)] = df
+            out[snake_case(name)] = snake_case_columns(df)
     return out

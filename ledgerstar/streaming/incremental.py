@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.plans import staging
-from ledgerstar.plans.star import RAW, StarBuild
+from ledgerstar.plans.star import LANDED_RATES, RAW, StarBuild
 from ledgerstar.sources.lake import build_id
 from ledgerstar.streaming.orders import DETAIL, HEADER, STREAM, empty_fact, fact_for_orders
 from ledgerstar.streaming.state import KeyedTable
@@ -36,7 +36,8 @@ def merge_changes(spark: SparkSession, source_dir: str,
     star = StarBuild(spark, source_dir)
     header, detail = star.table(RAW, HEADER), star.table(RAW, DETAIL)
     job = "incremental_" + build_id(watermark, star.expected_build(RAW, HEADER),
-                                    star.expected_build(RAW, DETAIL))[:12]
+                                    star.expected_build(RAW, DETAIL),
+                                    star.expected_build(RAW, LANDED_RATES))[:12]
     fact = KeyedTable(star.lake, STREAM, f"{job}_fact", ["sales_fact_key"],
                       empty_fact(spark).schema, blocked=True)
     wm = F.lit(watermark).cast("timestamp_ntz")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import date_key
 from ledgerstar.plans import marts, staging
 from ledgerstar.plans.star import LANDED_RATES, RAW, StarBuild
-from ledgerstar.session import checkpoint_dir
 from ledgerstar.streaming.state import KeyedTable, run_available_now
 
 STREAM = "stream"
@@ -148,9 +147,11 @@ def run_fact_stream(spark: SparkSession, source_dir: str, stream_dir: str | None
 
     ``stream_dir`` is the folder the order files arrive in (default: the
     source folder); rates are read whole from the landed rate table of
-    ``source_dir``.
+    ``source_dir``.  When those change, all files are processed anew, as
+    every line may be worth something else.
     """
     star = StarBuild(spark, source_dir)
+    job = f"{job}_{star.expected_build(RAW, LANDED_RATES)[:12]}"
     folder = stream_dir or source_dir
     h_schema, d_schema = _schemas(spark, folder, header_glob, detail_glob)
     state = OrderState(star, job, h_schema, d_schema)
@@ -190,13 +191,17 @@ def run_revenue_stream(spark: SparkSession, source_dir: str, stream_dir: str | N
             "sales_order_detail_id", "sales_order_id", "territory_id",
             F.col("order_date").alias("order_day"), "line_total")
         before = lines_t.read()
+        # The groups depend on the old version of the lines, which is replaced next: a batch that
+        # runs again after a stop must find the same ones.
+        saved = f"{star.lake.root}/_streams/{job}-groups/{batch_id}"
         old_rows = before.join(affected, "sales_order_id", "left_semi").unionByName(
             before.join(line_ids, "sales_order_detail_id", "left_semi"))
         groups = (old_rows.select("territory_id", "order_day")
                   .unionByName(staged.select("territory_id", "order_day")).distinct())
         gone = old_rows.select("sales_order_detail_id")
-        # The groups depend on the old version of the lines, which is replaced next.
-        groups = _pin(groups, star)
+        if not star.lake.fs.exists(f"{saved}/_SUCCESS"):
+            groups.write.mode("overwrite").parquet(saved)
+        groups = spark.read.schema(groups.schema).parquet(saved)
         lines_t.upsert(staged, batch_id, remove=gone.unionByName(
             staged.select("sales_order_detail_id")))
         current = lines_t.read()
@@ -211,12 +216,6 @@ def run_revenue_stream(spark: SparkSession, source_dir: str, stream_dir: str | N
     return revenue.read()
 
 
-def _pin(df: DataFrame, star: StarBuild) -> DataFrame:
-    """Materialise a small intermediate so it no longer depends on tables about to change."""
-    checkpoint_dir(star.spark)
-    return df.checkpoint(eager=True)
-
-
 def streaming_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the order-line fact current from streamed order headers and lines."""
     return run_fact_stream(spark, source_dir)

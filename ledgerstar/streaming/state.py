@@ -21,7 +21,8 @@ from ledgerstar.sources.tables import spread
 
 BATCH_PREFIX = "batch:"
 BLOCK = "key_block"
-# Keys per partition of a block-partitioned table; sessions may override it.
+LAYOUT_FILE = "_block_size"
+# Keys per partition of a block-partitioned table; the session may set it for new tables.
 BLOCK_SIZE_CONF = "spark.ledgerstar.stateBlockSize"
 DEFAULT_BLOCK_SIZE = 1_000_000
 
@@ -53,7 +54,13 @@ class KeyedTable:
         return int(build[len(BATCH_PREFIX):]) if build.startswith(BATCH_PREFIX) else -1
 
     def _block_size(self) -> int:
-        return int(self.lake.spark.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE)))
+        """Keys per block, fixed when the table is first written."""
+        file = f"{self.path}/{LAYOUT_FILE}"
+        size = self.lake.fs.read_text(file)
+        if not size:
+            size = self.lake.spark.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE))
+            self.lake.fs.write_text(file, size)
+        return int(size)
 
     def _block(self) -> Column:
         return F.floor(F.col(self.keys[0]) / F.lit(self._block_size())).cast("long")

@@ -135,3 +135,31 @@ def test_snake_case_is_idempotent_and_matches_spark(spark):
     rows = spark.createDataFrame([(n,) for n in seen], "n string").select(
         "n", snake_case_col("n").alias("s")).collect()
     assert all(r.s == snake_case(r.n) for r in rows)
+
+
+def test_rating_files_are_found_under_any_root(spark, tmp_path):
+    root = tmp_path / "in +x" / "ratings" / "ratings"
+    (root / "ratings").mkdir(parents=True)
+    (root / "ratings" / "a.csv").write_text("productid,rating_product,rating_overall,rating_date\n1000,4,5,2014-01-02\n")
+    assert [r.source_file for r in read_rating_csvs(spark, str(root)).collect()] == ["ratings/a.csv"]
+    assert [r.source_file for r in read_rating_csvs(spark, f"file://{root}/").collect()] == ["ratings/a.csv"]
+
+
+def test_database_tables_are_asked_for_by_their_own_names(spark):
+    from ledgerstar.sources.tables import SOURCE_TABLES, extract_tables
+
+    asked = []
+
+    class Reader:
+        """Stands in for a session and its reader: answers every table with one made-up column."""
+
+        read = property(lambda self: self)
+
+        def jdbc(self, url, table, **options):
+            asked.append(table)
+            return spark.createDataFrame([(1,)], "BusinessEntityID int")
+
+    tables = extract_tables(Reader(), "jdbc:none")
+    assert "Sales.SalesOrderHeader" in asked and "Production.ProductSubcategory" in asked
+    assert set(tables) == set(SOURCE_TABLES)
+    assert tables["person"].columns == ["business_entity_id"]
