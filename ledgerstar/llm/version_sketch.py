@@ -139,7 +139,7 @@ def _following(keys: DataFrame) -> DataFrame:
     across = firsts.select("part", F.coalesce(F.lead("first").over(over_parts),
                                               F.first("first").over(everything)).alias("across"))
     return (ranged.withColumn("next", F.lead("key").over(inside)).join(across, "part")
-            .select("key", "n_chars", F.coalesce("next", "across").alias("next")))
+            .select("id", "key", "n_chars", F.coalesce("next", "across").alias("next")))
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
@@ -155,13 +155,14 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.struct(F.xxhash64("doc_id", text).alias("k1"), F.xxhash64(F.lit(1), "doc_id", text).alias("k2"))
-    texts = docs.select(F.col("doc_id").alias("id"), key.alias("key"), text.alias("text"))
-    keys = texts.select("id", "key", F.length("text").alias("n_chars"))
+    # Both joins below read the same two columns, so Spark shuffles the texts once for both.
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    keys = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.length(text).alias("n_chars"))
     distinct = _following(keys.distinct())
     if keys.count() > distinct.count():
         texts = texts.dropDuplicates(["key"])
-    given = (texts.join(distinct.select(F.col("next").alias("key"), F.col("key").alias("to"), "n_chars"), "key")
-             .select(F.col("to").alias("key"), F.col("n_chars"),
+    given = (texts.join(distinct.select(F.col("next").alias("key"), F.col("key").alias("to"), "id", "n_chars"), "key")
+             .select(F.col("to").alias("key"), "id", F.col("n_chars"),
                      F.expr("substring(text, 1, n_chars div 3)").cast("string").alias("given"),
                      paragraph_digests(F.col("text")).alias("next")))
     edited = F.concat(F.expr("substring(text, 1, n_chars - n_chars div 3)"), F.col("given"))
