@@ -63,27 +63,45 @@ class TemplateWords(dict):
         return code
 
 
-def template_windows(words: list[str], memo: TemplateWords, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every window of ``size`` template words, and which words are slots.
+def template_windows(words: list[str], memo: TemplateWords, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``size`` template words: first word, hash, and the slots' places in ``words``.
 
-    A capital makes a word a name only inside a sentence.
+    A capital makes a word a name inside a sentence.  At the start of one it
+    may be either, so windows are given in both forms.  The places have a row
+    per window, with -1 for words that are not slots.
     """
-    codes = np.fromiter(map(memo.__getitem__, words), dtype=np.uint64, count=len(words))
+    count = len(words)
+    # One more word stands for the end of the text.
+    codes = np.zeros(count + 1, dtype=np.uint64)
+    codes[:count] = np.fromiter(map(memo.__getitem__, words), dtype=np.uint64, count=count)
     kinds, ends = codes & np.uint64(3), (codes & np.uint64(4)) > 0
-    begins = np.concatenate(([True], ends[:-1]))[:len(words)]
-    kinds[(kinds == NAME) & begins] = WORD
-    slots = kinds > 0
-    template = np.where(slots, kinds, codes & ~np.uint64(7))
-    count = max(len(words) - size + 1, 0)
-    hashes = np.zeros(count, dtype=np.uint64)
-    for i in range(size):
-        hashes = (hashes ^ template[i:i + count]) * MULTIPLIER
+    either = (kinds == NAME) & np.concatenate(([True], ends[:-1]))
+    literal = codes & ~np.uint64(7)
+    template = np.where(kinds > 0, kinds, literal)
+    slot = np.where(kinds > 0, np.arange(count + 1), -1)
+    following = np.minimum(np.arange(1, count + 2), count)
+    at = first = np.arange(count)
+    hashes, places = np.zeros(count, dtype=np.uint64), []
+    for _ in range(size):
+        both = np.flatnonzero(either[at])
+        as_word = at[both]
+        hashes = np.concatenate((hashes, hashes[both])) ^ np.concatenate((template[at], literal[as_word]))
+        hashes *= MULTIPLIER
         hashes ^= hashes >> np.uint64(29)
-    return hashes.view(np.int64), slots
+        places = [np.concatenate((p, p[both])) for p in places]
+        places.append(np.concatenate((slot[at], np.full(len(both), -1))))
+        first = np.concatenate((first, first[both]))
+        last = np.concatenate((at, as_word))
+        at = np.concatenate((following[at], as_word + 1))
+    whole = np.flatnonzero(last < count) if count else first
+    return first[whole], hashes[whole].view(np.int64), np.stack(places, axis=1)[whole]
 
 
 def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFrame:
-    """(id, length, position, window, slots) for windows among ``wanted``, or all."""
+    """(id, length, position, window, slots) for windows among ``wanted``, or all.
+
+    ``length`` is the number of positions at which a window begins.
+    """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,15 +115,17 @@ def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFram
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = (text.as_py() or "").split()
-                hashes, slots = template_windows(words, memo, size)
-                places = np.arange(len(hashes))
-                if shared is not None:
-                    places = places[table[hashes & 0x3FFFFF]]
-                    at = np.searchsorted(shared.value, hashes[places])
-                    places = places[shared.value[np.minimum(at, len(shared.value) - 1)] == hashes[places]]
-                for p in places.tolist():
-                    values = [words[p + i].strip(OUTER).lower() if slots[p + i] else None for i in range(size)]
-                    rows.append((key, len(hashes), p, int(hashes[p]), values))
+                first, hashes, places = template_windows(words, memo, size)
+                if shared is None:
+                    length, chosen = len(np.unique(first)), np.arange(len(first))
+                else:
+                    length, chosen = None, np.flatnonzero(table[hashes & 0x3FFFFF])
+                    at = np.searchsorted(shared.value, hashes[chosen])
+                    chosen = chosen[shared.value[np.minimum(at, len(shared.value) - 1)] == hashes[chosen]]
+                for position, window, slots in zip(first[chosen].tolist(), hashes[chosen].tolist(),
+                                                   places[chosen].tolist()):
+                    values = [words[p].strip(OUTER).lower() if p >= 0 else None for p in slots]
+                    rows.append((key, length, position, window, values))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(),

@@ -122,6 +122,21 @@ def test_reworded_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(0, 7, False), (1, 7, True)}
 
 
+def matches(spark, items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    """(text, item) for every item found in a text."""
+    found = benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_names_at_sentence_starts_are_slots(spark):
+    items = ["Ann has 5 apples. Ann gives Bob 2 apples. How many apples does Ann have left?",
+             "Ann ran 5 km today", "What is the longest river here?"]
+    texts = [items[0].replace("Ann", "Eve"), "Bob ran 7 miles today", "Some Rivers " + items[2],
+             "he asked what is the longest river here?"]
+    assert matches(spark, items, texts) == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
 def test_personal_data_base_spans(spark):
     # All addresses and numbers are made up for the test.
     text = "é mail a.b@x.org, call +1 (555) 010-9999; 10.0.0.300 10.0.0.3; card 4111 1111 1111 1111."
