@@ -4,17 +4,18 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, so "Ann ran 5 km" and "Bob ran 7 miles" look alike.  Windows of
 template words are hashed and joined with the benchmark's.  What the
 placeholders stood for is then compared: a copied question maps each of its
-values to one value in the document, a chance likeness of templates does not.
+names and units to one in the document, a chance likeness of templates does not.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -135,14 +136,39 @@ def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFram
     return texts.mapInArrow(run, "id long, length long, position long, window long, slots array<string>")
 
 
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each passage the windows whose slots agree with the rest of it, and those with equal slots.
+
+    Where a name or unit of the item meets several values, the most frequent
+    one counts.  Equal numbers may well be separate quantities, so each number
+    may change by itself.
+    """
+    memo = TemplateWords()
+    for batch in batches:
+        covered, equal = [], []
+        for passage in batch.column(4).to_pylist():
+            windows = [(position, [tuple(pair.values()) for pair in values])
+                       for position, values in map(dict.values, passage)]
+            met = Counter(pair for _, values in windows for pair in values if memo[pair[0]] & 3 != NUMBER)
+            # The most frequent value comes last and stays.
+            usual = dict(sorted(met, key=lambda pair: (met[pair], pair)))
+            equal.append([at for at, values in windows if all(old == new for old, new in values)])
+            covered.append(equal[-1] + [at for at, values in windows
+                                        if all(usual.get(old, new) == new for old, new in values)])
+        positions = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(covered, positions), pa.array(equal, positions)],
+                                         names=["id", "item_id", "windows", "covered", "equal"])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 5,
                       min_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, reworded) for each benchmark item found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Similarity
     is the share of the item's template windows that the document has in
-    order, with every slot value of the item standing for one value in the
-    document; ``reworded`` tells that some values differ.  Items shorter than
+    order, either with equal slot values or with every name and unit of the
+    item standing for one in the document; ``reworded`` tells that some values
+    differ.  Items shorter than
     a window can't be told from ordinary text and match nothing, as do null
     and empty texts.  Rows that share an id are searched together.
 
@@ -168,14 +194,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         "shift", F.col("position") - F.col("item_position"))
     values = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"].isNotNull())
     passages = (pairs.withColumn("values", values).groupBy("id", "item_id", "windows", "shift")
-                .agg(F.collect_set("item_position").alias("covered"),
-                     F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
-    one_to_one = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
-    reworded = F.exists("values", lambda v: v["item_slots"] != v["slots"])
-    return (passages.where(one_to_one).withColumn("reworded", reworded)
-            .groupBy(F.col("id").alias("doc_id"), "item_id", "windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
-                 F.max("reworded").alias("reworded"))
+                .agg(F.collect_set(F.struct("item_position", "values")).alias("found")))
+
+    def count(name: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+    return (passages.mapInArrow(_agreeing, "id long, item_id long, windows long, covered array<long>, equal array<long>")
+            .groupBy(F.col("id").alias("doc_id"), "item_id", "windows").agg(count("covered"), count("equal"))
+            .withColumn("reworded", F.col("equal") < F.col("covered"))
             .withColumn("similarity", F.col("covered") / F.col("windows"))
             .where(F.col("similarity") >= min_similarity)
             .select("doc_id", "item_id", "similarity", "reworded"))

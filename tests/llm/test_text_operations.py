@@ -137,6 +137,13 @@ def test_names_at_sentence_starts_are_slots(spark):
     assert matches(spark, items, texts) == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_one_odd_value_costs_only_its_windows(spark):
+    copied = f"{prose(20, 30)} 5 {prose(21, 30)} Ann {prose(22, 30)} 5 {prose(23, 30)} Ann {prose(24, 30)}"
+    sums = "Tom has 5 apples and 5 pears in the basket and eats none of them"
+    texts = [copied.replace("5", "6", 1), copied.replace("Ann", "Eve", 1), sums.replace("5", "3", 1).replace("5", "7")]
+    assert matches(spark, [copied, sums], texts) == {(0, 0), (1, 0), (2, 1)}
+
+
 def test_personal_data_base_spans(spark):
     # All addresses and numbers are made up for the test.
     text = "é mail a.b@x.org, call +1 (555) 010-9999; 10.0.0.300 10.0.0.3; card 4111 1111 1111 1111."
