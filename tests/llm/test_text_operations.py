@@ -144,6 +144,13 @@ def test_one_odd_value_costs_only_its_windows(spark):
     assert matches(spark, [copied, sums], texts) == {(0, 0), (1, 0), (2, 1)}
 
 
+def test_spelt_and_joined_numbers_and_long_names_are_slots(spark):
+    item = "the train to town takes three hours when Ann drives it for 30km and stops there to rest a bit more"
+    texts = [item.replace("three", "seven"), item.replace("30km", "45 miles"), item.replace("Ann", "Mary Smith"),
+             item.replace("three", "twenty two").replace("30km", "nine-mile")]
+    assert matches(spark, [item], texts) == {(0, 0), (1, 0), (2, 0), (3, 0)}
+
+
 def test_personal_data_base_spans(spark):
     # All addresses and numbers are made up for the test.
     text = "é mail a.b@x.org, call +1 (555) 010-9999; 10.0.0.300 10.0.0.3; card 4111 1111 1111 1111."
