@@ -9,7 +9,7 @@ article that read like text are kept with it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ TOKEN = re.compile(
 # Elements that never hold the article's text.
 LEFT_OUT = frozenset("""
 head title script style noscript template iframe object svg canvas audio video
-nav header footer aside menu dialog form button select textarea label
+nav header footer aside menu dialog button select textarea label
 """.split())
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe"))
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,14 +34,16 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption t
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}, "option": {"option"}}
 # Words in an element's class or id that mark page furniture.
-FURNITURE = re.compile(r"""(?<![\w-])(?!(?:no|has|with|without)[-_])(?:\w+[-_])*?
-    (?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|
+WORDS = r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|
     header|footer|masthead|comments?|disqus|respond|cookies?|consent|notice|popup|modal|overlay|
-    share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|pagination|pager)
-    (?![^\s"'_-])""", re.I | re.X)
+    share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|pagination|pager)"""
+FURNITURE = re.compile(rf"""(?<![\w-])(?!(?:no|has|with|without)[-_])(?:\w+[-_])*?{WORDS}(?![^\s"'_-])""", re.I | re.X)
+# Such a word by itself, not as part of a name like header-fixed.
+PLAINLY = re.compile(rf"""(?<![^\s"']){WORDS}(?![^\s"'])""", re.I | re.X)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
+ARTICLES = frozenset(("main", "article"))
 
 
 class Block:
@@ -53,13 +55,22 @@ class Block:
         self.element, self.parts, self.links = element, [], 0
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in LEFT_OUT:
-        return True
-    if not attributes or tag in WHOLE_PAGE:
-        return False
-    return bool(HIDDEN.search(attributes)
-                or any(FURNITURE.search(name.strip("\"'")) for name in NAMES.findall(attributes)))
+def _is_left_out(tag: str, attributes: str) -> bool:
+    return tag in LEFT_OUT or bool(attributes) and tag not in WHOLE_PAGE and bool(HIDDEN.search(attributes))
+
+
+def _wrapping_share(tag: str, attributes: str) -> float:
+    """The share of the page's points above which an element that looks like furniture wraps the page instead.
+
+    0 for elements that don't look like furniture.  Long comments outweigh many
+    an article, so an element named plainly has to hold nearly everything.
+    """
+    if tag in WHOLE_PAGE:
+        return 0
+    names = [name.strip("\"'") for name in NAMES.findall(attributes)] if attributes else []
+    if any(FURNITURE.search(name) for name in names):
+        return 0.9 if any(PLAINLY.search(name) for name in names) else 0.5
+    return 0.5 if tag == "form" else 0
 
 
 def _end_before(tag: str, stack: list[int], tags: list[str]) -> None:
@@ -71,12 +82,13 @@ def _end_before(tag: str, stack: list[int], tags: list[str]) -> None:
         place -= 1
 
 
-def read_page(html: str) -> tuple[list[Block], list[int], list[str]]:
-    """The text blocks in page order, and each element's parent and tag.
+def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, float]]:
+    """The text blocks in page order, each element's parent and tag, and what looks like furniture.
 
-    Unclosed elements end as browsers end them.  Furniture is skipped whole.
+    Unclosed elements end as browsers end them.  Elements that never hold the
+    article are skipped whole.
     """
-    parents, tags, blocks = [-1], ["html"], []
+    parents, tags, blocks, doubtful = [-1], ["html"], [], {}
     stack, skipped_from, link_depth = [0], None, 0
     block, at, end = None, 0, len(html)
     while at <= end:
@@ -115,8 +127,11 @@ def read_page(html: str) -> tuple[list[Block], list[int], list[str]]:
                 skipped_from = None
             parents.append(stack[-1])
             tags.append(tag)
-            if skipped_from is None and _is_furniture(tag, attributes):
-                skipped_from = len(stack)
+            if skipped_from is None:
+                if _is_left_out(tag, attributes):
+                    skipped_from = len(stack)
+                elif share := _wrapping_share(tag, attributes):
+                    doubtful[len(tags) - 1] = share
             stack.append(len(tags) - 1)
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b", re.I).search(html, at)
@@ -129,7 +144,39 @@ def read_page(html: str) -> tuple[list[Block], list[int], list[str]]:
             link_depth = sum(tags[e] == "a" for e in stack)
         elif closing:
             link_depth = link_depth and sum(tags[e] == "a" for e in stack)
-    return blocks, parents, tags
+    return blocks, parents, tags, doubtful
+
+
+def _inside(element: int, elements: Container[int], parents: list[int]) -> bool:
+    while element >= 0 and element not in elements:
+        element = parents[element]
+    return element >= 0
+
+
+def _furniture(points: list[tuple[int, float]], parents: list[int], tags: list[str],
+               doubtful: dict[int, float]) -> set[int]:
+    """The elements of ``doubtful`` that don't wrap the article.
+
+    ``points`` has each block's element and points.  The article is the main or
+    article element with the most points.  Pages without one, or with more text
+    in the clear than in an article that may be a comment, are judged by the
+    share of all points.
+    """
+    held = [0.0] * len(parents)
+    for element, value in points:
+        held[element] += value
+    # Parents come before their children.
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    clear = sum(value for element, value in points if not _inside(element, doubtful, parents))
+    article = max((e for e, tag in enumerate(tags) if tag in ARTICLES), key=lambda e: (held[e], -e), default=-1)
+    if article < 0 or _inside(article, doubtful, parents) and held[article] < clear:
+        return {e for e, share in doubtful.items() if held[e] <= share * held[0]}
+    around = set()
+    while article >= 0:
+        around.add(article)
+        article = parents[article]
+    return doubtful.keys() - around
 
 
 def main_text(html: str | None) -> str:
@@ -139,11 +186,16 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    blocks, parents, tags = read_page(html)
+    blocks, parents, tags, doubtful = read_page(html)
     texts = [" ".join("".join(block.parts).split()) for block in blocks]
+    worth = [(1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(block.links / max(len(text), 1), 1))
+             for block, text in zip(blocks, texts)]
+    if doubtful:
+        furniture = _furniture([(b.element, points) for b, points in zip(blocks, worth)], parents, tags, doubtful)
+        kept_blocks = [i for i, block in enumerate(blocks) if not _inside(block.element, furniture, parents)]
+        blocks, texts, worth = ([column[i] for i in kept_blocks] for column in (blocks, texts, worth))
     score, size, links = {}, {}, {}
-    for block, text in zip(blocks, texts):
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(block.links / max(len(text), 1), 1))
+    for block, text, points in zip(blocks, texts, worth):
         element, share = block.element, 0
         if tags[element] not in PARAGRAPHS:
             share = 1

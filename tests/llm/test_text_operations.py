@@ -67,6 +67,19 @@ def test_main_text_leaves_furniture_out():
     assert main_text("plain text") == "plain text"
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    text = "<p>One, two, three</p><p>Four, five</p>"
+    for wrapper in ('div class="content-with-sidebar"', 'div id="page" class="header-fixed"', 'div class="nav-open"',
+                    'form action="/"', 'section class="sidebar"'):
+        tag = wrapper.split()[0]
+        for inner in (text, f"<article>{text}</article>"):
+            page = f'<body><{wrapper}>{inner}<div class="ad"><p>Buy, now</p></div></{tag}><footer>us</footer></body>'
+            assert main_text(page) == "One, two, three Four, five"
+    comments = "<div id=comments>" + "<p>Yes, no, well, maybe</p>" * 5 + "</div>"
+    for page in (comments, "<div id=comments><article><p>Yes</p></article></div>"):
+        assert main_text(f"<div>{text}</div>{page}") == "One, two, three Four, five"
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.sort(np.random.default_rng(0).integers(1, 101, 400))[::-1]
     for rule in ("norm", "dot"):
