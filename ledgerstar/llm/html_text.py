@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, discounted by the
 share of its text that is links, and passes them to its ancestors, the nearer
-the more.  The element with the most points is the article; neighbours of the
-article that read like text are kept with it.
+the more.  The element with the most points is the article, or all of the article
+or main element that it lies in; neighbours of the article that read like text
+are kept with it.
 """
 
 from __future__ import annotations
@@ -213,6 +214,12 @@ def main_text(html: str | None) -> str:
 
     best = max(score, key=lambda e: (score[e] * (1 - link_density(e)) * (1.5 if tags[e] in WHOLE_PAGE
                                                                         and tags[e][0] in "am" else 1), -e))
+    threshold = 0.2 * score[best]
+    # An article or main element around the best one is kept whole.
+    around = best
+    while around >= 0 and tags[around] not in ARTICLES:
+        around = parents[around]
+    best = around if around >= 0 else best
     kept: dict[int, bool] = {best: True}
 
     def belongs(element: int) -> bool:
@@ -222,7 +229,7 @@ def main_text(html: str | None) -> str:
             path.append(element)
             if parents[element] == parents[best]:
                 kept[element] = link_density(element) < 0.3 and (
-                    tags[element] in PARAGRAPHS or score.get(element, 0) >= 0.2 * score[best])
+                    tags[element] in PARAGRAPHS or score.get(element, 0) >= threshold)
                 break
             element = parents[element]
         result = element >= 0 and kept[element]

@@ -80,6 +80,13 @@ def test_wrappers_named_like_furniture_keep_the_article():
         assert main_text(f"<div>{text}</div>{page}") == "One, two, three Four, five"
 
 
+def test_short_parts_of_an_article_are_kept():
+    long = "<p>One, two, three, four, five, six</p>" * 10
+    for tag in ("article", "main"):
+        page = f"<{tag}><div><h1>Title</h1></div><div>{long}</div><div><p>The end</p></div></{tag}>"
+        assert main_text(page) == " ".join(["Title", *["One, two, three, four, five, six"] * 10, "The end"])
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.sort(np.random.default_rng(0).integers(1, 101, 400))[::-1]
     for rule in ("norm", "dot"):
