@@ -37,8 +37,8 @@ zero one two three four five six seven eight nine ten eleven twelve thirteen fou
 eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion trillion
 """.split())
 # A number joined to its unit, as in 5km, 30-minute and three-day.
-JOINED = re.compile(rf"""(\W*(?:[\d.,]*\d(?=-?[a-z])|(?:{"|".join(NUMBER_WORDS)})(?=-)))-?((?:{"|".join(UNITS)})\b.*)""",
-                    re.I | re.S)
+JOINED = re.compile(rf"""(\W*(?:[\d.,]*\d(?=-?[a-z])|(?:{"|".join(NUMBER_WORDS)})(?=-)))
+                    -?((?:{"|".join(UNITS)})\b.*)""", re.I | re.S | re.X)
 OUTER = ".,;:!?\"'()[]{}«»“”‘’…"
 WINDOWS_AT_ONCE = 2_000_000
 WORDS_AT_ONCE = 1 << 16
@@ -249,7 +249,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
     def count(name: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    return (passages.mapInArrow(_agreeing, "id long, item_id long, windows long, covered array<long>, equal array<long>")
+    return (passages.mapInArrow(_agreeing, "id long, item_id long, windows long, covered array<long>, "
+                                           "equal array<long>")
             .groupBy(F.col("id").alias("doc_id"), "item_id", "windows").agg(count("covered"), count("equal"))
             .withColumn("reworded", F.col("equal") < F.col("covered"))
             .withColumn("similarity", F.col("covered") / F.col("windows"))
