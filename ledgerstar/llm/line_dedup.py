@@ -54,7 +54,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         near.join(exact, "line_key").select("line_key", "first_id")), "widespread-lines")
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, text: str = "text",
+def remove_widespread_lines(docs: DataFrame, min_sites: int = 5, text: str = "text",
                             site: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with every widespread line taken out of all documents but the first.
 

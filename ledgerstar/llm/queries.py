@@ -60,7 +60,7 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def remove_site_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sites carry."""
+    """Every document without the lines that five or more sites carry."""
     cleaned = remove_widespread_lines(table(spark, source_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -57,6 +57,13 @@ def test_lines_on_many_sites_stay_in_the_first_document_only(spark):
     assert result[8] is None and result[9] == "" and result[10] == "Only once"
 
 
+def test_lines_on_five_sites_are_widespread(spark):
+    rows = [(i, f"Own {i}\nOn five sites" + "\nOn four sites" * (i < 4), f"s{i}") for i in range(5)]
+    result = remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in result.collect()} == {
+        0: rows[0][1], **{i: f"Own {i}\nOn four sites" for i in range(1, 4)}, 4: "Own 4"}
+
+
 def test_main_text_leaves_furniture_out():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="sidebar"><p>Other, things, here</p></div><article><h1>Head &amp; tail</h1><p>One,&nbsp; two
