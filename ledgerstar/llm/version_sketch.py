@@ -150,8 +150,10 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     document in descending order of doc_id.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, and near_edited and
     near_next: the share of digests in common with the edited text and with
-    the next document, 1 for two empty texts.  Rows alike in doc_id and text
-    give one row.
+    the next document, 1 for two empty texts.  The fingerprints returned only
+    tell whether two texts have the same digests: they are too small to recover
+    differences from, so the shares come from larger tables made for each pair.
+    Rows alike in doc_id and text give one row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     key = F.struct(F.xxhash64("doc_id", text).alias("k1"), F.xxhash64(F.lit(1), "doc_id", text).alias("k2"))
