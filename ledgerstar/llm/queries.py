@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontaminate import benchmark_matches
+from ledgerstar.llm.exact_copies import mark_copies
 from ledgerstar.llm.html_text import extract_main_text
 from ledgerstar.llm.line_dedup import remove_widespread_lines
 from ledgerstar.llm.packing import pack_sequences
@@ -124,3 +125,8 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def fingerprint_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to an edited version and to the next document."""
     return compare_with_edited(table(spark, source_dir, "documents"))
+
+
+def mark_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with an equal text."""
+    return mark_copies(table(spark, source_dir, "documents"))
