@@ -27,7 +27,9 @@ def jobs() -> dict:
         "streaming_fact_sales": orders.streaming_fact_sales,
         "streaming_daily_territory_revenue": orders.streaming_daily_territory_revenue,
         "streaming_rate_updates": rates.streaming_rate_updates,
+        "refresh_fact": incremental.refresh_fact,
         "incremental_fact_merge": incremental.incremental_fact_merge,
+        "restate_fact_for_revised_rates": incremental.restate_fact_for_revised_rates,
     })
     return found
 

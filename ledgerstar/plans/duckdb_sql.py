@@ -712,6 +712,17 @@ STREAMING_DAILY_TERRITORY_REVENUE_SQL = _q("""
 SELECT territory_id, order_date AS order_day, count(*) AS lines,
        CAST(sum(line_total) AS DECIMAL(38,4)) AS revenue_usd
 FROM stg_sales_order GROUP BY 1, 2""")
+# Rates known at first, then all of them.
+_FACT_BEFORE = BUILD_FACT_SALES_SQL.replace("WITH ", """WITH rate_response AS (
+  SELECT * FROM main.rate_response WHERE fetched_at <= TIMESTAMP '2014-07-03 00:00:00'), """, 1)
+RESTATE_FACT_FOR_REVISED_RATES_SQL = f"""
+SELECT sales_fact_key, o.order_date_key, o.usd_pln_rate AS old_usd_pln_rate, n.usd_pln_rate AS new_usd_pln_rate,
+       o.rate_change_direction AS old_rate_change_direction, n.rate_change_direction AS new_rate_change_direction,
+       o.line_total_pln AS old_line_total_pln, n.line_total_pln AS new_line_total_pln,
+       CAST(n.line_total_pln - o.line_total_pln AS DECIMAL(19,4)) AS change_pln
+FROM ({_FACT_BEFORE}) o JOIN ({BUILD_FACT_SALES_SQL}) n USING (sales_fact_key)
+WHERE (o.usd_pln_rate, o.rate_change_direction, o.line_total_pln)
+      IS DISTINCT FROM (n.usd_pln_rate, n.rate_change_direction, n.line_total_pln)"""
 STREAMING_RATE_UPDATES_SQL = PUBLISHED_RATES_BY_CURRENCY_SQL
 STREAMING_FACT_SALES_SQL = BUILD_FACT_SALES_SQL
 INCREMENTAL_FACT_MERGE_SQL = BUILD_FACT_SALES_SQL

@@ -98,6 +98,14 @@ FACT_COLUMNS = [
 ]
 
 
+# The fact is split by the month of the order date, as 201203.
+ORDER_MONTH = "order_month"
+
+
+def with_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(ORDER_MONTH, F.floor(F.col("order_date_key") / 100).cast("int"))
+
+
 def fact_rows(lines: DataFrame, days: DataFrame) -> DataFrame:
     """Fact rows of order lines given the per-day table (broadcast when bounded).
 

@@ -9,6 +9,10 @@ rebuilds exactly the tables that are missing or stale, in dependency
 order, which is what a restarted refresh needs, and ``force=True``
 rebuilds unconditionally (the nightly full refresh).
 
+Order headers and lines are landed in matching buckets of the order id, so that
+joining them moves no rows.  The order-line fact is split by order month: reports
+on a period read its months only, and updates rewrite the months they touch.
+
 Layers: ``raw`` (landed copies), ``staging`` (cleaned models), ``main``
 (the star) and ``quarantine`` (rows set aside by validation).
 """
@@ -27,13 +31,18 @@ from ledgerstar.plans import history, marts, staging
 from ledgerstar.session import lake_root
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import Lake, build_id
+from ledgerstar.sources.naming import snake_case_columns
 from ledgerstar.sources.ratings import DEFAULT_PATTERN, read_rating_csvs, select_rating_rows
 from ledgerstar.sources.tables import (RATES_TABLE, RATINGS_TABLE, SOURCE_TABLES, read_source,
                                        source_path, spread)
 
-BUILD_VERSION = "3"
+BUILD_VERSION = "4"
 RAW, STAGING, MAIN, QUARANTINE = "raw", "staging", "main", "quarantine"
 LANDED_RATES = "exchange_rate"
+# Tables dealt out by order id, into as many buckets as the session says.
+BY_ORDER = {"sales_order_header", "sales_order_detail"}
+BUCKETS_CONF = "spark.ledgerstar.orderBuckets"
+BUCKETS_PER_CORE = 4
 
 STAGING_MODELS = ["stg_product", "stg_salesperson", "stg_territory", "stg_sales_order",
                   "stg_date", "stg_exchange_rate"]
@@ -118,18 +127,25 @@ class StarBuild:
     (default: today), ``currency`` the rate currency of the fact, and
     ``rating_pattern`` which rating files are landed: from the CSV files under
     ``rating_root``, or else from the source folder's table of rows already read.
+    Without either, ratings come from where they were landed from last.  With
+    ``rates_until``, rate responses fetched later are left out.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, lake: Lake | None = None,
                  as_of: _dt.date | str | None = None, currency: str = "USD",
-                 rating_pattern: str = DEFAULT_PATTERN, rating_root: str | None = None):
+                 rating_pattern: str | None = None, rating_root: str | None = None,
+                 rates_until: _dt.datetime | str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.lake = lake or Lake(spark, lake_root(spark, self.source_dir))
         self.as_of = str(as_of) if as_of is not None else str(today_utc())
         self.currency = currency
-        self.rating_pattern = rating_pattern
+        if rating_pattern is None and rating_root is None:
+            landed = self.lake.about(RAW, RATINGS_TABLE)
+            rating_pattern, rating_root = landed.get("rating_pattern"), landed.get("rating_root")
+        self.rating_pattern = rating_pattern or DEFAULT_PATTERN
         self.rating_root = rating_root
+        self.rates_until = rates_until
         self._expected: dict[tuple[str, str], str] = {}
         self._locks: dict[tuple[str, str], threading.Lock] = {}
         self._guard = threading.Lock()
@@ -143,16 +159,24 @@ class StarBuild:
             return [self.currency]
         if name == RATINGS_TABLE:
             return [self.rating_pattern]
+        if name == LANDED_RATES and self.rates_until:
+            return [self.rates_until]
         return []
 
+    def _files(self, name: str) -> str:
+        """What a landed table's files are like now; ratings stay current when their files are cleared away."""
+        if name != RATINGS_TABLE or not self.rating_root:
+            return self.lake.fs.fingerprint(source_path(self.source_dir, name))
+        found = self.lake.fs.fingerprint(self.rating_root)
+        return found if found != "missing" else self.lake.about(RAW, name).get("rating_files", found)
+
     def expected_build(self, layer: str, name: str) -> str:
         key = (layer, name)
         if key not in self._expected:
             if key in INPUTS:
                 deps = [self.expected_build(*d) for d in INPUTS[key]]
             else:
-                from_files = self.rating_root if name == RATINGS_TABLE else None
-                deps = [self.lake.fs.fingerprint(from_files or source_path(self.source_dir, name))]
+                deps = [self._files(name)]
             self._expected[key] = build_id(BUILD_VERSION, layer, name, self._params(layer, name), deps)
         return self._expected[key]
 
@@ -177,9 +201,28 @@ class StarBuild:
                 return int(self.lake.rows(layer, name) or 0)
             for dep in INPUTS.get((layer, name), []):
                 self.ensure(*dep)
-            df = self.compute(layer, name)
-            return self.lake.publish(df, layer, name, build=self.expected_build(layer, name),
-                                     as_of=self.as_of)
+            return self.publish(self.compute(layer, name), layer, name)
+
+    def publish(self, df: DataFrame, layer: str, name: str) -> int:
+        """Publish ``df`` as the table that the current inputs call for, in the table's layout."""
+        layout, facts = {}, {"as_of": self.as_of}
+        if layer == RAW and name in BY_ORDER:
+            cores = self.spark.sparkContext.defaultParallelism
+            most = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), BUCKETS_PER_CORE * cores)
+            layout["buckets"] = "sales_order_id", int(self.spark.conf.get(BUCKETS_CONF, str(most)))
+        if layer == RAW and name == RATINGS_TABLE:
+            facts |= {"rating_pattern": self.rating_pattern, "rating_root": self.rating_root,
+                      "rating_files": self._files(name)}
+        if (layer, name) == (MAIN, "fact_sales"):
+            df, layout["split"] = marts.with_month(df), marts.ORDER_MONTH
+            facts |= self.loaded()
+        return self.lake.publish(df, layer, name, build=self.expected_build(layer, name), **layout, **facts)
+
+    def loaded(self) -> dict[str, str]:
+        """How far the landed orders and rates go: what a fact built from them holds."""
+        changed = [self.lake.read(RAW, name).agg(F.max("modified_date")).first()[0] for name in sorted(BY_ORDER)]
+        return {"loaded_to": str(max(filter(None, changed), default="")),
+                "loaded_rates": self.expected_build(RAW, LANDED_RATES)}
 
     def compute(self, layer: str, name: str) -> DataFrame:
         """The DataFrame of a table from its (published) inputs."""
@@ -191,15 +234,17 @@ class StarBuild:
     def _land(self, name: str) -> DataFrame:
         if name == LANDED_RATES:
             responses = self.lake.read(RAW, RATES_TABLE)
+            if self.rates_until:
+                responses = responses.where(F.col("fetched_at") <= F.lit(str(self.rates_until)).cast("timestamp_ntz"))
             R.check_statuses(responses)
             R.check_bodies(responses)
             return R.flatten_rates(responses)
         if name == RATINGS_TABLE and self.rating_root:
             return read_rating_csvs(self.spark, self.rating_root, self.rating_pattern)
-        df = read_source(self.spark, self.source_dir, name)
+        df = snake_case_columns(read_source(self.spark, self.source_dir, name))
         if name == RATINGS_TABLE:
             df = select_rating_rows(df, self.rating_pattern)
-        return spread(df)
+        return df if name in BY_ORDER else spread(df)
 
     def _raw(self, name: str) -> DataFrame:
         return self.lake.read(RAW, name)
@@ -270,8 +315,7 @@ class StarBuild:
 
     def land_tables(self, tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
         """Land ``tables``, such as those that ``extract_tables`` reads from a database."""
-        rows = run_parallel([lambda t=t: self.lake.publish(tables[t], RAW, t, build=self.expected_build(RAW, t))
-                             for t in tables])
+        rows = run_parallel([lambda t=t: self.publish(tables[t], RAW, t) for t in tables])
         return list(zip(tables, rows))
 
     def land_ratings(self, force: bool = True) -> int:
@@ -294,9 +338,8 @@ class StarBuild:
         """
         windows = R.request_windows(currencies, start, end, days)
         answers = R.fetch_payloads(windows, transport, parallelism=PARALLEL_JOBS)
-        self.lake.publish(answers, RAW, RATES_TABLE, build=self.expected_build(RAW, RATES_TABLE))
-        self.lake.publish(self._land(LANDED_RATES), RAW, LANDED_RATES,
-                          build=self.expected_build(RAW, LANDED_RATES))
+        self.publish(answers, RAW, RATES_TABLE)
+        self.publish(self._land(LANDED_RATES), RAW, LANDED_RATES)
         return self.lake.read(RAW, LANDED_RATES)
 
     def build_models(self, force: bool = True,

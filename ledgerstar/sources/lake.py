@@ -6,6 +6,12 @@ half-written table, and one that has opened the old version can finish.  The
 file also names the build that produced the version; a build whose id no longer
 matches its inputs is stale and gets rebuilt.
 
+Versions are numbered.  A new one takes the lowest number that is not in use and
+has not been for a while, so that it overwrites what no reader needs any more,
+whichever process wrote it.  A table may be split into parts by a column: each
+part then has a version of its own, and an update writes only some of them.  One
+process at a time may publish a table.
+
 File-system calls go through Hadoop's ``FileSystem`` so that the same code
 works on HDFS, object stores and local disks.
 """
@@ -14,15 +20,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 BUILD_FILE = "_build"
-# The versions of each table that this process wrote and has not removed.
-_WRITTEN: dict[str, list[str]] = {}
+VERSION = "table_version"
+WHOLE = ""  # the only part of a table that isn't split
+# How many seconds a replaced version stays readable at least.
+KEEP_CONF = "spark.ledgerstar.keepReplacedFor"
+DEFAULT_KEEP = "86400"
 
 
 class FileSystem:
@@ -125,34 +136,95 @@ class Lake:
     def rows(self, layer: str, name: str) -> int | None:
         return self.about(layer, name).get("rows")
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The published version; it stays readable while the next one is published."""
-        version = self.about(layer, name).get("version")
-        path = self.path(layer, name)
-        return self.spark.read.parquet(f"{path}/{version}" if version else path)
+    def parts(self, layer: str, name: str) -> list[int]:
+        """The values that the published table is split by."""
+        return sorted(int(part) for part in self.about(layer, name).get("parts", {}) if part != WHOLE)
 
-    def publish(self, df: DataFrame, layer: str, name: str, build: str = "",
-                partition_by: Iterable[str] = (), **facts: str) -> int:
-        """Write ``df`` as the new version of a table and return its row count.
+    def read(self, layer: str, name: str, only: str | None = None) -> DataFrame:
+        """The published version; it stays readable while the next one is published.
 
-        Every version has a folder of its own.  The table's build file, written
-        last, names the version that readers get, so there is no moment without
-        a table.  ``facts`` are recorded with it.  Of the versions that this
-        process wrote, all but the last two are removed.
+        ``only`` is a condition on the column that splits the table; other
+        parts are then not read.
+        """
+        return self._open(self.about(layer, name), self.path(layer, name), only)
+
+    def _open(self, about: dict, path: str, only: str | None = None) -> DataFrame:
+        schema, split = StructType.fromJson(about["schema"]), about["split"]
+        if about["buckets"]:
+            return self._bucketed(f"{path}/{VERSION}={about['parts'][WHOLE]}", schema, **about["buckets"])
+        if not split:
+            return self.spark.read.schema(schema).parquet(f"{path}/{VERSION}={about['parts'][WHOLE]}")
+        folders = [f"{path}/{split}={part}/{VERSION}={version}" for part, version in about["parts"].items()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        whole = StructType(list(schema)).add(split, IntegerType()).add(VERSION, IntegerType())
+        df = self.spark.read.schema(whole).option("basePath", path).parquet(*folders)
+        return (df.where(only) if only else df).drop(split, VERSION)
+
+    def _bucketed(self, folder: str, schema: StructType, table: str, column: str, number: int) -> DataFrame:
+        """Bucketed files as a table, which tells Spark that equal keys lie in equal buckets."""
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+                           f"SORTED BY (`{column}`) INTO {number} BUCKETS LOCATION '{folder}'")
+        return self.spark.table(table)
+
+    def _free_version(self, about: dict, parts: Iterable[str], keep: float) -> int:
+        """The lowest version number that none of ``parts`` uses or used a short while ago."""
+        parts = set(parts)
+        taken = {version for part, version in about.get("parts", {}).items() if part in parts}
+        taken |= {version for part, version, until in about.get("replaced", []) if part in parts
+                  and until > time.time() - keep}
+        return next(number for number in range(len(taken) + 1) if number not in taken)
+
+    def publish(self, df: DataFrame, layer: str, name: str, build: str = "", split: str | None = None,
+                buckets: tuple[str, int] | None = None, only_parts: Iterable[int] | None = None,
+                keep_for: float | None = None, **facts: str) -> int:
+        """Write ``df`` as the new version of a table and return the table's row count.
+
+        ``split`` names an integer column whose values become parts of the table;
+        readers get the table without it.  With ``only_parts`` these parts are
+        replaced by ``df`` and the others stay.  ``buckets`` (column, number)
+        deals rows out by a key instead, so that tables dealt out alike are
+        joined without moving rows.  ``facts`` are recorded with the table.
+        Versions replaced less than ``keep_for`` seconds ago are not overwritten
+        (by default the session's ``spark.ledgerstar.keepReplacedFor``, a day).
         """
-        path = self.path(layer, name)
+        about, path = self.about(layer, name), self.path(layer, name)
+        old = about.get("parts", {}) if about.get("split") == split else {}
+        keep = float(self.spark.conf.get(KEEP_CONF, DEFAULT_KEEP)) if keep_for is None else keep_for
+        replaced_parts = set(old) if only_parts is None else {str(part) for part in only_parts}
+        version = self._free_version(about, replaced_parts | {WHOLE}, keep)
         token = uuid.uuid4().hex[:12]
-        version = f"version-{token}"
-        written = Observation(f"rows-{token}")
-        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
-        if cols := list(partition_by):
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{path}/{version}")
+        written, count = Observation(f"rows-{token}"), F.count(F.lit(1)).alias("rows")
+        table = f"ledgerstar_{token}"
+        if split:
+            schema = df.drop(split).schema
+            values = F.array_join(F.collect_set(F.col(split).cast("string")), ",").alias("parts")
+            out = df.observe(written, count, values).withColumn(VERSION, F.lit(version))
+            (out.hint("rebalance", split).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(split, VERSION).parquet(path))
+            new = {part: version for part in (written.get["parts"] or "").split(",") if part}
+        else:
+            schema, new = df.schema, {WHOLE: version}
+            folder = f"{path}/{VERSION}={version}"
+            if buckets:
+                column, number = buckets
+                (df.observe(written, count).repartition(number, column).write.mode("overwrite")
+                 .bucketBy(number, column).sortBy(column).option("path", folder).saveAsTable(table))
+            else:
+                df.observe(written, count).write.mode("overwrite").parquet(folder)
         rows = int(written.get["rows"])
-        self.fs.write_text(f"{path}/{BUILD_FILE}",
-                           json.dumps({"build": build, "rows": rows, "version": version, **facts}))
-        mine = _WRITTEN.setdefault(path, [])
-        mine.append(f"{path}/{version}")
-        while len(mine) > 2:
-            self.fs.delete(mine.pop(0))
+        now = time.time()
+        parts = {part: number for part, number in old.items() if part not in replaced_parts} | new
+        replaced = [entry for entry in about.get("replaced", []) if entry[2] > now - keep]
+        replaced += [[part, number, now] for part, number in about.get("parts", {}).items()
+                     if parts.get(part) != number]
+        record = {"build": build, "rows": rows, "schema": schema.jsonValue(), "split": split, "parts": parts,
+                  "buckets": {"table": table, "column": buckets[0], "number": buckets[1]} if buckets else None,
+                  "replaced": replaced, **facts}
+        if len(parts) > len(new):
+            # Rows of the parts that stay are counted from the files' footers.
+            record["rows"] = rows = self._open(record, path).count()
+        self.fs.write_text(f"{path}/{BUILD_FILE}", json.dumps(record))
         return rows

@@ -86,10 +86,9 @@ class OrderState:
         return staging.stg_sales_order(heads, lines)
 
 
-def _day_table(star: StarBuild, lines: DataFrame, currency: str = "USD") -> DataFrame | None:
+def day_table(star: StarBuild, lines: DataFrame, currency: str = "USD") -> DataFrame:
+    """Date key, rate and direction of every day from the first to the last order date of ``lines``."""
     row = lines.agg(F.min("order_date").alias("s"), F.max("order_date").alias("e")).collect()[0]
-    if row["s"] is None:
-        return None
     rates = staging.stg_exchange_rate(star.table(RAW, LANDED_RATES), row["s"], row["e"], currency)
     return rates.select(F.col("date_day").alias("full_date"), date_key("date_day").alias("date_key"),
                         "usd_pln_rate", "rate_change_direction")
@@ -97,10 +96,7 @@ def _day_table(star: StarBuild, lines: DataFrame, currency: str = "USD") -> Data
 
 def fact_for_orders(star: StarBuild, lines: DataFrame) -> DataFrame:
     """Fact rows of staging lines, with rates as of each order date."""
-    days = _day_table(star, lines)
-    if days is None:
-        return empty_fact(star.spark)
-    return marts.fact_rows(lines, days)
+    return marts.fact_rows(lines, day_table(star, lines))
 
 
 FACT_SCHEMA = ("sales_fact_key bigint, order_date_key int, product_key bigint, "
