@@ -4,9 +4,9 @@ Spark has no as-of join, so it is composed from a union and a window: the
 observations and the lookup points of one series are sorted together by
 time (observations first on ties), and each lookup point takes the last
 observation seen so far.  The window is partitioned by the series keys,
-so separate series run in parallel; the operator is meant for lookup
-sides with one row per point in time (a calendar), never for a fact
-table, which should join the filled calendar instead.
+so separate series run in parallel.  A long series is cut into ranges of time
+that run in parallel too: each range is handed the last observation of the
+ranges before it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.ordered import RANGE, hand_over, in_ranges
+
 
 def asof_join(left: DataFrame, right: DataFrame, on: str, by: Sequence[str] = (),
               right_on: str | None = None, values: Sequence[str] = (),
-              source_col: str | None = None) -> DataFrame:
+              source_col: str | None = None, long_series: bool | None = None) -> DataFrame:
     """Backward, inclusive as-of join without tolerance.
 
     Each row of ``left`` gets ``values`` of the ``right`` row with the
@@ -27,7 +29,9 @@ def asof_join(left: DataFrame, right: DataFrame, on: str, by: Sequence[str] = ()
     same ``by`` keys; NULLs when none exists.  A right row whose values
     are NULL is still an observation, so its NULLs are carried forward.
     ``source_col`` names an optional output column holding the matched
-    right time.  Right rows should be unique per (by, time).
+    right time.  Right rows should be unique per (by, time).  With
+    ``long_series`` (by default, where there are no ``by`` keys) every
+    series is spread over many tasks.
     """
     right_on = right_on or on
     by = list(by)
@@ -48,10 +52,13 @@ def asof_join(left: DataFrame, right: DataFrame, on: str, by: Sequence[str] = ()
         F.lit(None).cast(obs.schema["__obs"].dataType).alias("__obs"),
         left_struct.alias("__left"),
     )
-    w = (Window.partitionBy(*by).orderBy("__t", "__side")
+    rows, keys, earlier = obs.unionByName(points), by, F.lit(None)
+    if not by if long_series is None else long_series:
+        rows = hand_over(in_ranges(rows, [*by, "__t", "__side"]), by, "__obs", F.col("__t"), "__handed")
+        keys, earlier = [*by, RANGE], F.col("__handed")
+    w = (Window.partitionBy(*keys).orderBy("__t", "__side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = (obs.unionByName(points)
-              .withColumn("__hit", F.last("__obs", ignorenulls=True).over(w))
+    filled = (rows.withColumn("__hit", F.coalesce(F.last("__obs", ignorenulls=True).over(w), earlier))
               .where(F.col("__side") == 1))
     cols = [F.col("__left." + c).alias(c) for c in left.columns]
     cols += [F.col("__hit." + v).alias(v) for v in values]

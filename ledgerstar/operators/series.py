@@ -3,7 +3,8 @@
 All of them are window functions partitioned by the series keys, so each
 series is one sort within one task and many series run in parallel.
 They are meant for per-day series (rates, daily totals), whose size is
-bounded by the calendar rather than by the data volume.
+bounded by the calendar rather than by the data volume.  The direction of
+change also works on long series, cut into ranges that run in parallel.
 """
 
 from __future__ import annotations
@@ -13,25 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.ordered import RANGE, hand_over, in_ranges
+
 INCREASE, DECREASE, STABLE, UNKNOWN = "INCREASE", "DECREASE", "STABLE", "UNKNOWN"
 
 
 def change_direction(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
-                     out: str = "direction") -> DataFrame:
+                     out: str = "direction", long_series: bool | None = None) -> DataFrame:
     """Compare each value with the previous row's value in ``order``.
 
     INCREASE, DECREASE or STABLE; UNKNOWN for the first row of a series or
-    when either value is NULL.  The previous value is computed once.
+    when either value is NULL.  The previous value is computed once.  With
+    ``long_series`` (by default, where there are no ``by`` keys) every series
+    is spread over many tasks.
     """
-    w = Window.partitionBy(*by).orderBy(order)
-    prev = F.lag(F.col(value)).over(w)
-    df = df.withColumn("__prev", prev)
+    columns = df.columns
+    # A struct tells a NULL value from a missing row.
+    df, keys, earlier = df.withColumn("__value", F.struct(F.col(value).alias("v"))), list(by), F.lit(None)
+    if not by if long_series is None else long_series:
+        df = hand_over(in_ranges(df, [*by, order]), by, "__value", F.col(order), "__handed")
+        keys, earlier = [*by, RANGE], F.col("__handed")
+    before = F.lag("__value").over(Window.partitionBy(*keys).orderBy(order))
+    df = df.withColumn("__prev", F.coalesce(before, earlier)["v"])
     cur, p = F.col(value), F.col("__prev")
     direction = (F.when(cur.isNull() | p.isNull(), F.lit(UNKNOWN))
                  .when(cur > p, F.lit(INCREASE))
                  .when(cur < p, F.lit(DECREASE))
                  .otherwise(F.lit(STABLE)))
-    return df.withColumn(out, direction).drop("__prev")
+    return df.withColumn(out, direction).select(*dict.fromkeys([*columns, out]))
 
 
 def runs(df: DataFrame, order: str, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -723,6 +723,116 @@ SELECT sales_fact_key, o.order_date_key, o.usd_pln_rate AS old_usd_pln_rate, n.u
 FROM ({_FACT_BEFORE}) o JOIN ({BUILD_FACT_SALES_SQL}) n USING (sales_fact_key)
 WHERE (o.usd_pln_rate, o.rate_change_direction, o.line_total_pln)
       IS DISTINCT FROM (n.usd_pln_rate, n.rate_change_direction, n.line_total_pln)"""
+RECONCILE_FACT_SALES_SQL = _WITH_ALL + f"""
+, fact AS (
+  {BUILD_FACT_SALES_SQL.replace("WITH ", """WITH
+  sales_order_header AS (SELECT * FROM main.sales_order_header WHERE modified_date <= TIMESTAMP '2014-07-01'),
+  sales_order_detail AS (SELECT * FROM main.sales_order_detail WHERE modified_date <= TIMESTAMP '2014-07-01'), """, 1)}
+),
+source AS (
+  SELECT d.sales_order_detail_id AS line, COALESCE(strftime(h.order_date, '%Y-%m'), 'N/A') AS order_month,
+         h.sales_order_id IS NULL AS lost, COALESCE(h.status = 5, false) AS shipped, l.line_total
+  FROM sales_order_detail d LEFT JOIN sales_order_header h USING (sales_order_id)
+  LEFT JOIN stg_sales_order l ON l.sales_order_detail_id = d.sales_order_detail_id
+),
+entries AS (
+  SELECT order_month, 1 AS source_lines, lost::INT AS no_order_lines, (NOT lost AND NOT shipped)::INT AS unshipped_lines,
+         (shipped AND line NOT IN (SELECT sales_fact_key FROM fact))::INT AS missing_lines, 0 AS surplus_rows,
+         COALESCE(line_total, 0) AS source_usd, 0 AS fact_usd FROM source
+  UNION ALL
+  SELECT (order_date_key // 10000) || '-' || lpad((order_date_key // 100 % 100)::VARCHAR, 2, '0'), 0, 0, 0, 0,
+         (sales_fact_key NOT IN (SELECT line FROM source WHERE shipped))::INT, 0, line_total FROM fact
+)
+SELECT order_month, {", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in (
+    "source_lines", "no_order_lines", "unshipped_lines", "missing_lines", "surplus_rows"))},
+       CAST(sum(source_usd) AS DECIMAL(38,4)) AS source_usd, CAST(sum(fact_usd) AS DECIMAL(38,4)) AS fact_usd,
+       CASE WHEN sum(missing_lines) = 0 AND sum(surplus_rows) = 0 AND sum(source_usd) = sum(fact_usd)
+            THEN 'pass' ELSE 'fail' END AS status
+FROM entries GROUP BY order_month"""
+
+BUILD_FACT_ORDERS_SQL = _q("""
+SELECT h.sales_order_id, h.sales_order_number,
+       """ + ", ".join(f"CAST(strftime(h.{c}_date, '%Y%m%d') AS INTEGER) AS {c}_date_key" for c in (
+           "order", "due", "ship")) + """,
+       h.customer_id, COALESCE(h.sales_person_id, -1) AS salesperson_key, h.territory_id AS territory_key,
+       h.online_order_flag <> 0 AS online_order_flag, COALESCE(l.lines, 0) AS lines, COALESCE(l.units, 0) AS units,
+       CAST(COALESCE(l.line_total, 0) AS DECIMAL(38,4)) AS line_total,
+       """ + ", ".join(f"CAST(COALESCE(h.{c}, 0) AS DECIMAL(18,4)) AS {c}" for c in (
+           "sub_total", "tax_amt", "freight", "total_due")) + """,
+       CAST(r.rate AS DECIMAL(10,4)) AS usd_pln_rate,
+       CAST(COALESCE(ROUND(CAST(COALESCE(h.total_due, 0) AS DECIMAL(18,4)) * CAST(r.rate AS DECIMAL(10,4)), 4), 0)
+            AS DECIMAL(18,4)) AS total_due_pln
+FROM sales_order_header h LEFT JOIN (
+  SELECT sales_order_id, count(*) AS lines, CAST(sum(order_qty) AS BIGINT) AS units, sum(line_total) AS line_total
+  FROM stg_sales_order GROUP BY 1) l USING (sales_order_id)
+ASOF LEFT JOIN usd_published r ON CAST(h.order_date AS DATE) >= r.rate_date
+WHERE h.status = 5""")
+
+BUILD_SALES_CUBE_SQL = _q("""
+, flat AS (
+  SELECT f.*, d.full_date, COALESCE(p.category_name, 'N/A') AS category, COALESCE(p.subcategory_name, 'N/A') AS subcategory,
+         COALESCE(t.territory_group, 'N/A') AS area, COALESCE(t.territory_name, 'N/A') AS territory
+  FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key
+  LEFT JOIN dim_product p USING (product_key) LEFT JOIN dim_territory t USING (territory_key)
+)
+""" + " UNION ALL ".join(f"""
+SELECT {period} AS period, '{pl}' AS product_level, {cat} AS category_name, {sub} AS subcategory_name,
+       '{tl}' AS territory_level, {area} AS territory_group, {terr} AS territory_name,
+       count(DISTINCT sales_order_id) AS orders, count(*) AS lines, CAST(sum(order_qty) AS BIGINT) AS units,
+       CAST(sum(line_total) AS DECIMAL(38,4)) AS revenue_usd, CAST(sum(line_total_pln) AS DECIMAL(38,4)) AS revenue_pln
+FROM flat GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+    for period in ("'ALL'", "CAST(year(full_date) AS VARCHAR)", "'Q' || quarter(full_date) || ' ' || year(full_date)",
+                   "strftime(full_date, '%Y-%m')")
+    for pl, cat, sub in (("all", "'ALL'", "'ALL'"), ("category", "category", "'ALL'"),
+                         ("subcategory", "category", "subcategory"))
+    for tl, area, terr in (("all", "'ALL'", "'ALL'"), ("group", "area", "'ALL'"), ("territory", "area", "territory"))))
+
+GROSS_PROFIT_BY_CATEGORY_MONTH_SQL = _q(f"""
+, cost_starts AS (
+  SELECT product_id, CAST(start_date AS DATE) AS day,
+         max(struct_pack(changed := modified_date, cost := standard_cost,
+                         last := COALESCE(CAST(end_date AS DATE), DATE '9999-12-31'))) AS r
+  FROM product_cost_history GROUP BY 1, 2
+),
+costed AS (
+  SELECT l.order_date, l.line_total, l.order_qty, COALESCE(p.category_name, 'N/A') AS category_name,
+         CASE WHEN c.r.last >= l.order_date THEN c.r.cost END AS cost
+  FROM stg_sales_order l ASOF LEFT JOIN cost_starts c ON l.product_id = c.product_id AND l.order_date >= c.day
+  LEFT JOIN stg_product p ON l.product_id = p.product_id
+),
+sums AS (
+  SELECT category_name, CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(COALESCE(sum(line_total) FILTER (cost IS NOT NULL), 0) AS DECIMAL(38,4)) AS revenue_usd,
+         CAST(COALESCE(sum(order_qty * cost) FILTER (cost IS NOT NULL), 0) AS DECIMAL(38,4)) AS cost_usd,
+         count(*) FILTER (cost IS NULL) AS uncosted_lines,
+         CAST(COALESCE(sum(line_total) FILTER (cost IS NULL), 0) AS DECIMAL(38,4)) AS uncosted_revenue_usd
+  FROM costed GROUP BY 1, 2
+)
+SELECT category_name, month, revenue_usd, cost_usd, CAST(revenue_usd - cost_usd AS DECIMAL(38,4)) AS gross_profit_usd,
+       CAST({_round_div("revenue_usd - cost_usd", "revenue_usd", 2, scale_by=100)} AS DECIMAL(38,2)) AS margin_pct,
+       uncosted_lines, uncosted_revenue_usd
+FROM sums""")
+
+_LOADED = ("territory_id", "sales_quota", "bonus", "commission_pct", "sales_ytd", "sales_last_year", "modified_date")
+SALESPERSON_CHANGE_FEED_SQL = f"""
+WITH times AS (SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS n FROM (SELECT DISTINCT loaded_at FROM sales_person_load)),
+loads AS (
+  SELECT * FROM sales_person_load JOIN times USING (loaded_at)
+  QUALIFY row_number() OVER (PARTITION BY loaded_at, business_entity_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in (
+      "modified_date", "territory_id", "sales_quota", "commission_pct", "bonus", "sales_ytd", "sales_last_year"))}) = 1
+),
+pairs AS (
+  SELECT t.loaded_at, COALESCE(a.business_entity_id, b.business_entity_id) AS business_entity_id,
+         a.n AS now, b.n AS before, concat_ws(',', {", ".join(
+             f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _LOADED)}) AS changed,
+         {", ".join(f"a.{c}" for c in _LOADED)}
+  FROM loads a FULL JOIN loads b ON a.business_entity_id = b.business_entity_id AND a.n = b.n + 1
+  JOIN times t ON t.n = COALESCE(a.n, b.n + 1)
+)
+SELECT loaded_at, business_entity_id,
+       CASE WHEN before IS NULL THEN 'insert' WHEN now IS NULL THEN 'delete' ELSE 'update' END AS change,
+       CASE WHEN now IS NOT NULL AND before IS NOT NULL THEN changed END AS changed_columns, {", ".join(_LOADED)}
+FROM pairs WHERE now IS NULL OR before IS NULL OR changed <> ''"""
 STREAMING_RATE_UPDATES_SQL = PUBLISHED_RATES_BY_CURRENCY_SQL
 STREAMING_FACT_SALES_SQL = BUILD_FACT_SALES_SQL
 INCREMENTAL_FACT_MERGE_SQL = BUILD_FACT_SALES_SQL

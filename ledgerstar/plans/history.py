@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions import dates as D
 from ledgerstar.functions import measures as M
+from ledgerstar.functions.cleaning import NA
+from ledgerstar.operators.joins import broadcast_if_bounded
 from ledgerstar.plans.marts import dim_salesperson
 from ledgerstar.plans.staging import stg_salesperson
 
@@ -52,6 +54,39 @@ def territory_moves(loads: DataFrame) -> DataFrame:
                     F.col("territory_id").alias("new_territory_id")))
 
 
+LOADED_COLUMNS = ["territory_id", "sales_quota", "bonus", "commission_pct", "sales_ytd", "sales_last_year",
+                  "modified_date"]
+
+
+def salesperson_changes(loads: DataFrame) -> DataFrame:
+    """Inserts, updates and deletes that turn each load of the salesperson table into the next one.
+
+    ``changed_columns`` names what an update changed; a delete has no values.
+    """
+    found = one_row_per_load(loads, "territory_id", "sales_quota", "commission_pct", "bonus", "sales_ytd",
+                             "sales_last_year")
+    # One row for each load there ever was.
+    by_time = Window.orderBy("loaded_at")
+    times = loads.select("loaded_at").distinct().select(
+        "loaded_at", F.lag("loaded_at").over(by_time).alias("load_before"),
+        F.lead("loaded_at").over(by_time).alias("load_after"))
+    values, person = F.struct(*LOADED_COLUMNS), Window.partitionBy("business_entity_id").orderBy("loaded_at")
+    rows = (found.join(broadcast_if_bounded(times), "loaded_at")
+            .withColumn("old", F.when(F.lag("loaded_at").over(person) == F.col("load_before"), F.lag(values).over(person)))
+            .withColumn("left", F.col("load_after").isNotNull()
+                        & ~F.lead("loaded_at").over(person).eqNullSafe(F.col("load_after"))))
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in LOADED_COLUMNS])
+    new = F.col("old").isNull()
+    present = rows.where(new | (changed != "")).select(
+        "loaded_at", "business_entity_id", F.when(new, "insert").otherwise("update").alias("change"),
+        F.when(~new, changed).alias("changed_columns"), *LOADED_COLUMNS)
+    gone = rows.where("left").select(
+        F.col("load_after").alias("loaded_at"), "business_entity_id", F.lit("delete").alias("change"),
+        F.lit(None).cast("string").alias("changed_columns"),
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in LOADED_COLUMNS])
+    return present.unionByName(gone)
+
+
 def salesperson_versions(loads: DataFrame) -> DataFrame:
     """``loads`` reduced to the first row of each version, with valid_from and valid_to.
 
@@ -167,3 +202,34 @@ def sales_by_price_period(list_prices: DataFrame, lines: DataFrame, first_day: d
     rate = M.div_round(F.col("units").cast("decimal(19,0)"), F.col("days").cast("decimal(10,0)"), 4)
     return sums.withColumn("list_price", F.col("list_price").cast("decimal(19,4)")).withColumn(
         "units_per_day", rate.cast("decimal(38,4)"))
+
+
+def gross_profit_by_category_month(lines: DataFrame, costs: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Monthly gross profit of each product category, at the standard cost in force on the order dates.
+
+    Lines are added up per product and day before they meet the costs.  Lines of
+    products without a cost on that day are counted apart.
+    """
+    daily = lines.groupBy("product_id", "order_date").agg(
+        F.count("*").alias("n"), F.sum("order_qty").alias("qty"), F.sum("line_total").alias("usd"))
+    periods = value_changes(costs, "standard_cost").select(
+        F.col("product_id").alias("costed"), "day", F.col("value").alias("cost"),
+        F.lead("day").over(Window.partitionBy("product_id").orderBy("day")).alias("next"))
+    within = ((F.col("product_id") == F.col("costed")) & (F.col("order_date") >= F.col("day"))
+              & (F.col("next").isNull() | (F.col("order_date") < F.col("next"))))
+    has_cost, money = F.col("cost").isNotNull(), "decimal(38,4)"
+
+    def total(value: Column, where: Column, kind: str = money) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast(kind)
+
+    sums = (daily.join(periods, within, "left").join(hierarchy.select("product_id", "category_name"), "product_id", "left")
+            .groupBy(F.coalesce("category_name", F.lit(NA)).alias("category_name"),
+                     F.trunc("order_date", "month").alias("month"))
+            .agg(total(F.col("usd"), has_cost).alias("revenue_usd"),
+                 total(F.col("qty").cast("decimal(19,0)") * F.col("cost"), has_cost).alias("cost_usd"),
+                 total(F.col("n"), ~has_cost, "bigint").alias("uncosted_lines"),
+                 total(F.col("usd"), ~has_cost).alias("uncosted_revenue_usd")))
+    profit = (F.col("revenue_usd") - F.col("cost_usd")).cast(money)
+    margin = M.div_round(profit, F.col("revenue_usd"), 2, scale_by=100)
+    return sums.select("category_name", "month", "revenue_usd", "cost_usd", profit.alias("gross_profit_usd"),
+                       margin.cast("decimal(38,2)").alias("margin_pct"), "uncosted_lines", "uncosted_revenue_usd")

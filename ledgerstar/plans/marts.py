@@ -20,6 +20,7 @@ from ledgerstar.functions import dates as D
 from ledgerstar.functions import measures as M
 from ledgerstar.operators.joins import broadcast_if_bounded, star_join
 from ledgerstar.operators.series import UNKNOWN
+from ledgerstar.plans.staging import shipped_headers
 
 
 def dim_product(stg_product: DataFrame) -> DataFrame:
@@ -181,3 +182,74 @@ def flat_sales(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
                   for alias in columns.values()]
     return flat.select("sales_fact_key", "sales_order_id", "sales_order_number", "online_order_flag", *attributes,
                        "order_qty", "unit_price", "unit_price_discount", "line_total", "line_total_pln")
+
+
+def fact_orders(header: DataFrame, lines: DataFrame, daily_rate: DataFrame) -> DataFrame:
+    """One row per shipped order with its header totals, which add up over orders.
+
+    ``lines`` are the staging order lines; where they lie in the same buckets as
+    the headers, no rows are moved.  Orders without lines have zeros.
+    """
+    sums = lines.groupBy("sales_order_id").agg(
+        F.count("*").alias("lines"), F.sum("order_qty").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(38,4)").alias("line_total"))
+    orders = shipped_headers(header).withColumns({
+        "order_day": D.to_day("order_date"),
+        **{name: M.zero_if_null(name).cast("decimal(18,4)") for name in ("sub_total", "tax_amt", "freight", "total_due")}})
+    days = broadcast_if_bounded(daily_rate)
+    return (orders.join(sums, "sales_order_id", "left")
+            .join(days, F.col("order_day") == F.col("date_day"), "left")
+            .select("sales_order_id", "sales_order_number", D.date_key("order_day").alias("order_date_key"),
+                    D.date_key(D.to_day("due_date")).alias("due_date_key"),
+                    D.date_key(D.to_day("ship_date")).alias("ship_date_key"), "customer_id",
+                    C.unknown_member("sales_person_id").alias("salesperson_key"),
+                    F.col("territory_id").alias("territory_key"),
+                    C.as_flag("online_order_flag").alias("online_order_flag"),
+                    *[F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in
+                      (("lines", "bigint"), ("units", "bigint"), ("line_total", "decimal(38,4)"))],
+                    "sub_total", "tax_amt", "freight", "total_due",
+                    F.col("usd_pln_rate").cast("decimal(10,4)").alias("usd_pln_rate"),
+                    M.convert("total_due", "usd_pln_rate").alias("total_due_pln")))
+
+
+ALL = "ALL"
+
+
+def sales_cube(flat: DataFrame) -> DataFrame:
+    """Sales totals at every combination of time, product and territory level.
+
+    An order has one date and one territory but lines in several categories.  So
+    orders are counted once for each product level, where every order and
+    product group is one row; those counts then add up over time and territories.
+    """
+    named = flat.select("sales_order_id", "order_date", *[
+        F.coalesce(name, F.lit(C.NA)).alias(name)
+        for name in ("category_name", "subcategory_name", "territory_group", "territory_name")],
+        F.col("order_qty").alias("units"), F.col("line_total").alias("revenue_usd"),
+        F.col("line_total_pln").alias("revenue_pln"), F.lit(1).cast("bigint").alias("lines"))
+    measures = ("lines", "units", "revenue_usd", "revenue_pln")
+    place = [F.trunc("order_date", "month").alias("month"), "territory_group", "territory_name"]
+    # The three levels below group what lies together already.
+    by_order = named.repartition("sales_order_id")
+
+    def at_product_level(level: str, *names: str) -> DataFrame:
+        group = [F.col(name) if name in names else F.lit(ALL).alias(name)
+                 for name in ("category_name", "subcategory_name")]
+        orders = by_order.groupBy("sales_order_id", *place, *group).agg(*[F.sum(m).alias(m) for m in measures])
+        return (orders.groupBy("month", "territory_group", "territory_name", "category_name", "subcategory_name")
+                .agg(F.count("*").alias("orders"), *[F.sum(m).alias(m) for m in measures])
+                .withColumn("product_level", F.lit(level)))
+
+    base = (at_product_level("all").unionByName(at_product_level("category", "category_name"))
+            .unionByName(at_product_level("subcategory", "category_name", "subcategory_name")))
+    periods = F.array(F.lit(ALL), F.year("month").cast("string"), D.quarter_label("month"),
+                      F.date_format("month", "yyyy-MM"))
+    territory, group, everywhere = F.col("territory_name"), F.col("territory_group"), F.lit(ALL)
+    areas = F.array(*[F.struct(F.lit(level).alias("territory_level"), g.alias("territory_group"),
+                               t.alias("territory_name")) for level, g, t in (
+        ("all", everywhere, everywhere), ("group", group, everywhere), ("territory", group, territory))])
+    levels = (base.withColumn("period", F.explode(periods)).withColumn("area", F.explode(areas))
+              .select("period", "product_level", "category_name", "subcategory_name", "area.*", "orders", *measures))
+    keys = levels.columns[:7]
+    sums = [F.sum(m).cast("decimal(38,4)" if m.startswith("revenue") else "bigint").alias(m) for m in ("orders", *measures)]
+    return levels.groupBy(*keys).agg(*sums)

@@ -98,6 +98,16 @@ def build_dim_salesperson_history(spark: SparkSession, source_dir: str) -> DataF
     return _build_one(spark, source_dir, "dim_salesperson_history")
 
 
+def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return the order-level fact, whose header totals can be summed."""
+    return _build_one(spark, source_dir, "fact_orders")
+
+
+def build_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and return sales totals at all levels of time, product and territory."""
+    return _build_one(spark, source_dir, "sales_cube")
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Rebuild all eleven models in dependency order; one row per model with its rows."""
     star = StarBuild(spark, source_dir, as_of=as_of)
@@ -177,19 +187,6 @@ def request_windows(spark: SparkSession, source_dir: str, start: str = R.DEFAULT
     return R.request_windows(R.currencies_of(responses), start, end, days)
 
 
-def fetch_rate_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fetch every request window, replaying recorded responses instead of the network.
-
-    The windows come from the currencies in the response archive; each
-    is answered by the latest archived response for the same currency
-    and window (404 when none exists).  ``rates.fetch_payloads`` is the
-    live path with an HTTP transport.
-    """
-    responses = read_source(spark, source_dir, RATES_TABLE)
-    windows = R.request_windows(R.currencies_of(responses))
-    return R.replay_payloads(windows, responses)
-
-
 def snake_case_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """snake_case name of every column of the eleven input tables."""
     tables = {t: read_source(spark, source_dir, t) for t in ALL_INPUTS}
@@ -477,6 +474,18 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_price_history(t["product_cost_history"], t["product_list_price_history"])
 
 
+def salesperson_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inserts, updates and deletes between successive loads of the salesperson table."""
+    return history.salesperson_changes(_raw(spark, source_dir, ["sales_person_load"])["sales_person_load"])
+
+
+def gross_profit_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gross profit and margin per category at the costs of the order dates."""
+    return history.gross_profit_by_category_month(
+        _lines(spark, source_dir), _raw(spark, source_dir, ["product_cost_history"])["product_cost_history"],
+        product_hierarchy(spark, source_dir))
+
+
 def sales_by_price_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each product sold at every list price it has had."""
     star = _star(spark, source_dir)

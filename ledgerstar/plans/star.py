@@ -39,6 +39,8 @@ from ledgerstar.sources.tables import (RATES_TABLE, RATINGS_TABLE, SOURCE_TABLES
 BUILD_VERSION = "4"
 RAW, STAGING, MAIN, QUARANTINE = "raw", "staging", "main", "quarantine"
 LANDED_RATES = "exchange_rate"
+# What the rate service has answered in a refresh that isn't complete yet.
+OPEN_ANSWERS = "rate_answers"
 # Tables dealt out by order id, into as many buckets as the session says.
 BY_ORDER = {"sales_order_header", "sales_order_detail"}
 BUCKETS_CONF = "spark.ledgerstar.orderBuckets"
@@ -70,6 +72,8 @@ INPUTS: dict[tuple[str, str], list[tuple[str, str]]] = {
                            (STAGING, "stg_exchange_rate")],
     (MAIN, "flat_sales"): [(MAIN, "fact_sales"), (MAIN, "dim_date"), (MAIN, "dim_product"),
                            (MAIN, "dim_salesperson"), (MAIN, "dim_territory")],
+    (MAIN, "fact_orders"): [(RAW, "sales_order_header"), (RAW, "sales_order_detail"), (RAW, LANDED_RATES)],
+    (MAIN, "sales_cube"): [(MAIN, "flat_sales")],
     (MAIN, "dim_salesperson_history"): [(RAW, "sales_person_load"), (RAW, "person"),
                                         (STAGING, "stg_territory")],
 }
@@ -302,6 +306,16 @@ class StarBuild:
         return marts.flat_sales(self._read(MAIN, "fact_sales"),
                                 {name: self._read(MAIN, name) for name in marts.FLAT_ATTRIBUTES})
 
+    def _build_fact_orders(self) -> DataFrame:
+        header, detail = self._raw("sales_order_header"), self._raw("sales_order_detail")
+        first, last = staging.shipped_headers(header).agg(
+            F.min("order_date").cast("date"), F.max("order_date").cast("date")).first()
+        rates = staging.stg_exchange_rate(self._raw(LANDED_RATES), first, last, self.currency)
+        return marts.fact_orders(header, staging.stg_sales_order(header, detail), rates)
+
+    def _build_sales_cube(self) -> DataFrame:
+        return marts.sales_cube(self._read(MAIN, "flat_sales"))
+
     def _build_dim_salesperson_history(self) -> DataFrame:
         return history.dim_salesperson_history(self._raw("sales_person_load"), self._raw("person"),
                                                self._read(STAGING, "stg_territory"))
@@ -328,18 +342,29 @@ class StarBuild:
 
     def refresh_rates(self, currencies: DataFrame, transport: R.Transport | None = None,
                       start: str = R.DEFAULT_START, end: str = R.DEFAULT_END,
-                      days: int = R.WINDOW_DAYS) -> DataFrame:
+                      days: int = R.WINDOW_DAYS, wait: float = 2.0) -> DataFrame:
         """Ask the rate service for every window of ``currencies`` and land its rates.
 
-        The answers are kept before they are read.  One with a status other
-        than 200 and 404, or one that can't be read, fails the job, and the
-        rates landed before stay.  Models built afterwards use the new rates
-        until other responses arrive in the source folder.
+        The answers are kept before they are read.  If a window stays without one
+        (200, or 404 for no data), or one can't be read, the job fails and the
+        rates landed before stay; the next run asks only for the windows that are
+        still open.  ``wait`` is the time before a request is repeated first.
+        Models built afterwards use the new rates until other responses arrive in
+        the source folder.
         """
         windows = R.request_windows(currencies, start, end, days)
-        answers = R.fetch_payloads(windows, transport, parallelism=PARALLEL_JOBS)
+        kept = self.lake.read(RAW, OPEN_ANSWERS) if self.lake.has(RAW, OPEN_ANSWERS) else None
+        if kept is not None:
+            kept = kept.join(windows, R.WINDOW, "left_semi")
+        answers = R.fetch_payloads(windows if kept is None else R.unanswered(windows, kept), transport,
+                                   parallelism=PARALLEL_JOBS, wait=wait)
+        self.lake.publish(answers if kept is None else R.latest_answers(kept, answers), RAW, OPEN_ANSWERS)
+        answers = self.lake.read(RAW, OPEN_ANSWERS)
+        R.check_statuses(answers)
         self.publish(answers, RAW, RATES_TABLE)
         self.publish(self._land(LANDED_RATES), RAW, LANDED_RATES)
+        # The next refresh starts over.
+        self.lake.publish(answers.limit(0), RAW, OPEN_ANSWERS)
         return self.lake.read(RAW, LANDED_RATES)
 
     def build_models(self, force: bool = True,

@@ -4,11 +4,15 @@ The rate API serves mid rates against the Polish zloty in windows of at
 most 365 days.  Windows are generated as rows on executors, each window
 is fetched by an executor task (never by a driver loop), the raw response
 bodies are kept, and only then parsed into (date, currency, rate) rows.
+
+The service fails at times.  A request is repeated after growing waits, and a
+window that still has no answer is asked for again by the next run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +37,13 @@ RATE_BODY_SCHEMA = T.StructType([
     ]))),
 ])
 
+WINDOW = ["currency", "window_start", "window_end"]
 PAYLOAD_SCHEMA = ("currency string, window_start date, window_end date, "
-                  "status int, fetched_at timestamp_ntz, body string")
+                  "status int, fetched_at timestamp_ntz, body string, requests long")
+
+
+# The status of a request that no service answered.
+NO_ANSWER = 599
 
 
 # Sends one request: (url, timeout in seconds) -> (status, body).
@@ -71,12 +80,15 @@ def request_windows(currencies: DataFrame, start: str = DEFAULT_START, end: str
 
 def fetch_payloads(windows: DataFrame, transport: Transport | None = None,
                    url_template: str = RATE_API_URL, timeout: float = 30.0,
-                   parallelism: int | None = None) -> DataFrame:
-    """One API request per window, run on executors; returns the raw responses.
+                   parallelism: int | None = None, attempts: int = 3, wait: float = 2.0) -> DataFrame:
+    """Ask the API for every window, on executors; returns the last raw response of each.
 
     ``transport(url, timeout) -> (status, body)`` performs a request; the
     default uses the standard library.  Windows are spread over
-    ``parallelism`` tasks to cap the number of concurrent requests.
+    ``parallelism`` tasks to cap the number of concurrent requests.  A
+    request answered with 429 or 500 to 599, or not at all, is repeated, up to
+    ``attempts`` requests; the first wait is ``wait`` seconds, each further one
+    twice as long.  ``requests`` counts what was sent.
     Responses are returned whatever their status; ``check_statuses``
     decides which ones fail the job.
     """
@@ -89,12 +101,15 @@ def fetch_payloads(windows: DataFrame, transport: Transport | None = None,
                 return int(resp.status), resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return int(err.code), err.read().decode("utf-8", "replace")
+        except OSError as err:
+            return NO_ANSWER, str(err)
 
     send = transport or standard_transport
 
     # Runs on executors; it refers only to the standard library and pandas.
     def fetch(batches):
         import datetime as _dt
+        import time
 
         import pandas as pd
 
@@ -102,15 +117,33 @@ def fetch_payloads(windows: DataFrame, transport: Transport | None = None,
             rows = []
             for cur, ws, we in zip(batch["currency"], batch["window_start"], batch["window_end"]):
                 url = url_template.format(code=str(cur).lower(), start=ws, end=we)
-                status, body = send(url, timeout)
-                rows.append((cur, ws, we, status, _dt.datetime.now(), body))
+                for requests in range(1, attempts + 1):
+                    if requests > 1:
+                        time.sleep(wait * 2 ** (requests - 2))
+                    status, body = send(url, timeout)
+                    if status != 429 and not 500 <= status < 600:
+                        break
+                rows.append((cur, ws, we, status, _dt.datetime.now(), body, requests))
             yield pd.DataFrame(rows, columns=["currency", "window_start", "window_end",
-                                              "status", "fetched_at", "body"])
+                                              "status", "fetched_at", "body", "requests"])
 
     spread = windows.repartition(parallelism) if parallelism else windows
     return spread.mapInPandas(fetch, PAYLOAD_SCHEMA)
 
 
+def unanswered(windows: DataFrame, answers: DataFrame) -> DataFrame:
+    """The windows without a final answer (200 or 404) among earlier ``answers``."""
+    return windows.join(answers.where(F.col("status").isin(200, 404)), WINDOW, "left_anti")
+
+
+def latest_answers(*runs: DataFrame) -> DataFrame:
+    """The last answer for every window over several runs, with all requests sent for it."""
+    every = reduce(DataFrame.unionByName, runs)
+    last = F.max_by(F.struct("status", "fetched_at", "body"), "fetched_at").alias("last")
+    return (every.groupBy(*WINDOW).agg(last, F.sum("requests").alias("requests"))
+            .select(*WINDOW, "last.*", "requests"))
+
+
 def check_statuses(responses: DataFrame, status_col: str = "status") -> None:
     """Fail when any response has a status other than 200 (data) or 404 (no data)."""
     bad = responses.where(~F.col(status_col).isin(200, 404)).limit(1).collect()
@@ -159,24 +192,8 @@ def windows_for(spark: SparkSession, currencies: Sequence[str], **kwargs) -> Dat
     return request_windows(codes, **kwargs)
 
 
-def replay_payloads(windows: DataFrame, archive: DataFrame) -> DataFrame:
-    """Answer each request window from an archive of earlier responses.
-
-    The answer is the latest archived response (by ``fetched_at``) for the
-    same currency and window; a window never fetched gets status 404 and
-    no body.  This is the offline counterpart of ``fetch_payloads`` and
-    returns the same columns.
-    """
-    latest = (archive.select(norm_code("currency").alias("__c"),
-                             F.col("window_start").alias("__s"), F.col("window_end").alias("__e"),
-                             "status", "fetched_at", "body")
-              .groupBy("__c", "__s", "__e")
-              .agg(F.max_by(F.struct("status", "fetched_at", "body"), "fetched_at").alias("__r")))
-    keys = ((F.col("currency") == F.col("__c")) & (F.col("window_start") == F.col("__s"))
-            & (F.col("window_end") == F.col("__e")))
-    joined = windows.join(latest, keys, "left")
-    return joined.select(
-        "currency", "window_start", "window_end",
-        F.coalesce(F.col("__r.status"), F.lit(404)).cast("int").alias("status"),
-        F.col("__r.fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("__r.body").alias("body"))
+def rates_by_window(answers: DataFrame) -> DataFrame:
+    """How each window was answered: status, requests sent and rates received."""
+    received = F.size(F.from_json("body", RATE_BODY_SCHEMA)["rates"])
+    rates = F.when(F.col("status") == 200, received).otherwise(0).cast("long")
+    return answers.select(*WINDOW, "status", "requests", rates.alias("rates"))

@@ -66,31 +66,42 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
+# Whole-number keys by which the large database tables are read in parallel.
+SPLIT_KEYS = {"Product": "ProductID", "Person": "BusinessEntityID", "SalesOrderHeader": "SalesOrderID",
+              "SalesOrderDetail": "SalesOrderDetailID"}
+ROWS_PER_TASK = 1_000_000
+MAX_CONNECTIONS = 16
+
+
+def _read_table(spark: SparkSession, url: str, table: str, key: str | None, properties: Mapping[str, str],
+                rows_per_task: int, max_connections: int) -> DataFrame:
+    """A database table, read by several tasks if it has a key and is large enough."""
+    if key:
+        asked = f"(SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n FROM {table}) bounds"
+        low, high, rows = spark.read.jdbc(url, asked, properties=properties).first()
+        tasks = min(max_connections, -(-rows // rows_per_task))
+        if tasks > 1:
+            # Rows beyond the bounds, added meanwhile, fall to the first and last task.
+            return spark.read.jdbc(url, table, column=key, lowerBound=low, upperBound=high + 1, numPartitions=tasks,
+                                   properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
+
+
 def extract_tables(spark: SparkSession, url: str, tables: Mapping[str, Sequence[str]] | None = None,
-                   properties: Mapping[str, str] | None = None,
-                   partitioning: Mapping[str, tuple[str, int, int, int]] | None = None
-                   ) -> dict[str, DataFrame]:
+                   properties: Mapping[str, str] | None = None, split_keys: Mapping[str, str] | None = None,
+                   rows_per_task: int = ROWS_PER_TASK, max_connections: int = MAX_CONNECTIONS) -> dict[str, DataFrame]:
     """Read a full snapshot of database tables over JDBC.
 
     ``tables`` maps a database schema to its table names (default: the
     nine order tables, such as Sales.SalesOrderHeader); the result is keyed
     by the landed snake_case name and its columns are in snake_case too.
-    ``partitioning`` gives, per table, (column, lower, upper,
-    partitions) so large tables are read by several tasks in parallel.
+    Tables named in ``split_keys`` are read by a task for every
+    ``rows_per_task`` rows, but over ``max_connections`` connections at most;
+    the database is asked for the smallest and largest key first.
     """
     tables = tables or {schema.title(): [name.title().replace("_", "") for name in names]
                         for schema, names in DATABASE_TABLES.items()}
-    props = dict(properties or {})
-    out = {}
-    for schema, names in tables.items():
-        for name in names:
-            qualified = f"{schema}.{name}"
-            spec = (partitioning or {}).get(name)
-            if spec:
-                col, lower, upper, parts = spec
-                df = spark.read.jdbc(url, qualified, column=col, lowerBound=lower,
-                                     upperBound=upper, numPartitions=parts, properties=props)
-            else:
-                df = spark.read.jdbc(url, qualified, properties=props)
-            out[snake_case(name)] = snake_case_columns(df)
-    return out
+    keys = SPLIT_KEYS if split_keys is None else split_keys
+    return {snake_case(name): snake_case_columns(_read_table(
+                spark, url, f"{schema}.{name}", keys.get(name), dict(properties or {}), rows_per_task, max_connections))
+            for schema, names in tables.items() for name in names}

@@ -26,6 +26,7 @@ from ledgerstar.operators.joins import broadcast_if_bounded
 from ledgerstar.operators.series import UNKNOWN
 from ledgerstar.plans import marts, staging
 from ledgerstar.plans.marts import ORDER_MONTH
+from ledgerstar.plans.profiling import reconcile_fact
 from ledgerstar.plans.star import LANDED_RATES, MAIN, RAW, StarBuild
 from ledgerstar.session import checkpoint_dir
 from ledgerstar.streaming.orders import DETAIL, HEADER, day_table, fact_for_orders
@@ -212,6 +213,13 @@ def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_changes(spark, source_dir)
 
 
+def reconcile_fact_sales(spark: SparkSession, source_dir: str, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """What the fact as of ``watermark`` lacks of the orders as they are now, per order month."""
+    star = StarBuild(spark, source_dir)
+    fact = fact_as_of(star, watermark)
+    return reconcile_fact(fact, star.table(RAW, HEADER), star.table(RAW, DETAIL))
+
+
 def restate_fact_for_revised_rates(spark: SparkSession, source_dir: str,
                                    rates_until: str = DEFAULT_RATES_UNTIL) -> DataFrame:
     """Publish the fact with the rates known at ``rates_until``, bring it up to date and list what changed."""

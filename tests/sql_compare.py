@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["product_category", "product_subcategory", "product", "product_rating", "person",
           "sales_person", "sales_territory", "country_region", "sales_order_header",
-          "sales_order_detail", "rate_response"]
+          "sales_order_detail", "rate_response", "product_cost_history", "sales_person_load"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

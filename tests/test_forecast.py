@@ -1,14 +1,12 @@
-"""Forecast against a numpy least-squares fit; archived-response replay of rate requests."""
+"""Forecast against a numpy least-squares fit."""
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 import numpy as np
 
 from ledgerstar.plans.forecast import monthly_sales_forecast
-from ledgerstar.sources import rates as R
 
 
 def test_forecast_matches_least_squares_with_seasons(spark):
@@ -37,19 +35,3 @@ def test_forecast_matches_least_squares_with_seasons(spark):
             assert (r.year, r.month) == ((last + h) // 12, (last + h) % 12 + 1)
             assert abs(r.forecast_revenue_usd - expected) < 1e-6 * ys.max()
             assert r.history_months == len(xs)
-
-
-def test_replay_answers_each_window_with_latest_fetch(spark):
-    archive = spark.createDataFrame(
-        [(1, "USD", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 200, dt.datetime(2012, 1, 1), "first"),
-         (2, "usd", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 200, dt.datetime(2014, 7, 3), "again"),
-         (3, "chf", dt.date(2011, 1, 1), dt.date(2011, 12, 31), 404, dt.datetime(2012, 1, 2), "none")],
-        "request_id bigint, currency string, window_start date, window_end date, status int, "
-        "fetched_at timestamp_ntz, body string")
-    windows = R.request_windows(R.currencies_of(archive), "2011-01-01", "2012-06-30")
-    got = {(r.currency, r.window_start): (r.status, r.body)
-           for r in R.replay_payloads(windows, archive).collect()}
-    assert got[("USD", dt.date(2011, 1, 1))] == (200, "again")
-    assert got[("CHF", dt.date(2011, 1, 1))] == (404, "none")
-    assert got[("USD", dt.date(2012, 1, 1))] == (404, None)
-    assert len(got) == 4

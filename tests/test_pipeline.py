@@ -25,6 +25,7 @@ def _jobs():
     extra = {"streaming_rate_updates": rates.streaming_rate_updates,
              "streaming_fact_sales": orders.streaming_fact_sales,
              "streaming_daily_territory_revenue": orders.streaming_daily_territory_revenue,
+             "reconcile_fact_sales": incremental.reconcile_fact_sales,
              "restate_fact_for_revised_rates": incremental.restate_fact_for_revised_rates,
              "incremental_fact_merge": incremental.incremental_fact_merge}
     return [(n, extra.get(n) or getattr(Q, n)) for n in names]

@@ -13,6 +13,7 @@ from ledgerstar.sources import rates as R
 from ledgerstar.sources.naming import (NameCollisionError, name_report, snake_case,
                                        snake_case_columns)
 from ledgerstar.sources.ratings import glob_to_regex, read_rating_csvs
+from ledgerstar.sources.tables import SOURCE_TABLES, extract_tables
 
 
 def test_snake_case_rules():
@@ -145,21 +146,38 @@ def test_rating_files_are_found_under_any_root(spark, tmp_path):
     assert [r.source_file for r in read_rating_csvs(spark, f"file://{root}/").collect()] == ["ratings/a.csv"]
 
 
-def test_database_tables_are_asked_for_by_their_own_names(spark):
-    from ledgerstar.sources.tables import SOURCE_TABLES, extract_tables
+class Database:
+    """Stands in for a session and its reader: a made-up database with ``rows`` rows in every table."""
 
-    asked = []
+    read = property(lambda self: self)
 
-    class Reader:
-        """Stands in for a session and its reader: answers every table with one made-up column."""
+    def __init__(self, spark, rows: int):
+        self.spark, self.rows, self.asked = spark, rows, {}
 
-        read = property(lambda self: self)
+    def jdbc(self, url, table, **options):
+        if table.startswith("("):
+            low, high = (5, 4 + self.rows) if self.rows else (None, None)
+            return self.spark.createDataFrame([(low, high, self.rows)], "low long, high long, n long")
+        self.asked[table] = options
+        return self.spark.createDataFrame([(1,)], "BusinessEntityID int")
 
-        def jdbc(self, url, table, **options):
-            asked.append(table)
-            return spark.createDataFrame([(1,)], "BusinessEntityID int")
 
-    tables = extract_tables(Reader(), "jdbc:none")
-    assert "Sales.SalesOrderHeader" in asked and "Production.ProductSubcategory" in asked
+def test_database_tables_are_asked_for_by_their_own_names(spark):
+    database = Database(spark, 10)
+    tables = extract_tables(database, "jdbc:none")
+    assert "Sales.SalesOrderHeader" in database.asked and "Production.ProductSubcategory" in database.asked
     assert set(tables) == set(SOURCE_TABLES)
     assert tables["person"].columns == ["business_entity_id"]
+
+
+def test_large_database_tables_are_read_by_several_tasks(spark):
+    database = Database(spark, 2_500_000)
+    extract_tables(database, "jdbc:none")
+    assert database.asked["Sales.SalesOrderDetail"] == {
+        "column": "SalesOrderDetailID", "lowerBound": 5, "upperBound": 2_500_005, "numPartitions": 3, "properties": {}}
+    assert database.asked["Sales.SalesTerritory"] == {"properties": {}}
+    for rows in (0, 1000):
+        extract_tables(small := Database(spark, rows), "jdbc:none")
+        assert all("numPartitions" not in options for options in small.asked.values())
+    extract_tables(huge := Database(spark, 10**10), "jdbc:none", max_connections=7)
+    assert huge.asked["Person.Person"]["numPartitions"] == 7
