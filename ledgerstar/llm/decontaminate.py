@@ -103,7 +103,8 @@ def template_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     may be either, so windows are given in both forms.  Names in a row are one
     slot, as are the words of one number; a window may begin at any of them.
     Positions count such a row once, so that they advance alike whatever the
-    length of a name.  The last result has a row per window, with -1 for words
+    length of a name.  Windows of slots alone are told apart by their values.
+    The last result has a row per window, with -1 for words
     that are not slots.
     """
     numbers, stop = np.arange(len(codes)), codes == END
@@ -132,7 +133,13 @@ def template_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
         last = np.concatenate((at, as_word))
         at = np.concatenate((following[at], as_word + 1))
     whole = np.flatnonzero(~stop[last])
-    return first[whole], np.cumsum(begins)[first[whole]], hashes[whole].view(np.int64), np.stack(places, axis=1)[whole]
+    first, hashes, slots = first[whole], hashes[whole], np.stack(places, axis=1)[whole]
+    # Nothing but slots: all tables of numbers would look alike, so their values count.
+    bare = np.flatnonzero((slots >= 0).all(axis=1))
+    for place in slots[bare].T:
+        hashes[bare] = (hashes[bare] ^ literal[place]) * MULTIPLIER
+        hashes[bare] ^= hashes[bare] >> np.uint64(29)
+    return first, np.cumsum(begins)[first], hashes.view(np.int64), slots
 
 
 def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFrame:

@@ -10,6 +10,7 @@ are kept with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from html import unescape
 
@@ -18,17 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|)|["'])*+)>|<[!?][^>]*+>""", re.S)
 # Elements that never hold the article's text.
 LEFT_OUT = frozenset("""
 head title script style noscript template iframe object svg canvas audio video
 nav header footer aside menu dialog button select textarea label
 """.split())
+# These belong to the page or a form, but may also hold an article's title or a word of it.
+ONLY_OUTSIDE_ARTICLES, ONLY_IN_FORMS = "header", "label"
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe"))
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike
 strong sub sup time tt u var wbr
+script style template noscript svg canvas iframe object audio video button select textarea label
 """.split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th".split())
 # An open element of the first kind ends where one of the second kind begins.
@@ -41,8 +45,14 @@ WORDS = r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar
 FURNITURE = re.compile(rf"""(?<![\w-])(?!(?:no|has|with|without)[-_])(?:\w+[-_])*?{WORDS}(?![^\s"'_-])""", re.I | re.X)
 # Such a word by itself, not as part of a name like header-fixed.
 PLAINLY = re.compile(rf"""(?<![^\s"']){WORDS}(?![^\s"'])""", re.I | re.X)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+COMMENTS = re.compile(r"comment|disqus|respond", re.I)
+# A box with more of its text in links than this is a menu.
+MOSTLY_LINKS = 0.5
+# How far up a paragraph's points are passed.
+NEAREST = 64
 WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
 ARTICLES = frozenset(("main", "article"))
 
@@ -56,41 +66,59 @@ class Block:
         self.element, self.parts, self.links = element, [], 0
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
-    return tag in LEFT_OUT or bool(attributes) and tag not in WHOLE_PAGE and bool(HIDDEN.search(attributes))
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(text))}
 
 
-def _wrapping_share(tag: str, attributes: str) -> float:
+def _is_left_out(tag: str, attributes: dict[str, str], is_open: Counter) -> bool:
+    if tag == ONLY_OUTSIDE_ARTICLES and any(is_open[t] for t in ARTICLES) or tag == ONLY_IN_FORMS and not is_open["form"]:
+        return False
+    hidden = "hidden" in attributes or INVISIBLE.search(attributes.get("style", ""))
+    return tag in LEFT_OUT or tag not in WHOLE_PAGE and bool(hidden)
+
+
+def _wrapping_share(tag: str, attributes: dict[str, str]) -> float:
     """The share of the page's points above which an element that looks like furniture wraps the page instead.
 
     0 for elements that don't look like furniture.  Long comments outweigh many
-    an article, so an element named plainly has to hold nearly everything.
+    an article, so an element named plainly has to hold nearly everything.  The
+    id of a heading is made from its words and says nothing.
     """
     if tag in WHOLE_PAGE:
         return 0
-    names = [name.strip("\"'") for name in NAMES.findall(attributes)] if attributes else []
+    names = [attributes[name] for name in ("class", "id", "role")
+             if name in attributes and not (name == "id" and tag in HEADINGS)]
     if any(FURNITURE.search(name) for name in names):
         return 0.9 if any(PLAINLY.search(name) for name in names) else 0.5
     return 0.5 if tag == "form" else 0
 
 
-def _end_before(tag: str, stack: list[int], tags: list[str]) -> None:
+def _named_by_heading(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether only the id of a section tells of furniture: it may be made from the section's heading."""
+    own = " ".join(attributes.get(name, "") for name in ("class", "role"))
+    return tag == "section" and not FURNITURE.search(own) and not COMMENTS.search(attributes.get("id", ""))
+
+
+def _end_before(tag: str, stack: list[int], tags: list[str], is_open: Counter) -> None:
     """Take from ``stack`` the open elements that end where a ``tag`` begins."""
+    ended = ["p", *(other for other, ends in ENDED_BY.items() if tag in ends)]
     place = len(stack) - 1
-    while place > 0 and tags[stack[place]] not in ("ul", "ol", "dl", "table"):
-        if tags[stack[place]] == "p" or tag in ENDED_BY.get(tags[stack[place]], ()):
+    while any(is_open[other] for other in ended) and tags[stack[place]] not in ("ul", "ol", "dl", "table"):
+        if tags[stack[place]] in ended:
+            is_open.subtract(tags[element] for element in stack[place:])
             del stack[place:]
         place -= 1
 
 
-def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, float]]:
+def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, float], set[int]]:
     """The text blocks in page order, each element's parent and tag, and what looks like furniture.
 
+    The last result holds the elements that count as furniture only if they are mostly links.
     Unclosed elements end as browsers end them.  Elements that never hold the
     article are skipped whole.
     """
-    parents, tags, blocks, doubtful = [-1], ["html"], [], {}
-    stack, skipped_from, link_depth = [0], None, 0
+    parents, tags, blocks, doubtful, if_links = [-1], ["html"], [], {}, set()
+    stack, is_open, skipped_from, link_depth = [0], Counter(), None, 0
     block, at, end = None, 0, len(html)
     while at <= end:
         token = TOKEN.search(html, at)
@@ -112,9 +140,11 @@ def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, f
             continue
         tag = tag.lower()
         if closing:
-            if any(tags[e] == tag for e in stack[1:]):
-                while tags[stack.pop()] != tag:
-                    pass
+            if is_open[tag]:
+                ended = None
+                while ended != tag:
+                    ended = tags[stack.pop()]
+                    is_open[ended] -= 1
         elif tag in EMPTY:
             if tag == "br" and block is not None:
                 block.parts.append(" ")
@@ -123,17 +153,21 @@ def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, f
             continue
         else:
             if tag not in INLINE:
-                _end_before(tag, stack, tags)
+                _end_before(tag, stack, tags, is_open)
             if skipped_from is not None and len(stack) <= skipped_from:
                 skipped_from = None
             parents.append(stack[-1])
             tags.append(tag)
             if skipped_from is None:
-                if _is_left_out(tag, attributes):
+                given = _attributes(attributes) if attributes else {}
+                if _is_left_out(tag, given, is_open):
                     skipped_from = len(stack)
-                elif share := _wrapping_share(tag, attributes):
+                elif share := _wrapping_share(tag, given):
                     doubtful[len(tags) - 1] = share
+                    if _named_by_heading(tag, given):
+                        if_links.add(len(tags) - 1)
             stack.append(len(tags) - 1)
+            is_open[tag] += 1
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b", re.I).search(html, at)
                 at = close.start() if close else end
@@ -141,11 +175,19 @@ def read_page(html: str) -> tuple[list[Block], list[int], list[str], dict[int, f
             skipped_from = None
         if tag not in INLINE:
             block = None
-        if tag == "a":
-            link_depth = sum(tags[e] == "a" for e in stack)
-        elif closing:
-            link_depth = link_depth and sum(tags[e] == "a" for e in stack)
-    return blocks, parents, tags, doubtful
+        link_depth = is_open["a"]
+    return blocks, parents, tags, doubtful, if_links
+
+
+def _held(parents: list[int], values: list[tuple[int, float]]) -> list[float]:
+    """The sum of ``values`` (element, value) within every element."""
+    held = [0.0] * len(parents)
+    for element, value in values:
+        held[element] += value
+    # Parents come before their children.
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    return held
 
 
 def _inside(element: int, elements: Container[int], parents: list[int]) -> bool:
@@ -163,12 +205,7 @@ def _furniture(points: list[tuple[int, float]], parents: list[int], tags: list[s
     in the clear than in an article that may be a comment, are judged by the
     share of all points.
     """
-    held = [0.0] * len(parents)
-    for element, value in points:
-        held[element] += value
-    # Parents come before their children.
-    for element in range(len(parents) - 1, 0, -1):
-        held[parents[element]] += held[element]
+    held = _held(parents, points)
     clear = sum(value for element, value in points if not _inside(element, doubtful, parents))
     article = max((e for e, tag in enumerate(tags) if tag in ARTICLES), key=lambda e: (held[e], -e), default=-1)
     if article < 0 or _inside(article, doubtful, parents) and held[article] < clear:
@@ -187,24 +224,29 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    blocks, parents, tags, doubtful = read_page(html)
+    blocks, parents, tags, doubtful, if_links = read_page(html)
     texts = [" ".join("".join(block.parts).split()) for block in blocks]
+    if if_links:
+        size, links = (_held(parents, [(b.element, n) for b, n in zip(blocks, counts)])
+                       for counts in ([len(text) for text in texts], [block.links for block in blocks]))
+        doubtful = {e: share for e, share in doubtful.items()
+                    if e not in if_links or links[e] > MOSTLY_LINKS * size[e]}
     worth = [(1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(block.links / max(len(text), 1), 1))
              for block, text in zip(blocks, texts)]
     if doubtful:
         furniture = _furniture([(b.element, points) for b, points in zip(blocks, worth)], parents, tags, doubtful)
         kept_blocks = [i for i, block in enumerate(blocks) if not _inside(block.element, furniture, parents)]
         blocks, texts, worth = ([column[i] for i in kept_blocks] for column in (blocks, texts, worth))
-    score, size, links = {}, {}, {}
+    score = {}
+    size = _held(parents, [(block.element, len(text)) for block, text in zip(blocks, texts)])
+    links = _held(parents, [(block.element, block.links) for block in blocks])
     for block, text, points in zip(blocks, texts, worth):
         element, share = block.element, 0
         if tags[element] not in PARAGRAPHS:
             share = 1
-        while element >= 0:
+        while element >= 0 and share <= NEAREST:
             if share:
                 score[element] = score.get(element, 0) + points / share
-            size[element] = size.get(element, 0) + len(text)
-            links[element] = links.get(element, 0) + block.links
             element, share = parents[element], share + 1
     if not score:
         return ""

@@ -62,9 +62,11 @@ class TextEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        # The lower case of a capital sigma depends on its place in the word.
-        if self._by_letters and letters.isalpha() and "Σ" not in letters:
-            ids = self._letter_ids(letters.lower())
+        lower = letters.lower()
+        # The lower case of a capital sigma depends on its place in the word, and that of some letters
+        # ends in a mark which belongs with what follows.
+        if self._by_letters and letters.isalpha() and lower.isalpha() and "Σ" not in letters:
+            ids = self._letter_ids(lower)
             if len(letters) < len(word):
                 ids += self[word[len(letters):]]
         else:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +48,14 @@ def test_encoder_equals_whole_text_encoding():
         assert encoder.encode(text) == encoder._ids(text)
 
 
+def test_encoder_equals_whole_text_encoding_of_odd_letters():
+    # Letters whose case folds to several, marks of their own, and marks after other marks.
+    letters = "abAB İIıßẞéÉÜŸǅΣσ\u0323\u0301\u0307.,;:!?()|\"'-_ \n\t01²½日本한ーªﬁŉ"
+    encoder, rng = TextEncoder(TOKENIZER), random.Random(1)
+    for text in ("BİLGİ.", *("".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(20_000))):
+        assert encoder.encode(text) == encoder._ids(text), ascii(text)
+
+
 def test_lines_on_many_sites_stay_in_the_first_document_only(spark):
     rows = [(i, f"Menu\nown {i}\n\nlocal", f"s{i}" if i < 6 else "s1") for i in range(8)]
     rows += [(8, None, "s1"), (9, "", None), (10, "Only once", None)]
@@ -87,6 +97,28 @@ def test_wrappers_named_like_furniture_keep_the_article():
         assert main_text(f"<div>{text}</div>{page}") == "One, two, three Four, five"
 
 
+def test_article_text_that_looks_like_furniture_is_kept():
+    cases = {
+        '<p title="the hidden valley">Valley</p>': "Valley", '<div class="flex hidden md:block">Box</div>': "Box",
+        '<h2 id="related-work">Related work</h2>': "Related work", '<h2 id="comments">Comments</h2>': "Comments",
+        '<section id="navigation"><h2>Navigation</h2><p>By the stars.</p></section>': "Navigation By the stars.",
+        "<p>See <a href=/x title=it's>link</a> now.</p><p>We don't know.</p>": "See link now. We don't know.",
+        "<header><h1>Headline</h1></header>": "Headline", "<p>The <label>word</label> here</p>": "The word here",
+        "<p>wo<script>a</script>rd Hello<svg></svg>, world</p>": "word Hello, world",
+        '<p hidden>a</p><p style="display: none">b</p>': "", '<section id="comments"><p>No, yes</p></section>': "",
+        '<section id="related"><a href=1>Other story</a> <a href=2>More</a></section>': ""}
+    for inside, text in cases.items():
+        page = f"<nav>Home</nav><article><p>One, two, three.</p>{inside}<p>Four, five.</p></article><footer>us</footer>"
+        assert main_text(page) == " ".join(f"One, two, three. {text} Four, five.".split())
+
+
+def test_deeply_nested_pages_take_no_time():
+    start = time.perf_counter()
+    for part in ("<div>", "<div>a", '<div class="ad">a', "<p>x<div>y", "<ul><li>x", "<b>x"):
+        main_text(part * 10_000)
+    assert time.perf_counter() - start < 10
+
+
 def test_short_parts_of_an_article_are_kept():
     long = "<p>One, two, three, four, five, six</p>" * 10
     for tag in ("article", "main"):
@@ -171,6 +203,13 @@ def test_one_odd_value_costs_only_its_windows(spark):
     assert matches(spark, [copied, sums], texts) == {(0, 0), (1, 0), (2, 1)}
 
 
+def test_tables_of_numbers_match_only_with_their_values(spark):
+    rng = random.Random(6)
+    table = [str(rng.randrange(1000)) for _ in range(40)]
+    texts = [" ".join(str(rng.randrange(1000)) for _ in range(100_000)), "so " + " ".join(table)]
+    assert matches(spark, [" ".join(table)] * 20, texts) == {(1, i) for i in range(20)}
+
+
 def test_spelt_and_joined_numbers_and_long_names_are_slots(spark):
     item = "the train to town takes three hours when Ann drives it for 30km and stops there to rest a bit more"
     texts = [item.replace("three", "seven"), item.replace("30km", "45 miles"), item.replace("Ann", "Mary Smith"),
