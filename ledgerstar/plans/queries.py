@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.plans import baskets, forecast, history, profiling, rate_reports, reports, staging
 from ledgerstar.plans.checks import check_violations, run_checks
-from ledgerstar.plans.star import (LANDED_RATES, MODELS, QUARANTINE, RAW, STAGING, StarBuild,
+from ledgerstar.plans.marts import ORDER_MONTH
+from ledgerstar.plans.star import (LANDED_RATES, MAIN, MODELS, QUARANTINE, RAW, STAGING, StarBuild,
                                    layer_of, published_star)
 from ledgerstar.sources import rates as R
 from ledgerstar.sources.lake import build_id
@@ -199,8 +200,12 @@ def _star(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> StarBuild
     return StarBuild(spark, source_dir, as_of=as_of) if as_of else published_star(spark, source_dir)
 
 
-def _fact(star: StarBuild) -> DataFrame:
-    return star.model("fact_sales")
+def _fact(star: StarBuild, year: int | None = None) -> DataFrame:
+    """The order-line fact; of one ``year``, only its months are read."""
+    whole = star.model("fact_sales")
+    if year is None:
+        return whole
+    return star.lake.read(MAIN, "fact_sales", only=f"{ORDER_MONTH} between {year * 100 + 1} and {year * 100 + 12}")
 
 
 def running_total_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,9 +231,9 @@ def weekend_weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekend_weekday_sales(_fact(star), star.model("dim_date"))
 
 
-def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly orders, lines, units and revenue in USD and PLN."""
-    return reports.sales_by_month(_fact(_star(spark, source_dir)))
+def sales_by_month(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Monthly orders, lines, units and revenue in USD and PLN, of all years or one."""
+    return reports.sales_by_month(_fact(_star(spark, source_dir), year))
 
 
 def sales_by_territory_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,10 +248,10 @@ def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_category_year(_fact(star), star.model("dim_product"))
 
 
-def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """The k best-selling products of each year."""
+def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10, year: int | None = None) -> DataFrame:
+    """The k best-selling products of each year, or of one."""
     star = _star(spark, source_dir)
-    return reports.top_products_by_revenue(_fact(star), star.model("dim_product"), k)
+    return reports.top_products_by_revenue(_fact(star, year), star.model("dim_product"), k)
 
 
 def top_salespeople_by_territory(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
