@@ -30,7 +30,8 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_atten
 
     Among the sequences with room in every capacity, ``norm`` takes the one
     left with the smallest weighted residual, ``dot`` the one whose free
-    capacity points most in the piece's direction.
+    capacity points most in the piece's direction.  A piece whose attention
+    cost is over the limit takes a sequence of its own.
     """
     weights = np.array(WEIGHTS)[:, None]
     limits = np.array([max_tokens, max_documents, max_attention], dtype=np.float64)[:, None]
@@ -40,7 +41,7 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_atten
     used = np.zeros(len(lengths), dtype=np.int64)
     shortest, opened, live = int(lengths.min(initial=max_tokens)), 0, 0
     for i, length in enumerate(lengths.tolist()):
-        need = np.array([[length], [1.0], [float(length) * length]])
+        need = np.array([[length], [1.0], [min(float(length) * length, max_attention)]])
         room = free[:, :live]
         fits = np.flatnonzero((room >= need).all(axis=0)) if live else ()
         if len(fits):
@@ -101,16 +102,15 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048,
     a rest.  Returns a row per piece: doc_id, piece, start (tokens of the
     document before it), length, token_ids (little-endian unsigned 32-bit),
     sequence_id and offset in the sequence.  Without limits of their own,
-    documents and attention cost are bounded by the tokens alone.  Repeated
-    rows are packed as often as they occur.
+    documents and attention cost are bounded by the tokens alone.  A piece over
+    the attention limit has a sequence of its own.  Repeated rows are packed as
+    often as they occur.
 
     Pieces are dealt by hash into groups of a bounded size, each packed in one
     task; a group wastes at most about one sequence over packing them together.
     """
     max_documents = max_documents or max_tokens
     max_attention = max_attention or max_tokens ** 2
-    if max_attention < max_tokens ** 2:
-        raise ValueError("the attention limit must admit one full piece")
     size = docs.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
     groups = max(ceil(size["n"] / GROUP_DOCUMENTS), ceil((size["bytes"] or 0) / GROUP_TEXT_BYTES), 1)
 
@@ -125,7 +125,8 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048,
 
     dealt = _pieces(docs, tokenizer_file, max_tokens, end_id).withColumn(
         "pack_group", F.pmod(F.xxhash64("doc_id", "piece", F.crc32("token_ids")), F.lit(groups)).cast("int"))
-    placed = dealt.groupBy("pack_group").applyInPandas(
+    # Each group is a partition of its own; hashing would put several into one task.
+    placed = dealt.repartitionById(groups, "pack_group").groupBy("pack_group").applyInPandas(
         lambda pieces: place(pieces)[["doc_id", "piece", "start", "length", "token_ids", "sequence_id",
                                       "offset"]],
         "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long")

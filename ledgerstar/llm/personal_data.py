@@ -13,6 +13,7 @@ Only counts of vote patterns leave the cluster, at most a few thousand rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -53,16 +54,30 @@ CUES = {
     "phone": r"(?i)\b(?:tel|phone|call|fax|mobile|cell|contact|whatsapp)\b",
 }
 CONTEXT = 40
+BLOCK = 256
 LABELERS = ("form", "gazetteer", "cue", "edge")
 SHAPES = ("separated", "long")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` values, so that no step copies or searches a long one."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
+                       lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Every match with its start in code points, its value and the text before it."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     match = "struct<start:int,value:string,before:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{match}>").alias("found"))
+
+    def state(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -72,7 +87,25 @@ def _matches(text: Column, pattern: str) -> Column:
             F.struct((begin + F.length(piece["value"])).alias("at"),
                      F.array_append(state["found"], found).alias("found")))
 
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    def block_step(done: Column, block: Column) -> Column:
+        read = F.aggregate(block, state(done["at"], match), step)
+        return _once(read, lambda r: F.struct(r["at"].alias("at"),
+                                              F.array_append(done["found"], r["found"]).alias("found")))
+
+    return _once(pieces, lambda pieces: F.aggregate(
+        _in_blocks(pieces), state(F.lit(0), f"array<{match}>"), block_step, lambda done: F.flatten(done["found"])))
+
+
+def _apart(maybe: Column, sure: Column) -> Column:
+    """The spans of ``maybe`` that overlap none of ``sure``."""
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    blocks = F.transform(_in_blocks(F.array_sort(sure)), lambda spans: F.struct(
+        F.array_min(F.transform(spans, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans")))
+    return _once(blocks, lambda blocks: F.filter(maybe, lambda m: ~F.exists(
+        blocks, lambda block: overlap(block, m) & F.exists(block["spans"], lambda s: overlap(s, m)))))
 
 
 def _digits(value: Column) -> Column:
@@ -132,8 +165,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
         F.col("text").rlike("[0-9]").alias("digits"))
     found = marked.select(
         "doc_id", F.flatten(F.array(*sure)).alias("sure"), F.flatten(F.array(*maybe)).alias("maybe"))
-    apart = F.filter("maybe", lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"])
-                                                  & (m["start"] < s["end"])))
+    none = (F.size("sure") == 0) | (F.size("maybe") == 0)
+    apart = F.when(none, F.col("maybe")).otherwise(_once(F.col("sure"), lambda sure: _apart(F.col("maybe"), sure)))
     return found.select("doc_id", F.array_sort(F.concat("sure", apart)).alias("spans"))
 
 

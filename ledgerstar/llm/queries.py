@@ -45,11 +45,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with the column quality_score, learnt from the labels that aren't held out."""
+def with_quality(spark: SparkSession, docs: DataFrame, source_dir: str, name: str = "quality_score") -> DataFrame:
+    """``docs`` with the column ``name``: the quality learnt from the labels that aren't held out."""
     labels = table(spark, source_dir, "labels").where(~held_out())
     model = fit_quality_model(docs, labels)
-    return docs.withColumn("quality_score", quality_score(docs, model))
+    return docs.withColumn(name, quality_score(docs, model))
 
 
 def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:

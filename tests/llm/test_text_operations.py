@@ -17,7 +17,7 @@ from ledgerstar.llm.decontaminate import benchmark_matches
 from ledgerstar.llm.html_text import main_text
 from ledgerstar.llm.line_dedup import remove_widespread_lines
 from ledgerstar.llm.packing import best_fit, pack_sequences
-from ledgerstar.llm.personal_data import personal_spans
+from ledgerstar.llm.personal_data import labeler_reliability, personal_spans, train_classifier
 from ledgerstar.llm.quality import fit_quality_model, quality_score
 from ledgerstar.llm.shared import new_folder
 from ledgerstar.llm.simhash import agreement_masks, link_within, near_duplicates, simhash
@@ -226,6 +226,42 @@ def test_personal_data_base_spans(spark):
                          ("card", "4111 1111 1111 1111")], 2: [], 3: []}
 
 
+def test_many_personal_spans_in_one_text(spark):
+    # Made-up addresses, more than a block of them, with loose forms among them.
+    parts = [f"u{i}@x.org" if i % 3 else f"u{i} [at] x [dot] org" for i in range(6000)]
+    text = ", ".join(parts)
+    start = time.perf_counter()
+    row = personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.perf_counter() - start < 60
+    assert [text[s.start:s.end] for s in row.spans if s.base] == [part for part in parts if "@" in part]
+    assert {text[s.start:s.end] for s in row.spans if not s.base} <= {part for part in parts if "[at]" in part}
+
+
+def test_votes_and_classifier_agree_with_planted_truth():
+    rng = np.random.default_rng(7)
+    truth = rng.random(4000) < 0.4
+    right = np.array([0.95, 0.9, 0.8, 0.55])  # how often each labeler tells the truth
+    votes = np.where(rng.random((4000, 4)) < right, truth[:, None], ~truth[:, None]).astype(float)
+    votes[rng.random((4000, 4)) < 0.2] = np.nan
+    patterns, place, counts = np.unique(np.nan_to_num(votes, nan=-1), axis=0, return_inverse=True, return_counts=True)
+    patterns[patterns < 0] = np.nan
+    likely, says_yes = labeler_reliability(patterns, counts.astype(float))
+    assert ((likely[place.ravel()] > 0.5) == truth).mean() > 0.93
+    assert np.abs(says_yes[1] - right).max() < 0.08 and np.abs(1 - says_yes[0] - right).max() < 0.08
+    facts = np.column_stack([patterns == 1, patterns == 0]).astype(float)
+    weights = train_classifier(facts, likely, counts.astype(float))
+    chosen = np.column_stack([facts, np.ones(len(facts))]) @ weights > 0
+    assert (chosen[place.ravel()] == truth).mean() > 0.93
+
+
+def test_a_piece_over_the_attention_limit_is_alone():
+    lengths = np.array([90, 80, 30, 20, 20, 10, 5, 5, 5])
+    sequence, _ = best_fit(lengths, 100, 3, 70 ** 2)
+    own = [lengths[sequence == number].tolist() for number in np.unique(sequence)]
+    assert [90] in own and [80] in own
+    assert all(len(part) <= 3 and (len(part) == 1 or sum(n * n for n in part) <= 4900) for part in own)
+
+
 def test_token_files_round_trip(spark, docs):
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1001, dtype=np.uint32)
     for bits in (False, True):
