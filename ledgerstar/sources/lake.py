@@ -140,13 +140,17 @@ class Lake:
         """The values that the published table is split by."""
         return sorted(int(part) for part in self.about(layer, name).get("parts", {}) if part != WHOLE)
 
-    def read(self, layer: str, name: str, only: str | None = None) -> DataFrame:
+    def read(self, layer: str, name: str, only: str | None = None,
+             only_parts: Iterable[int] | None = None) -> DataFrame:
         """The published version; it stays readable while the next one is published.
 
         ``only`` is a condition on the column that splits the table; other
-        parts are then not read.
+        parts are then not read.  With ``only_parts`` other parts aren't even listed.
         """
-        return self._open(self.about(layer, name), self.path(layer, name), only)
+        about = self.about(layer, name)
+        if only_parts is not None:
+            about["parts"] = {str(part): about["parts"][str(part)] for part in only_parts if str(part) in about["parts"]}
+        return self._open(about, self.path(layer, name), only)
 
     def _open(self, about: dict, path: str, only: str | None = None) -> DataFrame:
         schema, split = StructType.fromJson(about["schema"]), about["split"]
@@ -201,8 +205,9 @@ class Lake:
         if split:
             schema = df.drop(split).schema
             values = F.array_join(F.collect_set(F.col(split).cast("string")), ",").alias("parts")
-            out = df.observe(written, count, values).withColumn(VERSION, F.lit(version))
-            (out.hint("rebalance", split).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Counted after the shuffle: Spark leaves out what comes before one that turns out empty.
+            out = df.withColumn(VERSION, F.lit(version)).hint("rebalance", split).observe(written, count, values)
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(split, VERSION).parquet(path))
             new = {part: version for part in (written.get["parts"] or "").split(",") if part}
         else:
@@ -224,7 +229,8 @@ class Lake:
                   "buckets": {"table": table, "column": buckets[0], "number": buckets[1]} if buckets else None,
                   "replaced": replaced, **facts}
         if len(parts) > len(new):
-            # Rows of the parts that stay are counted from the files' footers.
-            record["rows"] = rows = self._open(record, path).count()
+            # Rows of the parts that were replaced are counted from their files' footers.
+            before = {part: number for part, number in old.items() if part in replaced_parts}
+            record["rows"] = rows = rows + about["rows"] - self._open({**about, "parts": before}, path).count()
         self.fs.write_text(f"{path}/{BUILD_FILE}", json.dumps(record))
         return rows

@@ -12,6 +12,9 @@ in the shared lake folder):
    as the batch job computes them, and replace their previous rows in
    the output table.
 
+State and fact are kept in blocks of consecutive order ids, and a batch
+reads and writes only the blocks of the orders it touches.
+
 No watermark drops late rows: state is kept in tables rather than in
 streaming state stores, so a row late by any amount still updates its
 order.  After all rows have arrived the output equals the batch job over
@@ -60,32 +63,41 @@ class OrderState:
     """Header and line state tables of one streaming job."""
 
     def __init__(self, star: StarBuild, job: str, header_schema, detail_schema):
-        self.star = star
-        lake = star.lake
-        self.headers = KeyedTable(lake, STREAM, f"{job}_headers", ["sales_order_id"], header_schema,
-                                  blocked=True)
-        self.details = KeyedTable(lake, STREAM, f"{job}_lines", ["sales_order_detail_id"],
-                                  detail_schema, blocked=True)
+        # Only the job itself reads its state, so replaced blocks needn't stay.
+        self.headers = KeyedTable(star.lake, STREAM, f"{job}_headers", ["sales_order_id"], header_schema,
+                                  block_by="sales_order_id", keep_for=0)
+        self.details = KeyedTable(star.lake, STREAM, f"{job}_lines", ["sales_order_detail_id"], detail_schema,
+                                  block_by="sales_order_id", keep_for=0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Merge a batch into the state; return (affected order ids, batch line ids)."""
-        h_cols = [f.name for f in self.headers.schema.fields]
-        d_cols = [f.name for f in self.details.schema.fields]
-        heads = batch.where(F.col("__kind") == "h").select(*h_cols)
-        lines = batch.where(F.col("__kind") == "d").select(*d_cols)
+        """Merge a batch into the state; return (affected order ids, batch line ids).
+
+        Affected are the orders in the batch and those that its lines belong
+        to by now: a late old version of a line may name another order.
+        """
+        heads = batch.where(F.col("__kind") == "h").select(*self.headers.schema.fieldNames())
+        lines = batch.where(F.col("__kind") == "d").select(*self.details.schema.fieldNames())
         self.headers.upsert_latest(heads, batch_id, "modified_date")
         self.details.upsert_latest(lines, batch_id, "modified_date")
-        affected = heads.select("sales_order_id").unionByName(
-            lines.select("sales_order_id")).distinct()
-        return affected, lines.select("sales_order_detail_id").distinct()
+        line_ids = lines.select("sales_order_detail_id").distinct()
+        affected = (heads.select("sales_order_id").unionByName(lines.select("sales_order_id"))
+                    .unionByName(self.details.rows_of(line_ids).select("sales_order_id")))
+        return affected.distinct().checkpoint(), line_ids
 
     def staged_lines(self, affected: DataFrame) -> DataFrame:
         """Staging order lines of the affected orders, from the current state."""
-        heads = self.headers.read().join(affected, "sales_order_id", "left_semi")
-        lines = self.details.read().join(affected, "sales_order_id", "left_semi")
+        heads = self.headers.read(near=affected).join(affected, "sales_order_id", "left_semi")
+        lines = self.details.read(near=affected).join(affected, "sales_order_id", "left_semi")
         return staging.stg_sales_order(heads, lines)
 
 
+def rows_to_replace(table: KeyedTable, affected: DataFrame, line_ids: DataFrame) -> DataFrame:
+    """Keys of the rows of affected orders, and of lines wherever they were before."""
+    key = table.keys[0]
+    return (table.read(near=affected).join(affected, "sales_order_id", "left_semi").select(key)
+            .unionByName(line_ids.select(F.col("sales_order_detail_id").alias(key))).distinct())
+
+
 def day_table(star: StarBuild, lines: DataFrame, currency: str = "USD") -> DataFrame:
     """Date key, rate and direction of every day from the first to the last order date of ``lines``."""
     row = lines.agg(F.min("order_date").alias("s"), F.max("order_date").alias("e")).collect()[0]
@@ -125,9 +137,7 @@ def merge_into_fact(star: StarBuild, state: OrderState, fact: KeyedTable, batch:
     if batch_id <= fact.applied_batch():
         return
     rows = fact_for_orders(star, state.staged_lines(affected))
-    gone = (fact.read().join(affected, "sales_order_id", "left_semi").select("sales_fact_key")
-            .unionByName(line_ids.select(F.col("sales_order_detail_id").alias("sales_fact_key"))))
-    fact.upsert(rows, batch_id, remove=gone)
+    fact.upsert(rows, batch_id, remove=rows_to_replace(fact, affected, line_ids))
 
 
 def _schemas(spark: SparkSession, folder: str, header_glob: str, detail_glob: str):
@@ -152,7 +162,7 @@ def run_fact_stream(spark: SparkSession, source_dir: str, stream_dir: str | None
     h_schema, d_schema = _schemas(spark, folder, header_glob, detail_glob)
     state = OrderState(star, job, h_schema, d_schema)
     fact = KeyedTable(star.lake, STREAM, job, ["sales_fact_key"], empty_fact(spark).schema,
-                      blocked=True)
+                      block_by="sales_order_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_into_fact(star, state, fact, batch, batch_id)
@@ -166,46 +176,44 @@ def run_revenue_stream(spark: SparkSession, source_dir: str, stream_dir: str | N
                        header_glob: str = HEADER_GLOB, detail_glob: str = DETAIL_GLOB,
                        max_files: int | None = None, job: str = "daily_territory_revenue"
                        ) -> DataFrame:
-    """Maintain revenue per territory and order day; late rows update their day."""
+    """Maintain revenue per territory and order day; late rows update their day.
+
+    The revenue of a day changes by the difference between the new lines of
+    the orders in a batch and the lines they replace.
+    """
     star = StarBuild(spark, source_dir)
     folder = stream_dir or source_dir
     h_schema, d_schema = _schemas(spark, folder, header_glob, detail_glob)
     state = OrderState(star, job, h_schema, d_schema)
     line_schema = ("sales_order_detail_id bigint, sales_order_id bigint, territory_id int, "
                    "order_day date, line_total decimal(38,4)")
-    lines_t = KeyedTable(star.lake, STREAM, f"{job}_staged", ["sales_order_detail_id"],
-                         spark.createDataFrame([], line_schema).schema, blocked=True)
+    counted = KeyedTable(star.lake, STREAM, f"{job}_counted", ["sales_order_detail_id"],
+                         spark.createDataFrame([], line_schema).schema, block_by="sales_order_id", keep_for=0)
     out_schema = "territory_id int, order_day date, lines bigint, revenue_usd decimal(38,4)"
     revenue = KeyedTable(star.lake, STREAM, job, ["territory_id", "order_day"],
                          spark.createDataFrame([], out_schema).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         affected, line_ids = state.apply(batch, batch_id)
-        if batch_id <= revenue.applied_batch():
+        if batch_id <= counted.applied_batch():
             return
         staged = state.staged_lines(affected).select(
             "sales_order_detail_id", "sales_order_id", "territory_id",
-            F.col("order_date").alias("order_day"), "line_total")
-        before = lines_t.read()
-        # The groups depend on the old version of the lines, which is replaced next: a batch that
-        # runs again after a stop must find the same ones.
-        saved = f"{star.lake.root}/_streams/{job}-groups/{batch_id}"
-        old_rows = before.join(affected, "sales_order_id", "left_semi").unionByName(
-            before.join(line_ids, "sales_order_detail_id", "left_semi"))
-        groups = (old_rows.select("territory_id", "order_day")
-                  .unionByName(staged.select("territory_id", "order_day")).distinct())
-        gone = old_rows.select("sales_order_detail_id")
-        if not star.lake.fs.exists(f"{saved}/_SUCCESS"):
-            groups.write.mode("overwrite").parquet(saved)
-        groups = spark.read.schema(groups.schema).parquet(saved)
-        lines_t.upsert(staged, batch_id, remove=gone.unionByName(
-            staged.select("sales_order_detail_id")))
-        current = lines_t.read()
-        totals = (current.join(groups, ["territory_id", "order_day"], "left_semi")
+            F.col("order_date").alias("order_day"), F.col("line_total").cast("decimal(38,4)").alias("line_total"))
+        gone = rows_to_replace(counted, affected, line_ids)
+
+        def change(lines: DataFrame, sign: int) -> DataFrame:
+            return lines.select("territory_id", "order_day", F.lit(sign).cast("bigint").alias("lines"),
+                                (F.col("line_total") * sign).cast("decimal(38,4)").alias("revenue_usd"))
+
+        # One row per territory and day, so rewriting all of them costs little.  The lines are replaced
+        # last: a batch that runs again after a stop between the two leaves the revenue as it is.
+        totals = (revenue.read().unionByName(change(staged, 1)).unionByName(change(counted.rows_of(gone), -1))
                   .groupBy("territory_id", "order_day")
-                  .agg(F.count(F.lit(1)).alias("lines"),
-                       F.sum("line_total").cast("decimal(38,4)").alias("revenue_usd")))
-        revenue.upsert(totals, batch_id, remove=groups)
+                  .agg(F.sum("lines").alias("lines"), F.sum("revenue_usd").cast("decimal(38,4)").alias("revenue_usd"))
+                  .where("lines > 0"))
+        revenue.replace(totals, batch_id)
+        counted.upsert(staged, batch_id, remove=gone)
 
     run_available_now(order_stream(spark, folder, header_glob, detail_glob, max_files),
          f"{star.lake.root}/_streams/{job}", apply)

@@ -8,21 +8,19 @@ skipped, so a batch replayed after a restart changes nothing.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgerstar.session import checkpoint_dir
-from ledgerstar.sources.lake import BUILD_FILE, Lake
+from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.tables import spread
 
 BATCH_PREFIX = "batch:"
 BLOCK = "key_block"
-LAYOUT_FILE = "_block_size"
-# Keys per partition of a block-partitioned table; the session may set it for new tables.
+# Values per block of a table kept in blocks; the session may set it for new tables.
 BLOCK_SIZE_CONF = "spark.ledgerstar.stateBlockSize"
 DEFAULT_BLOCK_SIZE = 1_000_000
 
@@ -30,78 +28,112 @@ DEFAULT_BLOCK_SIZE = 1_000_000
 class KeyedTable:
     """A lake table with a key, updated one batch at a time.
 
-    With ``blocked=True`` the table is partitioned into blocks of
-    consecutive values of its first key column, and a batch rewrites only
-    the blocks holding keys it inserts or removes (Spark's dynamic
-    partition overwrite), so its cost follows the batch, not the table.
-    The block of a key never changes, so every version of a key lives in
-    the same block.  Such a batch is not applied atomically across
-    blocks; replaying it after a failure gives the same table, because
-    both kinds of update are idempotent.  Unblocked tables are rewritten
-    whole and swapped in atomically.
+    With ``block_by`` the table is split into blocks of consecutive values
+    of that column, and a batch reads and rewrites only the blocks that
+    hold keys it inserts or removes, so its cost follows the batch, not the
+    table.  If rows are blocked by another column than their key, as lines
+    by their order, a small table of places says in which blocks the rows of
+    a range of keys lie.  It is written before the rows, and may name a few
+    blocks too many but never too few.
+
+    Every update is published at once: a reader, or a batch that runs again
+    after a stop, sees all of it or nothing.  ``keep_for`` is how many seconds
+    replaced blocks stay readable (by default as the lake does).
     """
 
     def __init__(self, lake: Lake, layer: str, name: str, keys: Sequence[str], schema: StructType,
-                 blocked: bool = False):
+                 block_by: str | None = None, keep_for: float | None = None):
         self.lake, self.layer, self.name = lake, layer, name
         self.keys = list(keys)
         self.schema = schema
-        self.blocked = blocked
-        self.path = lake.path(layer, name)
+        self.block_by, self.keep_for = block_by, keep_for
+        self.places = f"{name}_places" if block_by not in (None, self.keys[0]) else None
+        checkpoint_dir(lake.spark)
 
     def applied_batch(self) -> int:
         build = self.lake.current_build(self.layer, self.name) or ""
         return int(build[len(BATCH_PREFIX):]) if build.startswith(BATCH_PREFIX) else -1
 
     def _block_size(self) -> int:
-        """Keys per block, fixed when the table is first written."""
-        file = f"{self.path}/{LAYOUT_FILE}"
-        size = self.lake.fs.read_text(file)
-        if not size:
-            size = self.lake.spark.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE))
-            self.lake.fs.write_text(file, size)
-        return int(size)
-
-    def _block(self) -> Column:
-        return F.floor(F.col(self.keys[0]) / F.lit(self._block_size())).cast("long")
-
-    def _exists(self) -> bool:
-        return self.lake.fs.exists(self.path) if self.blocked else self.lake.has(self.layer, self.name)
-
-    def _stored(self) -> DataFrame:
-        """Stored rows with their block column (the schema is given, so no inference)."""
-        schema = StructType(list(self.schema.fields) + [StructField(BLOCK, LongType())])
-        return self.lake.spark.read.schema(schema).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        if not self._exists():
+        """Values per block, fixed when the table is first written."""
+        known = self.lake.about(self.layer, self.name).get("block_size")
+        return int(known or self.lake.spark.conf.get(BLOCK_SIZE_CONF, str(DEFAULT_BLOCK_SIZE)))
+
+    def _block(self, column: str) -> Column:
+        """The block of a value; rows without a value share one."""
+        return F.coalesce(F.floor(F.col(column) / self._block_size()), F.lit(-1)).cast("int")
+
+    def _blocks_of(self, values: DataFrame) -> DataFrame:
+        return values.select(self._block(self.block_by).alias(BLOCK)).distinct()
+
+    def _blocks_near(self, keys: DataFrame) -> DataFrame:
+        """The blocks in which rows with these keys may lie."""
+        ranges = keys.select(self._block(self.keys[0]).alias("key_range")).distinct()
+        if self.places is None:
+            return ranges.withColumnRenamed("key_range", BLOCK)
+        if not self.lake.has(self.layer, self.places):
+            return self.lake.spark.createDataFrame([], f"{BLOCK} int")
+        return self.lake.read(self.layer, self.places).join(ranges, "key_range").select(BLOCK).distinct()
+
+    def _read_blocks(self, blocks: DataFrame) -> DataFrame:
+        # The driver knows every block of the table by its version, so a list of some is no more.
+        return self.lake.read(self.layer, self.name, only_parts=[block for (block,) in blocks.collect()])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows; with ``near``, only blocks that hold its values of ``block_by`` are read."""
+        if not self.lake.has(self.layer, self.name):
             return self.lake.spark.createDataFrame([], self.schema)
-        return self._stored().drop(BLOCK) if self.blocked else self.lake.read(self.layer, self.name)
-
-    def _write_blocks(self, merged: DataFrame, blocks: list[int], batch_id: int,
-                      reads_target: bool) -> None:
-        """Overwrite the given blocks with ``merged`` (already holding their new rows)."""
-        cols = [f.name for f in self.schema.fields]
-        out = merged.select(*cols).withColumn(BLOCK, self._block())
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        if reads_target:
-            # The new rows are computed from the blocks about to be overwritten: pin them first.
-            checkpoint_dir(self.lake.spark)
-            out = out.checkpoint(eager=True)
-            written = {r[BLOCK] for r in out.select(BLOCK).distinct().collect()}
-            # A block whose rows were all removed is overwritten with no rows.
-            empty = self.lake.spark.createDataFrame([], self.schema)
-            for b in sorted(set(blocks) - written):
-                empty.write.mode("overwrite").parquet(f"{self.path}/{BLOCK}={b}")
-        out.write.mode("overwrite").options(**writer_opts).partitionBy(BLOCK).parquet(self.path)
-        self.lake.fs.write_text(f"{self.path}/{BUILD_FILE}",
-                                json.dumps({"build": f"{BATCH_PREFIX}{batch_id}"}))
-
-    def _touched(self, keyed: DataFrame) -> tuple[list[int], DataFrame]:
-        blocks = sorted(r[0] for r in keyed.select(self._block()).distinct().collect())
-        if not self._exists():
-            return blocks, self.lake.spark.createDataFrame([], self.schema)
-        return blocks, self._stored().where(F.col(BLOCK).isin(blocks)).drop(BLOCK)
+        if near is None or self.block_by is None:
+            return self.lake.read(self.layer, self.name)
+        return self._read_blocks(self._blocks_of(near))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with these keys."""
+        if not self.lake.has(self.layer, self.name):
+            return self.lake.spark.createDataFrame([], self.schema)
+        stored = self.read() if self.block_by is None else self._read_blocks(self._blocks_near(keys))
+        return stored.join(keys, self.keys, "left_semi")
+
+    def replace(self, rows: DataFrame, batch_id: int) -> bool:
+        """Publish ``rows`` as the whole table.  False if the batch was applied before."""
+        if batch_id <= self.applied_batch():
+            return False
+        self._publish(rows, batch_id)
+        return True
+
+    def _publish(self, rows: DataFrame, batch_id: int, blocks: list[int] | None = None) -> None:
+        rows, build = rows.select(*self.schema.fieldNames()), f"{BATCH_PREFIX}{batch_id}"
+        if self.block_by is None:
+            self.lake.publish(rows, self.layer, self.name, build=build, keep_for=self.keep_for)
+            return
+        self.lake.publish(rows.withColumn(BLOCK, self._block(self.block_by)), self.layer, self.name, build=build,
+                          split=BLOCK, only_parts=blocks, keep_for=self.keep_for, block_size=self._block_size())
+
+    def _remember_places(self, rows: DataFrame) -> None:
+        places = rows.select(self._block(self.keys[0]).alias("key_range"), self._block(self.block_by).alias(BLOCK))
+        if self.lake.has(self.layer, self.places):
+            known = self.lake.read(self.layer, self.places)
+            if places.join(known, ["key_range", BLOCK], "left_anti").isEmpty():
+                return
+            places = places.unionByName(known)
+        self.lake.publish(places.distinct(), self.layer, self.places, keep_for=0)
+
+    def _swap(self, rows: DataFrame, gone: DataFrame, batch_id: int) -> None:
+        """Put ``rows`` in the place of those with the keys ``gone``."""
+        exists = self.lake.has(self.layer, self.name)
+        if exists and self.block_by:
+            rows = rows.checkpoint()
+        if self.places:
+            self._remember_places(rows)
+        if not exists:
+            self._publish(rows, batch_id)
+        elif self.block_by is None:
+            self._publish(self.read().join(gone, self.keys, "left_anti").unionByName(rows), batch_id)
+        else:
+            touched = self._blocks_of(self.rows_of(gone)).unionByName(self._blocks_of(rows)).distinct()
+            blocks = [block for (block,) in touched.collect()]
+            kept = self.lake.read(self.layer, self.name, only_parts=blocks).join(gone, self.keys, "left_anti")
+            self._publish(kept.unionByName(rows), batch_id, blocks)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> bool:
         """Replace the rows whose keys appear in ``remove`` (default: ``rows``) by ``rows``.
@@ -111,20 +143,7 @@ class KeyedTable:
         if batch_id <= self.applied_batch():
             return False
         gone = (remove if remove is not None else rows).select(*self.keys).distinct()
-        cols = [f.name for f in self.schema.fields]
-        existed = self._exists()
-        if self.blocked and existed:
-            blocks, current = self._touched(gone.unionByName(rows.select(*self.keys)))
-        elif self.blocked:
-            blocks, current = [], self.lake.spark.createDataFrame([], self.schema)
-        else:
-            blocks, current = [], self.read()
-        kept = current.join(gone, self.keys, "left_anti")
-        merged = kept.unionByName(rows.select(*cols))
-        if self.blocked:
-            self._write_blocks(merged, blocks, batch_id, reads_target=existed)
-        else:
-            self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
+        self._swap(rows.select(*self.schema.fieldNames()), gone, batch_id)
         return True
 
     def upsert_latest(self, rows: DataFrame, batch_id: int, version: str) -> bool:
@@ -136,27 +155,14 @@ class KeyedTable:
         """
         if batch_id <= self.applied_batch():
             return False
-        cols = [f.name for f in self.schema.fields]
+        cols = self.schema.fieldNames()
         touched = rows.select(*self.keys).distinct()
-        existed = self._exists()
-        if self.blocked and existed:
-            blocks, current = self._touched(touched)
-        elif self.blocked:
-            blocks, current = [], self.lake.spark.createDataFrame([], self.schema)
-        else:
-            blocks, current = [], self.read()
-        stored = current.join(touched, self.keys, "left_semi")
-        kept = current.join(touched, self.keys, "left_anti")
-        both = stored.unionByName(rows.select(*cols))
+        both = self.rows_of(touched).unionByName(rows.select(*cols))
         order = F.struct(F.col(version), F.xxhash64(*[F.col(c) for c in cols]))
         latest = (both.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))
                   .select("__row.*"))
-        merged = kept.unionByName(latest)
-        if self.blocked:
-            self._write_blocks(merged, blocks, batch_id, reads_target=existed)
-        else:
-            self.lake.publish(merged, self.layer, self.name, build=f"{BATCH_PREFIX}{batch_id}")
+        self._swap(latest, touched, batch_id)
         return True
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -112,6 +113,27 @@ def test_streams_handle_late_rows_and_restarts(spark, small_blocks):
     assert_same_rows(revenue, source, S.STREAMING_DAILY_TERRITORY_REVENUE_SQL)
 
 
+def test_late_old_version_of_a_moved_line_changes_nothing(spark, small_blocks):
+    source = data_dir("sf0.001")
+    incoming = tempfile.mkdtemp(prefix="moved-line-")
+    _split(os.path.join(source, "sales_order_header.parquet"), incoming, "heads", 1)
+    details = pq.read_table(os.path.join(source, "sales_order_detail.parquet"))
+    fact = Q.build_fact_sales(spark, source)
+    first, last = (fact.orderBy(order).first() for order in ("sales_order_id", fact["sales_order_id"].desc()))
+    rows = [r for r in details.to_pylist() if r["sales_order_detail_id"] == first["sales_fact_key"]]
+    moved = [{**r, "sales_order_id": last["sales_order_id"], "modified_date": r["modified_date"].replace(year=2030)}
+             for r in rows]
+    # The line is moved to another order; its first version arrives afterwards.
+    for number, batch in enumerate((moved, rows)):
+        pq.write_table(pa.Table.from_pylist(batch, details.schema), os.path.join(incoming, f"lines_{number}.parquet"))
+        out = orders.run_fact_stream(spark, source, incoming, "heads_*.parquet", "lines_*.parquet", job="t_moved")
+        revenue = orders.run_revenue_stream(spark, source, incoming, "heads_*.parquet", "lines_*.parquet",
+                                            job="t_moved_revenue")
+        assert [(r.sales_fact_key, r.sales_order_id) for r in out.collect()] == [
+            (first["sales_fact_key"], last["sales_order_id"])]
+        assert [(r.territory_id, r.lines) for r in revenue.collect()] == [(last["territory_key"], 1)]
+
+
 def test_rate_stream_with_refetched_window(spark):
     source = data_dir("sf0.001")
     incoming = tempfile.mkdtemp(prefix="rates-stream-")
@@ -138,8 +160,6 @@ def test_bad_rate_status_lands_nothing(spark, scratch_dir):
     table = pq.read_table(os.path.join(source, "rate_response.parquet"))
     statuses = table.column("status").to_pylist()
     statuses[0] = 500  # made-up server error for the test
-    import pyarrow as pa
-
     table = table.set_column(table.schema.get_field_index("status"), "status",
                              pa.array(statuses, pa.int32()))
     os.remove(os.path.join(source, "rate_response.parquet"))
