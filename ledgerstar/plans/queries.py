@@ -423,13 +423,12 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set aside order lines that cannot be valued or placed; returns (line, reason)."""
     star = _star(spark, source_dir)
     t = {n: star.table(RAW, n) for n in ("sales_order_detail", "sales_order_header", "product")}
-    reasons = profiling.order_line_reasons(t["sales_order_detail"], t["sales_order_header"],
-                                           t["product"])
-    held = profiling.quarantined_lines(t["sales_order_detail"], reasons)
+    held = profiling.failing_order_lines(t["sales_order_detail"], t["sales_order_header"], t["product"])
     build = build_id("quarantine_order_lines", *[star.expected_build(RAW, n) for n in t])
     star.lake.publish(held, QUARANTINE, "order_lines", build=build)
     published = star.lake.read(QUARANTINE, "order_lines")
-    return published.select("sales_order_detail_id", F.explode("reasons").alias("reason"))
+    # Repeated source lines are all kept in the table, but listed once.
+    return published.select("sales_order_detail_id", F.explode("reasons").alias("reason")).distinct()
 
 
 def duplicate_rating_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions import measures as M
 from ledgerstar.functions.cleaning import NA
+from ledgerstar.operators.joins import broadcast_if_bounded
 from ledgerstar.operators.ordered import global_running_sum
 from ledgerstar.operators.series import running_sum
 from ledgerstar.session import checkpoint_dir
@@ -397,7 +398,8 @@ def rfm_customer_scores(lines: DataFrame, as_of: _dt.date | str = "2014-07-01")
     n = per_customer.count()
     out = per_customer
     for value, larger in (("recency_days", True), ("frequency", False), ("monetary", False)):
-        out = out.join(_strictly_worse_counts(per_customer, value, larger), value)
+        # Many customers share a value: joined by shuffle, they would meet in one task.
+        out = out.join(broadcast_if_bounded(_strictly_worse_counts(per_customer, value, larger)), value)
 
     def score(col: str) -> Column:
         return (F.lit(1) + F.floor(F.col(col) * 5 / F.lit(max(n, 1)))).cast("int")
