@@ -10,6 +10,7 @@ import time
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.components import connected_components
@@ -23,7 +24,8 @@ from ledgerstar.llm.shared import new_folder
 from ledgerstar.llm.simhash import agreement_masks, link_within, near_duplicates, simhash
 from ledgerstar.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
 from ledgerstar.llm.tokens import TextEncoder
-from ledgerstar.llm.version_sketch import compare_with_edited, differing_digests
+from ledgerstar.llm.version_sketch import (PIECE, compare_with_edited, differences_of_fingerprints, differing_digests,
+                                          fingerprint)
 from ledgerstar.llm.warc import read_archives, write_archives
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -294,6 +296,32 @@ def test_differences_are_recovered_whole(spark):
     assert found == {i: (set(a[len(a) // 2:]), set(b)) for i, a, b in sets}
 
 
+def test_fingerprints_tell_a_few_differences(spark):
+    common = list(range(1000, 1300))
+    changes = [([], []), ([7], []), ([7], [8]), ([-5, 6], [9]), (list(range(40)), list(range(50, 90)))]
+    pairs = spark.createDataFrame([(i, common + a, common + b) for i, (a, b) in enumerate(changes)],
+                                  "pair int, left array<int>, right array<int>")
+    told = {r.pair: r.told for r in pairs.select("pair", differences_of_fingerprints(
+        fingerprint(F.col("left")), fingerprint(F.col("right"))).alias("told")).collect()}
+    assert told.pop(4) is None
+    for i, found in told.items():
+        left, right = changes[i]
+        assert sorted(map(tuple, found)) == sorted([(d, 1) for d in left] + [(d, -1) for d in right])
+
+
+def test_likeness_equals_shared_pieces(spark):
+    texts = ["\n".join(prose(100 * i + line, 25) for line in range(i)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = [set(regex.findall(PIECE, text)) for text in texts]
+    for row in compare_with_edited(docs).collect():
+        i, text, following = row.doc_id, texts[row.doc_id], texts[row.doc_id - 1]
+        cut = len(text) // 3
+        edited = set(regex.findall(PIECE, text[:len(text) - cut] + following[:cut]))
+        for near, other in ((row.near_edited, edited), (row.near_next, pieces[i - 1])):
+            both = len(pieces[i]) + len(other)
+            assert near == pytest.approx(1 - len(pieces[i] ^ other) / both if both else 1)
+
+
 def test_edited_versions(docs):
     rows = {r.doc_id: r for r in compare_with_edited(docs).collect()}
     texts = [r.text or "" for r in docs.orderBy(F.desc("doc_id")).collect()]
