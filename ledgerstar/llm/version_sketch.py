@@ -7,6 +7,9 @@ the tables of two versions cancels all they share.  What is left is peeled:
 a cell with a single digest gives it away, and taking that digest out of its
 other cells lays open more.  If cells remain that can't be peeled, the table
 was too small, and a larger one is made for that pair.
+
+The fingerprint of a text is such a table of few cells, enough to recover a
+good dozen changes.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from ledgerstar.llm.shared import stored
 # Up to 20 words of a line.
 PIECE = r"\S++(?:[^\S\n]++\S++){0,19}+"
 REGIONS = 3
-FINGERPRINT_CELLS = 4
+# Cells in each region of a fingerprint, enough to recover about 15 differing digests.
+FINGERPRINT_CELLS = 8
 ROUNDS = 5
 
 
@@ -44,21 +48,65 @@ def _cell(digest: Column, region: int, width: Column) -> Column:
     return F.lit(region) * width + F.pmod(F.hash(digest, F.lit(region)), width)
 
 
+def _counted(count: Column, mix: Column) -> Column:
+    return F.struct(count.cast("int").alias("count"), mix.cast("long").alias("mix"))
+
+
 def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: count and exclusive-or of every cell, in hexadecimal."""
-    cells = F.sequence(F.lit(0), F.lit(REGIONS * FINGERPRINT_CELLS - 1))
+    """A small table of fixed size: count and exclusive-or of every cell."""
+    def region_cells(region: int) -> Column:
+        placed = F.transform(digests, lambda digest: F.struct(
+            F.pmod(F.hash(digest, F.lit(region)), F.lit(FINGERPRINT_CELLS)).alias("cell"),
+            _with_check(digest).alias("mix")))
+        return F.transform(F.array(placed), lambda placed: F.transform(
+            F.sequence(F.lit(0), F.lit(FINGERPRINT_CELLS - 1)), lambda cell: F.aggregate(
+                F.filter(placed, lambda digest: digest["cell"] == cell), _counted(F.lit(0), F.lit(0)),
+                lambda sums, digest: _counted(sums["count"] + 1, sums["mix"].bitwiseXOR(digest["mix"])))))[0]
+
+    return F.concat(*[region_cells(region) for region in range(REGIONS)])
+
+
+def fingerprint_text(cells: Column) -> Column:
+    """A fingerprint in hexadecimal."""
+    return F.concat_ws("", F.transform(cells, lambda cell: F.concat(
+        F.lpad(F.hex(cell["count"]), 8, "0"), F.lpad(F.hex(cell["mix"]), 16, "0"))))
+
+
+def _alone(cell: Column) -> Column:
+    """Whether a cell of two subtracted tables holds just one digest."""
+    return (F.abs(cell["count"]) == 1) & (_with_check(_digest(cell["mix"])) == cell["mix"])
+
+
+def differences_of_fingerprints(left: Column, right: Column) -> Column:
+    """The digests by which two fingerprints differ, with 1 for left and -1 for right.
+
+    Null if the texts differ by more than fingerprints can tell.
+    """
+    size = REGIONS * FINGERPRINT_CELLS
+    subtracted = F.zip_with(left, right, lambda a, b: _counted(a["count"] - b["count"], a["mix"].bitwiseXOR(b["mix"])))
 
-    def holds(cell: Column, digest: Column) -> Column:
-        region = F.floor(cell / FINGERPRINT_CELLS).cast("int")
-        return F.pmod(F.hash(digest, region), F.lit(FINGERPRINT_CELLS)) == cell % FINGERPRINT_CELLS
+    def take_one(state: Column, _: Column) -> Column:
+        def without(one: Column) -> Column:
+            digest = _digest(one["mix"])
+            places = F.array(*[_cell(digest, region, F.lit(FINGERPRINT_CELLS)) for region in range(REGIONS)])
+            cells = F.transform(F.array(places), lambda places: F.transform(state["cells"], lambda cell, at: F.when(
+                F.array_contains(places, at), _counted(cell["count"] - one["count"], cell["mix"].bitwiseXOR(one["mix"])))
+                .otherwise(cell)))[0]
+            found = F.struct(digest.alias("digest"), one["count"].alias("side"))
+            return F.struct(cells.alias("cells"), F.array_append(state["found"], found).alias("found"))
 
-    return F.concat_ws("", F.transform(cells, lambda cell: _cell_text(
-        F.filter(digests, lambda digest: holds(cell, digest)))))
+        # At most one element, so that what it holds is computed once.
+        return F.coalesce(F.get(F.transform(F.slice(F.filter(state["cells"], _alone), 1, 1), without), F.lit(0)), state)
 
+    def peeled(cells: Column) -> Column:
+        # Every digest taken out empties a cell, so there are no more steps than cells.
+        steps = F.slice(F.sequence(F.lit(1), F.lit(size)), F.lit(1), F.when(F.exists(cells, _alone), size).otherwise(0))
+        start = F.struct(cells.alias("cells"),
+                         F.expr("cast(array() as array<struct<digest:int,side:int>>)").alias("found"))
+        return F.aggregate(steps, start, take_one, lambda end: F.when(
+            F.forall(end["cells"], lambda cell: (cell["count"] == 0) & (cell["mix"] == 0)), end["found"]))
 
-def _cell_text(digests: Column) -> Column:
-    mixed = F.aggregate(digests, F.lit(0).cast("long"), lambda mix, d: mix.bitwiseXOR(_with_check(d)))
-    return F.concat(F.lpad(F.hex(F.size(digests)), 4, "0"), F.lpad(F.hex(mixed), 16, "0"))
+    return F.transform(F.array(subtracted), peeled)[0]
 
 
 def _peel(cells: DataFrame) -> DataFrame:
@@ -150,9 +198,9 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     document in descending order of doc_id.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, and near_edited and
     near_next: the share of digests in common with the edited text and with
-    the next document, 1 for two empty texts.  The fingerprints returned only
-    tell whether two texts have the same digests: they are too small to recover
-    differences from, so the shares come from larger tables made for each pair.
+    the next document, 1 for two empty texts.  The shares come from the
+    fingerprints returned, and for texts that differ by more than these can
+    tell, from larger tables made for the pair.
     Rows alike in doc_id and text give one row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -168,13 +216,18 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
                      F.expr("substring(text, 1, n_chars div 3)").cast("string").alias("given"),
                      paragraph_digests(F.col("text")).alias("next")))
     edited = F.concat(F.expr("substring(text, 1, n_chars - n_chars div 3)"), F.col("given"))
-    versions = stored(texts.join(given, "key").withColumn("edited", edited).select(
+    digests = texts.join(given, "key").withColumn("edited", edited).select(
         "key", F.col("id").alias("doc_id"), F.col("n_chars").cast("long"),
         F.sha2("edited", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"),
-        paragraph_digests(F.col("edited")).alias("edited"), "next"), "versions")
+        paragraph_digests(F.col("edited")).alias("edited"), "next")
+    prints = digests.withColumns({f"{name}_print": fingerprint(F.col(name)) for name in ("own", "edited", "next")})
+    versions = stored(prints.withColumns({
+        f"told_{name}": F.array_size(differences_of_fingerprints(F.col("own_print"), F.col(f"{name}_print")))
+        for name in ("edited", "next")}).drop("next_print"), "versions")
     pairs = versions.select(F.explode(F.array(*[
         F.struct(F.struct("key", F.lit(name).alias("other")).alias("pair"), F.col("own").alias("left"),
-                 F.col(name).alias("right")) for name in ("edited", "next")])).alias("p")).select("p.*")
+                 F.col(name).alias("right"), F.col(f"told_{name}").alias("told"))
+        for name in ("edited", "next")])).alias("p")).select("p.*").where("told IS NULL").drop("told")
     apart = differing_digests(pairs).select(
         F.col("pair.key").alias("key"), F.col("pair.other").alias("other"),
         (F.size("only_left") + F.size("only_right")).alias("n"))
@@ -183,9 +236,9 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
 
     def near(name: str) -> Column:
         both = F.size("own") + F.size(name)
-        return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"apart_{name}", F.lit(0)) / both)
+        return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"told_{name}", f"apart_{name}", F.lit(0)) / both)
 
     return versions.join(apart, "key", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_print")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_print")).alias("edited_fingerprint"),
         near("edited").alias("near_edited"), near("next").alias("near_next"))
