@@ -58,7 +58,7 @@ def test_opened_table_can_be_read_after_the_next_version(spark, tmp_path):
 
 
 def test_block_size_is_kept_with_the_table(spark, tmp_path):
-    table = KeyedTable(Lake(spark, str(tmp_path)), "stream", "t", ["id"], spark.range(1).schema, blocked=True)
+    table = KeyedTable(Lake(spark, str(tmp_path)), "stream", "t", ["id"], spark.range(1).schema, block_by="id")
     table.upsert(spark.range(30), 0)
     spark.conf.set("spark.ledgerstar.stateBlockSize", "10")
     try:
