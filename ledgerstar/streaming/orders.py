@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.dates import date_key
 from ledgerstar.plans import marts, staging
 from ledgerstar.plans.star import LANDED_RATES, RAW, StarBuild
+from ledgerstar.sources.tables import stream_source
 from ledgerstar.streaming.state import KeyedTable, run_available_now
 
 STREAM = "stream"
@@ -41,20 +42,11 @@ HEADER_STATE = staging.ORDER_HEADER_COLUMNS + ["modified_date"]
 DETAIL_STATE = staging.ORDER_LINE_COLUMNS + ["modified_date"]
 
 
-def _read_stream(spark: SparkSession, folder: str, glob: str, max_files: int | None,
-                 columns: list[str]) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).select(*columns)
-
-
 def order_stream(spark: SparkSession, folder: str, header_glob: str = HEADER_GLOB,
                  detail_glob: str = DETAIL_GLOB, max_files: int | None = None) -> DataFrame:
     """Headers and lines as one stream, tagged by ``__kind`` ('h' or 'd')."""
-    h = _read_stream(spark, folder, header_glob, max_files, HEADER_STATE)
-    d = _read_stream(spark, folder, detail_glob, max_files, DETAIL_STATE)
+    h = stream_source(spark, folder, header_glob, max_files).select(*HEADER_STATE)
+    d = stream_source(spark, folder, detail_glob, max_files).select(*DETAIL_STATE)
     return (h.withColumn("__kind", F.lit("h"))
             .unionByName(d.withColumn("__kind", F.lit("d")), allowMissingColumns=True))
 
@@ -141,8 +133,8 @@ def merge_into_fact(star: StarBuild, state: OrderState, fact: KeyedTable, batch:
 
 
 def _schemas(spark: SparkSession, folder: str, header_glob: str, detail_glob: str):
-    h = spark.read.option("pathGlobFilter", header_glob).parquet(folder).select(*HEADER_STATE)
-    d = spark.read.option("pathGlobFilter", detail_glob).parquet(folder).select(*DETAIL_STATE)
+    h = stream_source(spark, folder, header_glob).select(*HEADER_STATE)
+    d = stream_source(spark, folder, detail_glob).select(*DETAIL_STATE)
     return h.schema, d.schema
 
 
