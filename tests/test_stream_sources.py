@@ -36,3 +36,9 @@ def source(spark, tmp_path):
 def test_revenue_stream_reads_part_files(spark, source):
     revenue = orders.streaming_daily_territory_revenue(spark, source).collect()
     assert [(r.territory_id, str(r.order_day), r.lines, int(r.revenue_usd)) for r in revenue] == [(7, "2014-05-01", 6, 120)]
+
+
+def test_fact_stream_reads_part_files(spark, source):
+    fact = orders.streaming_fact_sales(spark, source).collect()
+    assert sorted((r.sales_fact_key, r.sales_order_id, int(r.line_total_pln)) for r in fact) == [
+        (line, 1 + line % 2, 60) for line in range(6)]
