@@ -20,7 +20,7 @@ from ledgerstar.functions.cleaning import norm_code
 from ledgerstar.plans.staging import published_rates
 from ledgerstar.plans.star import StarBuild
 from ledgerstar.sources import rates as R
-from ledgerstar.sources.tables import RATES_TABLE
+from ledgerstar.sources.tables import RATES_TABLE, stream_source
 from ledgerstar.streaming.orders import STREAM
 from ledgerstar.streaming.state import KeyedTable, run_available_now
 
@@ -34,7 +34,8 @@ def run_rate_stream(spark: SparkSession, source_dir: str, stream_dir: str | None
     """Process every rate response file that has arrived; return the published rates."""
     star = StarBuild(spark, source_dir)
     folder = stream_dir or source_dir
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    stream = stream_source(spark, folder, glob, max_files)
+    schema = stream.schema
     responses = KeyedTable(star.lake, STREAM, f"{job}_responses", ["request_id"], schema)
     published = KeyedTable(star.lake, STREAM, job, ["currency"],
                            spark.createDataFrame([], PUBLISHED_SCHEMA).schema)
@@ -50,10 +51,7 @@ def run_rate_stream(spark: SparkSession, source_dir: str, stream_dir: str | None
         fresh = published_rates(landed)
         published.upsert(fresh, batch_id, remove=touched.select(F.col("__c").alias("currency")))
 
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    run_available_now(reader.parquet(folder), f"{star.lake.root}/_streams/{job}", apply)
+    run_available_now(stream, f"{star.lake.root}/_streams/{job}", apply)
     return published.read()
 
 

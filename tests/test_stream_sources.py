@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from ledgerstar.streaming import orders
+from ledgerstar.streaming import orders, rates
 
 DAY = "timestamp_ntz'2014-05-01 00:00:00'"
 
@@ -42,3 +42,8 @@ def test_fact_stream_reads_part_files(spark, source):
     fact = orders.streaming_fact_sales(spark, source).collect()
     assert sorted((r.sales_fact_key, r.sales_order_id, int(r.line_total_pln)) for r in fact) == [
         (line, 1 + line % 2, 60) for line in range(6)]
+
+
+def test_rate_stream_reads_part_files(spark, source):
+    published = rates.streaming_rate_updates(spark, source).collect()
+    assert [(r.currency, str(r.rate_date), float(r.rate)) for r in published] == [("USD", "2014-05-01", 3.0)]
