@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstar.plans.star import StarBuild
 from ledgerstar.sources.lake import Lake
 
 
@@ -68,3 +69,18 @@ def test_tables_in_equal_buckets_are_joined_in_place(spark, lake):
     assert joined.count() == 1000
     assert "Exchange" not in joined._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange hash" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_orders_read_in_many_tasks_are_dealt_into_buckets_without_moving_rows(spark, lake, tmp_path):
+    star = StarBuild(spark, str(tmp_path), lake=lake)
+    changed = "timestamp_ntz'2014-05-01 00:00:00' as modified_date"
+    star.land_tables({
+        "sales_order_header": spark.range(0, 600, numPartitions=12).selectExpr("id as sales_order_id", changed),
+        "sales_order_detail": spark.range(0, 900, numPartitions=10).selectExpr("id % 700 as sales_order_id", "id as line", changed)})
+    heads, lines = (lake.read("raw", name) for name in ("sales_order_header", "sales_order_detail"))
+    number = lake.about("raw", "sales_order_header")["buckets"]["number"]
+    # Each task has written files of its own.
+    assert len(heads.inputFiles()) > number and len(lines.inputFiles()) > number
+    both = lines.hint("merge").join(heads, "sales_order_id")
+    assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line for r in both.collect()) == [line for line in range(900) if line % 700 < 600]
