@@ -111,3 +111,13 @@ def test_a_watermark_starts_the_merged_fact(spark, source):
     merged = incremental.merge_changes(spark, source, "2013-06-30 00:00:00")
     assert_same_rows(merged, source, S.BUILD_FACT_SALES_SQL)
     assert_same_rows(incremental.merge_changes(spark, source), source, S.BUILD_FACT_SALES_SQL)
+
+
+def test_rows_that_a_merge_keeps_are_not_moved_to_find_them(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.publish(spark.range(100).selectExpr("id as sales_fact_key", "id % 20 as sales_order_id", "201401 as order_month"),
+                 "main", FACT, split="order_month")
+    orders, lines = (spark.range(3).toDF(name).checkpoint() for name in ("sales_order_id", "sales_fact_key"))
+    kept = LastingFact(StarBuild(spark, str(tmp_path), lake=lake))._without([201401], orders, lines)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.sales_fact_key for r in kept.collect()) == [line for line in range(100) if line % 20 > 2]
