@@ -84,3 +84,22 @@ def test_orders_read_in_many_tasks_are_dealt_into_buckets_without_moving_rows(sp
     both = lines.hint("merge").join(heads, "sales_order_id")
     assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.line for r in both.collect()) == [line for line in range(900) if line % 700 < 600]
+
+
+def test_orders_are_not_moved_when_the_tasks_that_read_them_keep_all_cores_busy(spark, lake, tmp_path):
+    star = StarBuild(spark, str(tmp_path), lake=lake)
+    cores = spark.sparkContext.defaultParallelism
+
+    def files_and_buckets(tasks: int) -> tuple[int, int]:
+        orders = spark.range(0, 600, numPartitions=tasks).selectExpr(
+            "id as sales_order_id", "timestamp_ntz'2014-05-01 00:00:00' as modified_date")
+        star.land_tables({"sales_order_header": orders})
+        landed = lake.read("raw", "sales_order_header")
+        assert landed.count() == 600
+        return len(landed.inputFiles()), lake.about("raw", "sales_order_header")["buckets"]["number"]
+
+    files, buckets = files_and_buckets(cores)
+    assert files == cores * buckets
+    # One task is too few: its rows are spread first, so that all cores write.
+    files, buckets = files_and_buckets(1)
+    assert files == buckets
