@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstar.plans import star as star_plan
 from ledgerstar.plans.star import StarBuild
 from ledgerstar.sources.lake import Lake
 
@@ -103,3 +104,18 @@ def test_orders_are_not_moved_when_the_tasks_that_read_them_keep_all_cores_busy(
     # One task is too few: its rows are spread first, so that all cores write.
     files, buckets = files_and_buckets(1)
     assert files == buckets
+
+
+def orders_in(spark, tasks: int):
+    return spark.range(0, 600, numPartitions=tasks).selectExpr(
+        "id as sales_order_id", "timestamp_ntz'2014-05-01 00:00:00' as modified_date")
+
+
+def test_orders_read_in_very_many_tasks_are_not_moved_either(spark, lake, tmp_path, monkeypatch):
+    most = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr(star_plan, "MOST_BUCKET_FILES", most)
+    StarBuild(spark, str(tmp_path), lake=lake).land_tables({"sales_order_header": orders_in(spark, 3 * most)})
+    landed = lake.read("raw", "sales_order_header")
+    assert landed.count() == 600
+    # Fewer tasks read more each, so that a bucket doesn't get a file for every piece of the input.
+    assert len(landed.inputFiles()) == most * lake.about("raw", "sales_order_header")["buckets"]["number"]
