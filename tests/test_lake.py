@@ -119,3 +119,19 @@ def test_orders_read_in_very_many_tasks_are_not_moved_either(spark, lake, tmp_pa
     assert landed.count() == 600
     # Fewer tasks read more each, so that a bucket doesn't get a file for every piece of the input.
     assert len(landed.inputFiles()) == most * lake.about("raw", "sales_order_header")["buckets"]["number"]
+
+
+def test_larger_orders_get_more_buckets(spark, lake, tmp_path, monkeypatch):
+    for name in ("sales_order_header", "sales_order_detail"):
+        orders_in(spark, 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def buckets() -> set[int]:
+        star = StarBuild(spark, str(tmp_path), lake=lake)
+        for name in ("sales_order_header", "sales_order_detail"):
+            assert star.ensure("raw", name, force=True) == 600
+        return {lake.about("raw", name)["buckets"]["number"] for name in ("sales_order_header", "sales_order_detail")}
+
+    few, = buckets()
+    size = sum(lake.fs.size(str(tmp_path / f"{name}.parquet")) for name in ("sales_order_header", "sales_order_detail"))
+    monkeypatch.setattr(star_plan, "BUCKET_BYTES", size // (3 * few))
+    assert buckets() == {4 * few}
